@@ -18,12 +18,12 @@ from platewatch.plans.cleaning import cleaned_column, score_outcome
 from platewatch.plans.gold import StarSchema
 from platewatch.plans.lake import Lake
 from platewatch.plans.publish import Target, publish
-from platewatch.plans.run import all_stages, run_stages
+from platewatch.plans.run import all_stages, build_from_raw, run_stages
 from platewatch.schema import CRITICAL, DATA_COLUMNS
 from platewatch.sources.csv_tables import read_csv_inferred
 from platewatch.sources.tables import read_citations, read_export_files, read_request_log
 from platewatch.storage.workspace import new_folder
-from platewatch.storage.writers import write_csv, write_parquet
+from platewatch.storage.writers import write_csv
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +133,9 @@ def enriched_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write Silver and the four Gold tables, and return the size and null cells of each."""
-    return receipts.gold_receipt(lake_with_gold(spark, data_dir))
+    lake = Lake.fresh(spark)
+    build_from_raw(lake, read_citations(spark, data_dir))
+    return receipts.gold_receipt(lake)
 
 
 def borough_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,7 +169,8 @@ def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expose_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the four reports from stored Gold, and return their rows as read back."""
-    lake = lake_with_gold(spark, data_dir)
+    lake = Lake.fresh(spark)
+    build_from_raw(lake, read_citations(spark, data_dir))
     reports.build_reports(lake)
     return receipts.report_lines(lake)
 
@@ -179,6 +182,13 @@ def medallion_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return receipts.run_receipt(lake)
 
 
+def snapshot_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run all five stages from the whole snapshot, and return control figures for each output."""
+    lake = Lake.fresh(spark)
+    run_stages(lake, all_stages(partial(bronze.land_table, raw=read_citations(spark, data_dir))))
+    return receipts.run_receipt(lake)
+
+
 def publish_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the three layers, publish them, and return the size of each published copy."""
     target = Target(spark, new_folder(spark, "published"))
@@ -189,14 +199,6 @@ def publish_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     return receipts.publication_receipt(target)
 
 
-def lake_with_gold(spark: SparkSession, data_dir: str) -> Lake:
-    """A fresh lake that holds Silver and Gold of the citations, which stand in for Bronze."""
-    lake = Lake.fresh(spark)
-    write_parquet(silver.silver_rows(read_citations(spark, data_dir)), lake.path("silver"))
-    gold.build_gold(lake)
-    return lake
-
-
 def _lake_with_bronze(spark: SparkSession, data_dir: str) -> Lake:
     lake = Lake.fresh(spark)
     write_csv(read_citations(spark, data_dir), lake.path("raw"))

@@ -5,6 +5,8 @@ import time
 from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
+
 from platewatch.errors import StageError
 from platewatch.plans.gold import build_gold
 from platewatch.plans.lake import GOLD_TABLES, REPORTS, Lake
@@ -55,6 +57,12 @@ def run_stages(lake: Lake, stages: Iterable[Stage]) -> dict[str, float]:
     return seconds
 
 
+def build_from_raw(lake: Lake, raw: DataFrame) -> None:
+    """Build Silver and Gold from a raw table that is already stored elsewhere and needs no landing."""
+    build_silver(lake, raw)
+    build_gold(lake)
+
+
 def unfinished_stages(lake: Lake) -> tuple[Stage, ...]:
     """The stages that must still run for everything to follow from the stored Bronze table.
 

@@ -22,9 +22,9 @@ def silver_rows(raw: DataFrame) -> DataFrame:
     return drop_copies(cleaned, origin_columns(cleaned.columns))
 
 
-def build_silver(lake: Lake) -> Written:
-    """Replace Silver with the cleaned rows of the stored Bronze table."""
-    return write_parquet(silver_rows(lake.read("raw")), lake.path("silver"))
+def build_silver(lake: Lake, raw: DataFrame | None = None) -> Written:
+    """Replace Silver with the cleaned rows of the stored Bronze table, or of `raw` in its place."""
+    return write_parquet(silver_rows(lake.read("raw") if raw is None else raw), lake.path("silver"))
 
 
 def build_silver_from_exports(lake: Lake, exports: DataFrame) -> Written:
@@ -36,7 +36,7 @@ def build_silver_from_exports(lake: Lake, exports: DataFrame) -> Written:
     write_parquet(verdicts.where(F.col("status") != "ok"), lake.path("rejected_exports"))
     names = discover_names(verdicts.where(F.col("status") == "ok").select(F.explode("names")))
     raw = raw_table(csv_exports.accepted_rows(exports, REQUIRED_COLUMNS), sorted({*names, *DATA_COLUMNS}))
-    return write_parquet(silver_rows(raw), lake.path("silver"))
+    return build_silver(lake, raw)
 
 
 def write_partitioned(silver: DataFrame, path: str) -> Written:

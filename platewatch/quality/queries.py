@@ -10,8 +10,8 @@ from platewatch.operators.columns import null_missing_values
 from platewatch.plans.cleaning import clean
 from platewatch.plans.gold import StarSchema
 from platewatch.plans.lake import Lake
-from platewatch.plans.queries import lake_with_gold
 from platewatch.plans.reports import monthly_trend
+from platewatch.plans.run import build_from_raw
 from platewatch.quality import audit, consistency, keys
 from platewatch.schema import DATA_COLUMNS, VISIT_FIELDS, VISIT_KEY, content_columns
 from platewatch.sources.tables import read_citations, read_updates
@@ -85,7 +85,9 @@ def illogical_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_key_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store Gold, enforce its keys, and count the updates that its dimensions do not know yet."""
-    return keys.check_keys(lake_with_gold(spark, data_dir), clean(read_updates(spark, data_dir)))
+    lake = Lake.fresh(spark)
+    build_from_raw(lake, read_citations(spark, data_dir))
+    return keys.check_keys(lake, clean(read_updates(spark, data_dir)))
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
