@@ -1,5 +1,7 @@
 """Comparison of Spark results with expected rows and with DuckDB."""
 
+import contextlib
+import io
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
@@ -18,6 +20,13 @@ def records_of(df: DataFrame) -> list[dict]:
     return df.toArrow().to_pylist()
 
 
+def plan_of(df: DataFrame, mode: str = "formatted") -> str:
+    """What `explain` prints."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        df.explain(mode)
+    return printed.getvalue()
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view of each table in the folder."""
     connection = duckdb.connect()
