@@ -14,6 +14,7 @@ from platewatch.session import build_session
 from platewatch.sources.csv_tables import read_csv
 from platewatch.sources.endpoint import DEFAULT_CONNECTIONS, DEFAULT_PAGE_SIZE, PagedDownload
 from platewatch.sources.paging import HttpEndpoint
+from platewatch.storage import files
 
 logger = logging.getLogger("platewatch")
 
@@ -35,6 +36,7 @@ def _run(arguments: argparse.Namespace) -> None:
     needs_source = arguments.only in (None, "ingest")
     stages = all_stages(_ingest(arguments)) if needs_source else STAGES_AFTER_INGEST
     lake = Lake(build_session(), arguments.lake)
+    _refuse_bronze_as_source(lake, arguments.request_log or arguments.parquet or arguments.csv)
     target = None if arguments.publish_to is None else Target(lake.spark, arguments.publish_to)
     run_stages(lake, [stage for stage in stages if arguments.only in (None, stage.name)])
     if target:
@@ -54,6 +56,11 @@ def _ingest(arguments: argparse.Namespace) -> Callable[[Lake], object]:
     raise SettingsError("Ingesting needs one of --endpoint, --request-log, --parquet and --csv")
 
 
+def _refuse_bronze_as_source(lake: Lake, source: str | None) -> None:
+    if source and files.lies_within(lake.spark, source, lake.path("raw")):
+        raise SettingsError(f"Ingesting would overwrite its own source at {source}")
+
+
 def _resume(arguments: argparse.Namespace) -> None:
     resume(Lake(build_session(), arguments.lake))
 

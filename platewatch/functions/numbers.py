@@ -23,7 +23,7 @@ def is_zero(text: Column) -> Column:
 
 def is_integer_literal(text: Column) -> Column:
     """Whether the stripped text is a sign and digits only, and fits 64 bits."""
-    return text.rlike(_INTEGER) & strip(text).try_cast("bigint").isNotNull()
+    return text.rlike(_INTEGER) & ((F.octet_length(text) <= 18) | strip(text).try_cast("bigint").isNotNull())
 
 
 def to_double(text: Column) -> Column:
@@ -48,13 +48,13 @@ def to_integer(text: Column) -> Column:
     )
 
 
-def number_identity(text: Column) -> Column:
-    """For text that is a number, a value shared by all its spellings and by no other number.
+def long_digits(text: Column) -> Column:
+    """The significant digits of a number that has more than the fifteen which a double tells apart.
 
-    The double gives the sign and magnitude, and the digits tell apart what a double cannot.
+    Null for any shorter number. Two numbers are equal if both this and their doubles are.
     """
-    magnitude = strip(text).try_cast("double") + 0.0
-    return F.concat(magnitude.cast("string"), F.lit(":"), _significant_digits(text))
+    digits = _significant_digits(text)
+    return F.when((F.octet_length(text) > 15) & (F.length(digits) > 15), digits)
 
 
 def percentage(part: Column, whole: Column) -> Column:

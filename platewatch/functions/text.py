@@ -6,15 +6,12 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The characters with Unicode's White_Space property.
-WHITE_SPACE = (
-    "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
+# What is stripped from the ends of a value: Unicode's white space and the four ASCII separator controls.
+PADDING = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008"
+    "\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )
-
-# What is stripped from the ends of a value: white space and the four ASCII separator controls.
-PADDING = WHITE_SPACE + "\x1c\x1d\x1e\x1f"
-PAD_PATTERN = f"[{PADDING}]*+"
+PAD_PATTERN = r"[\p{IsWhite_Space}\x1c-\x1f]*+"
 
 # The spellings of "no value" that spreadsheets and data frame tools leave in CSV files.
 MISSING_TOKENS = (
@@ -47,8 +44,11 @@ _NAME_NOISE = "[^a-z0-9_]"
 
 
 def strip(text: Column) -> Column:
-    """Remove padding from both ends. Spark's `trim` would only remove plain spaces."""
-    return F.btrim(text, F.lit(PADDING))
+    """Remove padding from both ends. Spark's `trim` would only remove plain spaces.
+
+    Most values start and end in visible ASCII, and seeing that takes a quarter of the time of trimming.
+    """
+    return F.when(text.rlike(r"(?s)^[!-~](?:.*[!-~])?\z"), text).otherwise(F.btrim(text, F.lit(PADDING)))
 
 
 def null_if_in(text: Column, tokens: Iterable[str]) -> Column:
@@ -56,14 +56,19 @@ def null_if_in(text: Column, tokens: Iterable[str]) -> Column:
     return F.when(~text.isin(*tokens), text)
 
 
+def is_present(text: Column) -> Column:
+    """Whether the text, unstripped and with its case respected, is none of the missing-value tokens."""
+    return (F.octet_length(text) > LONGEST_MISSING_TOKEN) | ~text.isin(*MISSING_TOKENS)
+
+
 def null_if_missing(text: Column) -> Column:
-    """Null where the text, unstripped and with its case respected, spells a missing value."""
-    return F.when((F.octet_length(text) > LONGEST_MISSING_TOKEN) | ~text.isin(*MISSING_TOKENS), text)
+    """Null where the text spells a missing value."""
+    return F.when(is_present(text), text)
 
 
 def squeeze_spaces(text: Column) -> Column:
     """Turn each run of white space into one plain space."""
-    return F.regexp_replace(text, f"[{WHITE_SPACE}]+", " ")
+    return F.regexp_replace(text, r"\p{IsWhite_Space}+", " ")
 
 
 def match_key(text: Column) -> Column:

@@ -1,6 +1,8 @@
 """The stored restaurant and cuisine dimensions."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Iterator
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewatch.functions.rows import row_digest
@@ -26,12 +28,12 @@ class StoredRestaurants:
 
     def create(self, citations: DataFrame) -> None:
         """Store the dimension of the raw snapshot."""
-        restaurants = _newest_values(_dated_values(citations, "row_seq", from_snapshot=True))
+        restaurants = _dated_values(citations, "row_seq", from_snapshot=True)
         self._table.create(restaurants.withColumn("first_digest", row_digest(RESTAURANT_ATTRIBUTES)))
 
     def upsert(self, updates: DataFrame) -> None:
         """Merge raw updates. A null erases nothing, and a late row does not override a newer value."""
-        self._table.merge(_newest_values(_dated_values(updates, "update_seq", from_snapshot=False)), _newest_values)
+        self._table.merge(_dated_values(updates, "update_seq", from_snapshot=False), _combined)
 
     def read(self) -> DataFrame:
         change = (
@@ -70,16 +72,18 @@ class StoredCuisines:
 
 
 def _dated_values(raw: DataFrame, sequence: str, from_snapshot: bool) -> DataFrame:
-    """Cleaned attributes, each non-null one with its recency. On a tie the snapshot, then the first, wins."""
-    rows = clean(raw.select(sequence, "camis", "record_date", *RESTAURANT_ATTRIBUTES)).dropna(subset="camis")
+    """Each restaurant's newest values, each with its recency. On a tie the snapshot, then the first row, wins."""
     recency = F.struct("record_date", F.lit(from_snapshot).alias("snapshot"), F.bitwise_not(sequence).alias("not_seq"))
-    recencies = [F.when(F.isnotnull(name), recency).alias(f"{name}_recency") for name in RESTAURANT_ATTRIBUTES]
-    return rows.select("camis", *RESTAURANT_ATTRIBUTES, *recencies, F.lit(None).cast("binary").alias("first_digest"))
+    rows = clean(raw).dropna(subset="camis").withColumn("recency", recency)
+    return rows.groupBy("camis").agg(*_newest(lambda name: f"if({name} IS NULL, NULL, recency)"))
+
+
+def _combined(values: DataFrame) -> DataFrame:
+    first_digest = F.max("first_digest").alias("first_digest")
+    return values.groupBy("camis").agg(*_newest(lambda name: f"{name}_recency"), first_digest)
 
 
-def _newest_values(values: DataFrame) -> DataFrame:
-    return values.groupBy("camis").agg(
-        *[F.expr(f"max_by({name}, {name}_recency) AS {name}") for name in RESTAURANT_ATTRIBUTES],
-        *[F.expr(f"max({name}_recency) AS {name}_recency") for name in RESTAURANT_ATTRIBUTES],
-        F.max("first_digest").alias("first_digest"),
-    )
+def _newest(recency_of: Callable[[str], str]) -> Iterator[Column]:
+    for name in RESTAURANT_ATTRIBUTES:
+        yield F.expr(f"max_by({name}, {recency_of(name)}) AS {name}")
+        yield F.expr(f"max({recency_of(name)}) AS {name}_recency")

@@ -3,6 +3,8 @@ WITH ranked_rows AS (
     FROM ${silver_incremental_merge}
 )
 SELECT merged.*,
-       CASE WHEN base.camis IS NULL THEN 'inserted' WHEN merged IS DISTINCT FROM base THEN 'changed' ELSE 'unchanged' END
-           AS change
+       CASE WHEN base.camis IS NULL THEN 'inserted'
+            WHEN merged IS DISTINCT FROM base THEN 'changed'
+            ELSE 'unchanged'
+       END AS change
 FROM ${latest_attributes} merged LEFT JOIN ${dim_restaurant} base ON base.camis = merged.camis

@@ -21,9 +21,9 @@ def normalize_names(df: DataFrame) -> DataFrame:
     return df if names == df.columns else df.toDF(*names)
 
 
-def select_available(df: DataFrame, names: Iterable[str]) -> DataFrame:
-    """The named columns that `df` has, in the given order."""
-    return df.selectExpr(*[quoted(name) for name in names if name in df.columns])
+def available(df: DataFrame, names: Iterable[str]) -> list[str]:
+    """Those of the names that are columns of `df`, in the given order."""
+    return [name for name in names if name in df.columns]
 
 
 def fill_absent(df: DataFrame, names: Iterable[str], types: Mapping[str, str] | None = None) -> DataFrame:

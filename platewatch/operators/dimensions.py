@@ -26,8 +26,8 @@ def entity_dimension(df: DataFrame, key: str, attributes: Sequence[str], newest:
 
     Attributes are chosen one by one, so a gap in a recent row does not hide an older value.
     """
-    picks = [last_present(column(name), newest).alias(name) for name in attributes]
-    known = df.dropna(subset=key)
+    picks = [last_present(column(name), column("_newest")).alias(name) for name in attributes]
+    known = df.dropna(subset=key).withColumn("_newest", newest)
     return known.groupBy(key).agg(*picks) if picks else known.select(key).distinct()
 
 

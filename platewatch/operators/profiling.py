@@ -5,8 +5,9 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platewatch.functions.numbers import is_integer_literal, is_number, number_identity, round_half_even
-from platewatch.functions.rows import column, named, quoted, row_digest
+from platewatch.functions.numbers import is_integer_literal, is_number, long_digits, round_half_even
+from platewatch.functions.rows import column, quoted, row_digest
+from platewatch.functions.text import strip
 from platewatch.storage.workspace import materialize
 
 # Each type holds all values of those before it.
@@ -15,7 +16,8 @@ _TYPES_BY_WIDTH = ["empty", "bigint", "double", "string"]
 
 def measure(df: DataFrame, aggregates: Mapping[str, Column], name: str = "metric", value: str = "value") -> DataFrame:
     """One row for each aggregate, all of one type and computed in one pass. No input still gives rows."""
-    return df.agg(*named(aggregates)).unpivot([], list(map(quoted, aggregates)), name, value)
+    results = F.map_from_arrays(F.lit(list(aggregates)), F.array(*aggregates.values()))
+    return df.agg(results.alias("results")).select(F.explode("results").alias(name, value))
 
 
 def inferred_type(text: Column) -> Column:
@@ -26,15 +28,20 @@ def inferred_type(text: Column) -> Column:
 
 def infer_types(df: DataFrame) -> dict[str, str]:
     """The `inferred_type` of each column of a table of text."""
-    cells = df.unpivot([], list(map(quoted, df.columns)), "name", "text")
-    found = dict(cells.groupBy("name").agg(inferred_type(F.col("text"))).collect())
-    return {name: found.get(name, "empty") for name in df.columns}
+    return dict(zip(df.columns, df.agg(*[inferred_type(column(name)) for name in df.columns]).first()))
 
 
 def distinct_row_count(df: DataFrame, numeric: Collection[str] = ()) -> int:
     """The number of different rows; nulls are equal. The `numeric` text columns compare by value."""
-    comparable = df.withColumns({name: number_identity(column(name)) for name in numeric})
-    return comparable.select(row_digest(df.columns)).distinct().count()
+    texts = [name for name in df.columns if name not in numeric]
+    # One expression over an array, since one for each column makes a method too long for the JVM to compile.
+    numbers = F.array(*map(column, numeric)).cast("array<string>")
+    rows = df.select(
+        row_digest(texts).alias("digest"),
+        F.array_join(F.transform(numbers, long_digits), ",", "").alias("digits"),
+        F.transform(numbers, lambda number: strip(number).cast("double")).alias("doubles"),
+    )
+    return rows.selectExpr("digest", "digits", *[f"doubles[{i}]" for i in range(len(numeric))]).distinct().count()
 
 
 def null_share(df: DataFrame, columns: Sequence[str]) -> DataFrame:

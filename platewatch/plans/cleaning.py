@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from platewatch.functions.dates import parse_timestamp
 from platewatch.functions.numbers import is_number, to_integer
 from platewatch.functions.rows import column, named
-from platewatch.functions.text import null_if_in, null_if_missing, strip, title_case
+from platewatch.functions.text import is_present, null_if_in, null_if_missing, strip, title_case
 from platewatch.operators.columns import normalize_names
-from platewatch.schema import COMPUTED_COLUMNS, UNKNOWN_BOROUGH
+from platewatch.schema import COMPUTED_COLUMNS, CRITICAL, NOT_CRITICAL, UNKNOWN_BOROUGH
 
 # What the source writes, after stripping, where it has no name, postal code or borough.
 NO_LABEL = ("", "NAN", "None", "nan")
@@ -21,17 +21,17 @@ NO_BOROUGH = ("", "0", "0.0", "NAN", "NONE")
 
 def clean_label(text: Column) -> Column:
     """A trade name or cuisine: stripped, with its case kept."""
-    return null_if_in(_trimmed(text), NO_LABEL)
+    return _if_present(text, null_if_in(strip(text), NO_LABEL))
 
 
 def clean_postal_code(text: Column) -> Column:
     """A postal code: stripped, and still text, so that leading zeros stay."""
-    return null_if_in(_trimmed(text), NO_POSTAL_CODE)
+    return _if_present(text, null_if_in(strip(text), NO_POSTAL_CODE))
 
 
 def stated_borough(text: Column) -> Column:
     """The borough in upper case, or null where the row names none."""
-    return null_if_in(F.upper(_trimmed(text)), NO_BOROUGH)
+    return _if_present(text, null_if_in(F.upper(strip(text)), NO_BOROUGH))
 
 
 def clean_borough(text: Column) -> Column:
@@ -40,8 +40,8 @@ def clean_borough(text: Column) -> Column:
 
 
 def clean_flag(text: Column) -> Column:
-    """The critical flag in title case."""
-    return title_case(_trimmed(text))
+    """The critical flag in title case, as nearly all rows have it already."""
+    return F.when(text.isin(CRITICAL, NOT_CRITICAL), text).otherwise(_if_present(text, title_case(strip(text))))
 
 
 def score_outcome(text: Column) -> Column:
@@ -89,5 +89,5 @@ def clean(raw: DataFrame, **from_raw: Column) -> DataFrame:
     return renamed.select(*columns, *named(from_raw))
 
 
-def _trimmed(text: Column) -> Column:
-    return strip(null_if_missing(text))
+def _if_present(raw: Column, cleaned: Column) -> Column:
+    return F.when(is_present(raw), cleaned)

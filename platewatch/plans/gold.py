@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from platewatch.functions.aggregates import any_present, count_equal, first_present
 from platewatch.functions.rows import as_one, column, named
-from platewatch.operators.columns import fill_absent
+from platewatch.operators.columns import available, fill_absent
 from platewatch.operators.dimensions import date_dimension, entity_dimension, lookup_dimension, recency
 from platewatch.operators.duplicates import drop_copies
 from platewatch.operators.joins import hot_keys, lookup_join
@@ -68,7 +68,7 @@ class StarSchema:
         self.rows = fill_absent(rows, DATA_COLUMNS, CLEANED_TYPES)
         self._has_copies = has_copies
         self._origin = origin_columns(rows.columns)
-        self._attributes = [name for name in RESTAURANT_ATTRIBUTES if name in rows.columns]
+        self._attributes = available(rows, RESTAURANT_ATTRIBUTES)
 
     @classmethod
     def of_snapshot(cls, spark: SparkSession, data_dir: str) -> "StarSchema":

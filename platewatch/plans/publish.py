@@ -40,7 +40,7 @@ def publish(lake: Lake, target: Target) -> list[Written]:
     spark = lake.spark
     lake.require(*PUBLISHED_TABLES)
     for table in PUBLISHED_TABLES:
-        if files.qualified(spark, target.path(table)) == files.qualified(spark, lake.path(table)):
+        if files.lies_within(spark, lake.path(table), target.path(table)):
             raise SettingsError(f"Publishing would overwrite its own source at {lake.path(table)}")
 
     def copy(table: str) -> Written:

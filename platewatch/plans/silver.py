@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewatch.operators.duplicates import drop_copies
@@ -10,7 +10,7 @@ from platewatch.operators.records import discover_names
 from platewatch.plans.bronze import raw_table
 from platewatch.plans.cleaning import clean
 from platewatch.plans.lake import Lake
-from platewatch.schema import CLEANED_TYPES, DATA_COLUMNS, REQUIRED_COLUMNS, origin_columns
+from platewatch.schema import BOROUGHS, CLEANED_TYPES, DATA_COLUMNS, REQUIRED_COLUMNS, origin_columns
 from platewatch.sources import csv_exports
 from platewatch.storage.workspace import materialize
 from platewatch.storage.writers import Written, write_parquet
@@ -40,13 +40,22 @@ def build_silver_from_exports(lake: Lake, exports: DataFrame) -> Written:
 
 
 def write_partitioned(silver: DataFrame, path: str) -> Written:
-    """Store Silver with a folder for each inspection year and borough; undated rows get their own."""
-    dated = silver.withColumn("inspection_year", F.year("inspection_date"))
-    return write_parquet(dated, path, partition_by=["inspection_year", "boro"])
+    """Store Silver with a folder for each inspection year and borough.
+
+    Undated rows get a folder of their own. All other spellings than the five boroughs share one, so
+    that no stray text can become a folder name.
+    """
+    folders = {"inspection_year": F.year("inspection_date"), "borough": _borough_folder(F.col("boro"))}
+    return write_parquet(silver.withColumns(folders), path, partition_by=list(folders))
 
 
 def read_slice(spark: SparkSession, path: str, year: int, boroughs: Sequence[str]) -> DataFrame:
     """The rows of one year and some boroughs from `write_partitioned`. No other folder is opened."""
     columns = [f"{name} {CLEANED_TYPES.get(name, 'string')}" for name in DATA_COLUMNS]
-    stored = spark.read.schema(", ".join([*columns, "inspection_year int"])).parquet(path)
-    return stored.where((F.col("inspection_year") == year) & F.col("boro").isin(*boroughs))
+    stored = spark.read.schema(", ".join([*columns, "inspection_year int", "borough string"])).parquet(path)
+    in_folders = F.col("borough").isin(*[_borough_folder(F.lit(borough)) for borough in boroughs])
+    return stored.where((F.col("inspection_year") == year) & in_folders & F.col("boro").isin(*boroughs))
+
+
+def _borough_folder(boro: Column) -> Column:
+    return F.when(boro.isin(*BOROUGHS), boro).otherwise("OTHER")

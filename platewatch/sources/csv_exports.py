@@ -18,7 +18,7 @@ _FIELD = rf'(?:{_QUOTED}|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
 
 # The next record after any empty lines. After a quote that is never closed no record can match, and
 # the rest of the text is taken by the second branch, which leaves the group empty.
-_NEXT_RECORD = rf"\G(?:\A﻿)?+(?:\r?\n)*+(?!\z)(?:({_FIELD}(?:,{_FIELD})*+)(?=\r?\n|\z)|(?s:.++))"
+_NEXT_RECORD = rf"\G(?:\A\ufeff)?+(?:\r?\n)*+(?!\z)(?:({_FIELD}(?:,{_FIELD})*+)(?=\r?\n|\z)|(?s:.++))"
 _UNCLOSED = ""
 
 
@@ -66,8 +66,8 @@ def header_names(exports: DataFrame, dropped: Sequence[str]) -> DataFrame:
 def column_types(exports: DataFrame, required: Sequence[str]) -> DataFrame:
     """For each column of each accepted file, the type that all its values fit, and how many it has."""
     cells = _accepted_records(exports, required).select("file_id", F.inline(F.arrays_zip("names", "fields")))
-    values = cells.select("file_id", F.col("names").alias("column_name"), null_if_missing(F.col("fields")).alias("value"))
-    return values.groupBy("file_id", "column_name").agg(
+    values = cells.withColumn("value", null_if_missing(F.col("fields")))
+    return values.groupBy("file_id", F.col("names").alias("column_name")).agg(
         inferred_type(F.col("value")).alias("inferred_type"),
         F.count("value").alias("value_count"),
         F.count_if(F.isnull("value")).alias("missing_count"),

@@ -3,9 +3,10 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from platewatch.functions.rows import column
-from platewatch.functions.text import strip
+from platewatch.functions.text import PADDING
 from platewatch.operators.columns import null_missing_values
 from platewatch.operators.profiling import infer_types
 from platewatch.storage.writers import CSV_DIALECT
@@ -29,4 +30,5 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """
     text = null_missing_values(read_csv(spark, path))
     numeric = {name: kind for name, kind in infer_types(text).items() if kind in ("bigint", "double")}
-    return text.withColumns({name: strip(column(name)).cast(kind) for name, kind in numeric.items()})
+    padding = F.lit(PADDING)
+    return text.withColumns({name: F.btrim(column(name), padding).cast(kind) for name, kind in numeric.items()})

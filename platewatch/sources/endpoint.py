@@ -2,7 +2,7 @@
 
 import itertools
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from platewatch.errors import DownloadError, SettingsError
+from platewatch.operators.records import records_to_table
 from platewatch.sources.json_pages import page_records
 from platewatch.sources.paging import LOG_SCHEMA, Endpoint, Pager
 from platewatch.sources.request_log import HTTP_OK, MAX_ATTEMPTS
@@ -54,11 +55,12 @@ class PagedDownload:
                 log = spark.read.parquet(folder).where(F.col("page_offset") <= end_offset)
                 return log.select(F.lit(pull_id).cast("bigint").alias("pull_id"), *LOG_SCHEMA.names)
 
-    def records(self, spark: SparkSession) -> DataFrame:
-        """Download the table: each `record` map with its `page_offset`, `position` and `attempts`."""
+    def table(self, spark: SparkSession, keys: Sequence[str]) -> DataFrame:
+        """Download the table: each record's `page_offset`, `position`, `attempts` and values of `keys`."""
         answers = self.request_log(spark).where(F.col("http_status") == HTTP_OK)
-        records = F.posexplode(page_records(F.col("body"))).alias("position", "record")
-        return answers.select("page_offset", F.col("attempt").alias("attempts"), records)
+        records = F.posexplode(page_records(F.col("body"), keys)).alias("position", "record")
+        attempts = F.col("attempt").alias("attempts")
+        return records_to_table(answers.select("page_offset", records, attempts), "record", keys)
 
     def _fetch_wave(self, spark: SparkSession, wave: int, folder: str) -> DataFrame:
         wave_size = self.connections * self.pages_per_task

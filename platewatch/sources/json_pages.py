@@ -9,6 +9,7 @@ import json
 import re
 import sys
 from collections import Counter
+from collections.abc import Sequence
 from itertools import chain
 
 import pyarrow as pa
@@ -25,12 +26,17 @@ _SURROGATE_ESCAPE = re.compile(r"\\u[dD][89a-fA-F]")
 _KIND_OF_TYPE = {str: "string", type(None): "null", dict: "nested", list: "nested", bytes: "other", bool: "other"}
 
 
-def page_records(body: Column) -> Column:
+def page_records(body: Column, keys: Sequence[str] | None = None) -> Column:
     """The page's records as an array of maps from key to text, or null if the page is unreadable.
 
-    Strings are unescaped, nulls stay null, and other values are given as JSON text.
+    Strings are unescaped, nulls stay null, and other values are given as JSON text. With `keys`, only
+    those are converted and sent back.
     """
-    return F.arrow_udf(_decode_records, "array<map<string,string>>")(body)
+
+    def decode(bodies: pa.Array) -> pa.Array:
+        return _decode_records(bodies, keys)
+
+    return F.arrow_udf(decode, "array<map<string,string>>")(body)
 
 
 def page_census(body: Column) -> Column:
@@ -76,8 +82,9 @@ def _to_json(value: object) -> str:
     return json.dumps(value)
 
 
-def _as_text(record: dict) -> list[tuple[str, str | None]]:
-    return [(key, value if type(value) is str or value is None else _to_json(value)) for key, value in record.items()]
+def _as_text(record: dict, keys: Sequence[str] | None) -> list[tuple[str, str | None]]:
+    items = record.items() if keys is None else zip(keys, map(record.get, keys))
+    return [(key, value if type(value) is str or value is None else _to_json(value)) for key, value in items]
 
 
 def _census(page: list[dict]) -> tuple[int, list[tuple[str, str, int]]]:
@@ -85,10 +92,10 @@ def _census(page: list[dict]) -> tuple[int, list[tuple[str, str, int]]]:
     return len(page), [(key, _KIND_OF_TYPE[kind], count) for (key, kind), count in uses.items()]
 
 
-def _decode_records(bodies: pa.Array) -> pa.Array:
+def _decode_records(bodies: pa.Array, keys: Sequence[str] | None) -> pa.Array:
     kind = pa.list_(pa.map_(pa.string(), pa.string()))
     pages = (parse_page(body.as_py()) for body in bodies)
-    decoded = [pa.array([None if page is None else list(map(_as_text, page))], kind) for page in pages]
+    decoded = [pa.array([page and [_as_text(record, keys) for record in page]], kind) for page in pages]
     return pa.chunked_array(decoded, kind).combine_chunks()
 
 

@@ -12,11 +12,16 @@ def join(root: str, *parts: str) -> str:
 
 
 def qualified(spark: SparkSession, path: str) -> str:
-    """The absolute URI of a path, by which two spellings of it can be compared."""
+    """The absolute URI of a path."""
     system, target = _locate(spark, path)
     return system.makeQualified(target).toString()
 
 
+def lies_within(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether `path` is `folder` or something below it, however the two are spelled."""
+    return (qualified(spark, path) + "/").startswith(qualified(spark, folder) + "/")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, target = _locate(spark, path)
     return system.exists(target)
@@ -28,6 +33,12 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(target).getLength()
 
 
+def file_count(spark: SparkSession, path: str) -> int:
+    """How many files lie below a folder; 1 for a file."""
+    system, target = _locate(spark, path)
+    return system.getContentSummary(target).getFileCount()
+
+
 def finished_at(spark: SparkSession, folder: str) -> int | None:
     """When a write to the folder was finished, in epoch milliseconds. None if absent or cut short."""
     system, marker = _locate(spark, join(folder, _SUCCESS_MARKER))

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from platewatch.schema import DATA_COLUMNS
+from platewatch.storage import files
 from platewatch.storage.workspace import new_folder
 
 UPDATES_SCHEMA = ", ".join(
@@ -26,10 +27,10 @@ def replay(spark: SparkSession, path: str, schema: str, portions: int = 3) -> Da
 
     A table of many files is streamed where it lies. Only one with too few is first split into more.
     """
-    table = spark.read.schema(schema).parquet(path)
-    file_count = len(table.inputFiles())
-    if file_count < portions:
+    file_count = files.file_count(spark, path)
+    if file_count <= portions:
+        table = spark.read.schema(schema).parquet(path)
         path = new_folder(spark, "replay")
-        file_count = portions * max(table.rdd.getNumPartitions(), 1)
+        file_count = portions * max(table.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
         table.repartition(file_count).write.parquet(path)
     return watch(spark, path, schema, math.ceil(file_count / portions))

@@ -1,6 +1,7 @@
 WITH visits AS (SELECT DISTINCT camis, inspection_date, inspection_type FROM ${cleaned_updates}),
 gaps AS (
-    SELECT *, inspection_date::DATE - lag(inspection_date::DATE) OVER (PARTITION BY camis ORDER BY inspection_date) AS gap
+    SELECT *,
+           inspection_date::DATE - lag(inspection_date::DATE) OVER (PARTITION BY camis ORDER BY inspection_date) AS gap
     FROM visits
     WHERE COLUMNS(*) IS NOT NULL
 ),

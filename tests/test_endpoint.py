@@ -43,14 +43,13 @@ def download(endpoint: NumberEndpoint) -> PagedDownload:
 @pytest.mark.parametrize("length", [0, 5, 12, 29])
 def test_every_record_comes_once_despite_retries(spark, length):
     endpoint = NumberEndpoint(length, {2: [(503, None), (None, None), (429, "slow down")]})
-    scanned = download(endpoint).records(spark)
     expected = [(n - n % 2, n % 2, 4 if n in (2, 3) else 1, str(n), "") for n in range(length)]
-    assert_same_rows(scanned.select("page_offset", "position", "attempts", "record.camis", "record.dba"), expected)
+    assert_same_rows(download(endpoint).table(spark, ["camis", "dba"]), expected)
 
 
 def test_nothing_after_the_first_short_page_counts(spark):
     endpoint = NumberEndpoint(99, {2: [(200, "[{}]")], 4: [(500, None)] * 4})
-    assert download(endpoint).records(spark).count() == 3
+    assert download(endpoint).table(spark, ["camis"]).count() == 3
 
 
 @pytest.mark.parametrize(
@@ -63,7 +62,7 @@ def test_nothing_after_the_first_short_page_counts(spark):
 )
 def test_a_lost_page_fails_the_download(spark, mishaps, message):
     with pytest.raises(DownloadError, match=message):
-        download(NumberEndpoint(9, {4: mishaps})).records(spark)
+        download(NumberEndpoint(9, {4: mishaps})).table(spark, ["camis"])
 
 
 def test_waits_double_between_attempts():

@@ -59,7 +59,7 @@ CASES = {
     "zero": (numbers.is_zero, {"0": True, " 00 ": True, "-.0e9": True, "0.1": False, "1e-999": False, None: None}),
     "timestamp": (
         dates.parse_timestamp,
-        dict.fromkeys(["2024-01-05T00:00:00.000", "01/05/2024", " 1/5/2024\n", "2024-01-05"], datetime(2024, 1, 5))
+        dict.fromkeys(["2024-01-05T00:00:00.000", "01/05/2024", "\u20031/5/2024\n", "2024-01-05"], datetime(2024, 1, 5))
         | {"2011-12-30 23:59:59.000001": datetime(2011, 12, 30, 23, 59, 59, 1), "1/1/0001": datetime(1, 1, 1)}
         | {"1582-10-10": datetime(1582, 10, 10), "1900-01-01": datetime(1900, 1, 1)}
         | dict.fromkeys(["2023-02-30", "31/12/2023", "0000-01-01", "2024-1-5", "2024", "2024-01-05T24:00:00"])
@@ -88,7 +88,7 @@ def test_padding_is_what_python_strips():
 
 
 @few_large_examples
-@given(st.lists(st.text(text.PADDING + "aZé_-9​😀"), min_size=100))
+@given(st.lists(st.text(text.PADDING + "aZé_-9\u200b😀"), min_size=100))
 def test_stripping_and_naming_agree_with_python(apply, values):
     assert apply(text.strip, values) == [value.strip() for value in values]
     names = apply(text.normalize_header, values)
@@ -99,8 +99,9 @@ def test_stripping_and_naming_agree_with_python(apply, values):
 @given(st.lists(number_texts, min_size=60))
 def test_numbers_are_read_exactly(apply, values):
     exact = list(map(Decimal, values))
-    assert apply(numbers.to_integer, values) == [int(x) if x == int(x) and -(2**63) <= x < 2**63 else None for x in exact]
-    identities = apply(numbers.number_identity, values)
+    integers = [int(x) if x == int(x) and -(2**63) <= x < 2**63 else None for x in exact]
+    assert apply(numbers.to_integer, values) == integers
+    identities = list(zip(apply(numbers.to_double, values), apply(numbers.long_digits, values)))
     assert len(set(identities)) == len(set(exact)) == len(set(zip(identities, exact)))
 
 

@@ -78,7 +78,8 @@ def events() -> list[tuple]:
     """Key, time and value. One key has half of the rows, and hardly any of its values are known."""
     chance = random.Random(1)
     keys = chance.choices(["a", "hot", "z", "b", None], weights=[1, 5, 1, 1, 2], k=600)
-    return [(key, time, time if chance.random() < (0.01 if key == "hot" else 0.5) else None) for time, key in enumerate(keys)]
+    known = [chance.random() < (0.01 if key == "hot" else 0.5) for key in keys]
+    return [(key, time, time if known[time] else None) for time, key in enumerate(keys)]
 
 
 def test_running_values_carry_over_between_slices(strained, events):
@@ -186,7 +187,8 @@ def test_density_clusters(spark, sites):
 
 def test_itemsets_stop_at_the_size_asked_for(spark):
     chance = random.Random(4)
-    baskets = [sorted(chance.sample("abcdefgh", chance.randint(1, 5))) for _ in range(180)] + [list("abcdefghijklm")] * 20
+    baskets = [sorted(chance.sample("abcdefgh", chance.randint(1, 5))) for _ in range(180)]
+    baskets += [list("abcdefghijklm")] * 20
     counts = Counter(s for basket in baskets for size in (1, 2, 3) for s in itertools.combinations(basket, size))
     expected = [
         (list(items), count, count / 200, count / 200 / math.prod(counts[item,] / 200 for item in items))

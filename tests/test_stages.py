@@ -164,8 +164,9 @@ def test_a_stage_names_the_one_to_run_first(lake):
 
 
 def test_a_refused_table_stops_the_run_and_leaves_bronze(spark, copied):
+    incomplete = citations(spark, {}).drop("score", "grade")
     with pytest.raises(StageError, match="'ingest' failed.*score, grade"):
-        run.run_stages(copied, run.all_stages(lambda lake: land_table(lake, citations(spark, {}).drop("score", "grade"))))
+        run.run_stages(copied, run.all_stages(lambda lake: land_table(lake, incomplete)))
     assert copied.read("raw").count() == 12
     assert run.resume(copied) == {}
 
@@ -222,13 +223,23 @@ def test_broken_gold_keys_are_an_error(spark, copied, damage, message):
 
 @pytest.mark.parametrize(
     "arguments",
-    [[], ["--endpoint", "https://data.example", "--page-size", "0"], ["--csv", "x", "--publish-to", ""], ["--only", "gold"]],
+    [
+        [],
+        ["--endpoint", "https://data.example", "--page-size", "0"],
+        ["--csv", "inspections.csv", "--publish-to", ""],
+        ["--only", "gold"],
+    ],
 )
 def test_the_command_signals_failure_before_any_work(lake, arguments):
     assert main(["run", "--lake", lake.root, *arguments]) == 1
     assert not os.path.exists(lake.root)
 
 
+def test_bronze_cannot_be_its_own_source(copied):
+    assert main(["run", "--lake", copied.root, "--csv", copied.path("raw")]) == 1
+    assert copied.read("raw").count() == 12
+
+
 def test_queries_can_be_listed_and_run(spark, tiny_dir, tmp_path, capsys):
     assert main(["list"]) == 0
     assert "borough_summary" in capsys.readouterr().out

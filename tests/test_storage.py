@@ -18,7 +18,7 @@ from tests.compare import assert_same_rows
 
 
 def test_any_text_survives_csv(spark, tmp_path):
-    characters = 'a",\r\n\\\0 ﻿#😀'
+    characters = 'a",\r\n\\\0 \ufeff#😀'
     values = ["".join(text) for size in (1, 2, 3) for text in itertools.product(characters, repeat=size)]
     written = write_csv(frame(spark, first=values, last=values), str(tmp_path / "table"))
     assert written.rows == len(values)
