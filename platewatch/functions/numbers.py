@@ -65,7 +65,7 @@ def percentage(part: Column, whole: Column) -> Column:
 def round_half_even(value: Column, decimals: int) -> Column:
     """Scale the double, take the nearest whole number with halves to even, and scale back.
 
-    This is how NumPy rounds. Spark's `round` and `bround` work on the decimal spelling of the double
+    NumPy does the same. Spark's `round` and `bround` work on the decimal spelling of the double
     and give another last digit for values such as 10.075.
     """
     scale = float(10**decimals)

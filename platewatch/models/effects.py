@@ -80,7 +80,7 @@ def fit_additive(examples: DataFrame, penalty: float) -> DataFrame:
         F.lit(float(penalty)).alias("weight"),
     )
     encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=term_count).fit(priors)
-    regression = LinearRegression(fitIntercept=False, weightCol="weight", maxIter=1000, tol=1e-14)
+    regression = LinearRegression(fitIntercept=False, weightCol="weight", maxIter=1000, tol=1e-14, aggregationDepth=4)
     model = regression.fit(encoder.transform(examples.unionByName(priors)))
     effects = pa.table({"term": encoder.vocabulary, "effect": model.coefficients.toArray()})
     return terms.join(examples.sparkSession.createDataFrame(effects), "term")

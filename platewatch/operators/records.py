@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewatch.errors import DataError
+from platewatch.functions.text import normalize_name
 
 # More distinct keys than this means that the keys are data, and no table should be made of them.
 MAX_COLUMNS = 10_000
@@ -24,17 +25,17 @@ def discover_names(names: DataFrame) -> list[str]:
 def records_to_table(df: DataFrame, record: str, keys: Sequence[str], reserved: Iterable[str] = ()) -> DataFrame:
     """Replace the map column `record` with one column for each key; null where a record lacks it.
 
-    Keys match exactly, but Spark's column names ignore case. A key whose name is empty, reserved or
-    taken by an earlier one keeps its values under that name with a number added.
+    Keys match exactly, but column names must still differ once they are normalised. A key whose name
+    would then be empty, reserved or that of an earlier one gets a number added.
     """
     kept = [name for name in df.columns if name != record]
-    taken = {name.lower() for name in (*kept, *reserved, "")}
+    taken = set(map(normalize_name, [*kept, *reserved, ""]))
     values = F.col(record)
     columns = []
     for key in keys:
         candidates = itertools.chain([key], (f"{key}_{number}" for number in itertools.count(2)))
-        name = next(candidate for candidate in candidates if candidate.lower() not in taken)
-        taken.add(name.lower())
+        name = next(candidate for candidate in candidates if normalize_name(candidate) not in taken)
+        taken.add(normalize_name(name))
         columns.append(F.try_element_at(values, F.lit(key)).alias(name))
     return df.select(*kept, *columns)
 

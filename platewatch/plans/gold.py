@@ -52,7 +52,7 @@ def violation_counts() -> dict[str, Column]:
 
 def enrich(visits: DataFrame, restaurants: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Give each visit its restaurant's latest name, borough and cuisine. `hot` is as in `lookup_join`."""
-    labels = restaurants.select("camis", *RESTAURANT_LABELS)
+    labels = fill_absent(restaurants, RESTAURANT_LABELS).select("camis", *RESTAURANT_LABELS)
     return lookup_join(visits, labels, ["camis"], spread_by=VISIT_ORDER, hot=hot)
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from platewatch.errors import DataError
 from platewatch.functions.aggregates import sum_or_zero
+from platewatch.operators.columns import fill_absent
 from platewatch.operators.records import union_batches
 from platewatch.plans.lake import GOLD_TABLES, Lake
 from platewatch.schema import VISIT_KEY
@@ -30,7 +31,7 @@ def check_keys(lake: Lake, updates: DataFrame) -> DataFrame:
     """
     gold = {table: lake.read(table) for table in GOLD_TABLES}
     _require_unique_keys(gold)
-    fact, restaurant = gold["fact_inspections"], gold["dim_restaurant"]
+    fact, restaurant = gold["fact_inspections"], fill_absent(gold["dim_restaurant"], ["cuisine_description"])
     by_camis = _lookups(
         "camis",
         {"fact": fact, "restaurant": restaurant, "update": updates},

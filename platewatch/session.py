@@ -25,6 +25,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+MAX_ACTIONS_AT_ONCE = 8
+
 T = TypeVar("T")
 
 _settings_lock = RLock()
@@ -58,6 +60,6 @@ def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
 
     Waits for all of them, then returns their results in order or raises the first error.
     """
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(MAX_ACTIONS_AT_ONCE) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

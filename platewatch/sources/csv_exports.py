@@ -1,8 +1,8 @@
 """Many CSV downloads, each with a header of its own, held as rows of `file_id` and `content`.
 
 Spark's CSV reader wants one schema for all files and cannot say which file is damaged, so the texts
-are cut up with regular expressions instead. A file is judged within its own row: there is no shuffle,
-and files cannot affect each other.
+are cut up with regular expressions instead. A file is judged within its own row, without a shuffle,
+so files cannot affect each other.
 """
 
 from collections.abc import Sequence
@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from platewatch.functions.text import normalize_header, null_if_missing
 from platewatch.operators.profiling import inferred_type
 
+LARGE_FILE_BYTES = 2**20
+
 _QUOTED = r'"((?:[^"]++|"")*+)"'
 _FIELD = rf'(?:{_QUOTED}|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
 
@@ -34,7 +36,7 @@ def check_files(exports: DataFrame, required: Sequence[str]) -> DataFrame:
     return _judged(exports, required).select(
         "file_id",
         "status",
-        F.when(readable, F.greatest(F.size("records") - 1, F.lit(0))).cast("bigint").alias("row_count"),
+        F.when(readable, F.greatest(F.size("lines") - 1, F.lit(0))).cast("bigint").alias("row_count"),
         F.when(readable, F.size("names")).alias("column_count"),
         F.when(status == "missing_columns", F.array_join(_absent(required), ",")).alias("missing_columns"),
         "names",
@@ -84,27 +86,33 @@ def accepted_rows(exports: DataFrame, required: Sequence[str]) -> DataFrame:
 
 
 def _accepted_records(exports: DataFrame, required: Sequence[str]) -> DataFrame:
+    """Each accepted record's `fields` and `names`. Those of a large file are first dealt out to many tasks."""
+    is_large = F.octet_length("content") > LARGE_FILE_BYTES
+    small, large = (_accepted_lines(exports.where(wanted), required) for wanted in (~is_large, is_large))
+    lines = small.union(large.repartition("file_id", "record_no"))
+    return lines.withColumn("fields", _fields(F.col("line")))
+
+
+def _accepted_lines(exports: DataFrame, required: Sequence[str]) -> DataFrame:
     # A filter on the status would be pushed below the projections, and parse each file again there.
-    accepted = F.when(F.col("status") == "ok", F.col("records"))
-    numbered = F.posexplode(accepted).alias("record_no", "fields")
+    accepted = F.when(F.col("status") == "ok", F.col("lines"))
+    numbered = F.posexplode(accepted).alias("record_no", "line")
     return _judged(exports, required).select("file_id", "names", numbered).where(F.col("record_no") > 0)
 
 
 def _judged(exports: DataFrame, required: Sequence[str]) -> DataFrame:
-    """Each file's `records` as arrays of fields, header first; its `header`, `names` and `status`."""
+    """Each file's `lines` (the text of each record, header first), its `header`, `names` and `status`."""
     lines = F.regexp_extract_all(F.coalesce("content", F.lit("")), F.lit(_NEXT_RECORD), 1)
-    header = F.coalesce(F.get("records", 0), F.array().cast("array<string>"))
     parsed = (
         exports.select("file_id", lines.alias("lines"))
-        .withColumn("records", F.transform("lines", _fields))
-        .withColumn("header", header)
+        .withColumn("header", F.coalesce(_fields(F.get("lines", 0)), F.array().cast("array<string>")))
         .withColumn("names", F.transform("header", normalize_header))
     )
-    too_long = F.exists("records", lambda fields: F.size(fields) > F.size("header"))
+    too_long = F.exists("lines", lambda line: F.size(_quoted_fields(line)) > F.size("header"))
     bad_names = F.array_contains("names", "") | (F.size(F.array_distinct("names")) < F.size("names"))
     status = (
         F.when(F.array_contains("lines", _UNCLOSED) | too_long, "malformed")
-        .when(F.size("records") < 2, "empty")
+        .when(F.size("lines") < 2, "empty")
         .when(bad_names, "bad_names")
         .when(F.size(_absent(required)) > 0, "missing_columns")
         .otherwise("ok")
@@ -112,12 +120,16 @@ def _judged(exports: DataFrame, required: Sequence[str]) -> DataFrame:
     return parsed.withColumn("status", status)
 
 
+def _quoted_fields(line: Column) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(rf"\G,({_FIELD})"), 1)
+
+
 def _fields(line: Column) -> Column:
     def unquote(field: Column) -> Column:
         inside = F.replace(F.regexp_replace(field, f"^{_QUOTED}", "$1"), F.lit('""'), F.lit('"'))
         return F.when(field.startswith('"'), inside).otherwise(field)
 
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(rf"\G,({_FIELD})"), 1), unquote)
+    return F.transform(_quoted_fields(line), unquote)
 
 
 def _absent(required: Sequence[str]) -> Column:

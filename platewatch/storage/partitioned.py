@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Callable, Collection
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from platewatch.errors import MissingInputError
 from platewatch.functions.rows import is_among
+from platewatch.session import run_together
 from platewatch.storage import files
 from platewatch.storage.workspace import materialize
 
@@ -99,16 +101,20 @@ class PartitionedTable:
         except json.JSONDecodeError:
             # No note, or half of one: the table has not been touched since the last finished swap.
             return
+        self._swap_in(pending["partitions"])
+        if pending["load"] is not None:
+            files.write_text(self._spark, self._load_marker(pending["load"]), "")
+        files.write_text(self._spark, self._pending_file, "")
+
+    def _swap_in(self, partitions: Collection[int]) -> None:
         staged = self._scan(self._staged)
         seen = Observation()
         writer = staged.observe(seen, F.collect_set(PART).alias("filled")).write.mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(self._data)
         # A dynamic overwrite leaves a partition alone if no row is left for it.
-        for emptied in set(pending["partitions"]) - set(seen.get["filled"]):
-            staged.drop(PART).limit(0).write.mode("overwrite").parquet(files.join(self._data, f"{PART}={emptied}"))
-        if pending["load"] is not None:
-            files.write_text(self._spark, self._load_marker(pending["load"]), "")
-        files.write_text(self._spark, self._pending_file, "")
+        emptied = [files.join(self._data, f"{PART}={part}") for part in set(partitions) - set(seen.get["filled"])]
+        no_rows = staged.drop(PART).limit(0)
+        run_together(self._spark, *[partial(no_rows.write.parquet, folder, mode="overwrite") for folder in emptied])
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Gather each partition's rows into few tasks. Rebalancing splits a partition that is large."""

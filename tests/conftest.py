@@ -26,6 +26,7 @@ def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.buffer.pageSize": "1m",
         "spark.default.parallelism": "4",
         "spark.ui.showConsoleProgress": "false",
     }

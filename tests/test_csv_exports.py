@@ -3,6 +3,8 @@
 import itertools
 import re
 
+from pyspark.sql import functions as F
+
 from platewatch.definitions import sql_definition
 from platewatch.functions.text import MISSING_TOKENS
 from platewatch.plans.queries import exports_to_silver
@@ -87,10 +89,12 @@ def test_text_after_a_closing_quote_and_a_lone_carriage_return_are_kept(spark):
     assert rows_of(accepted_rows(exports, []).select("record.x", "record.y")) == [("a,b", "c\rd")]
 
 
-def test_a_huge_field_is_read_whole(spark):
-    value = 'x",\n' * 200_000
-    exports = spark.createDataFrame(export_table('x\n"' + value.replace('"', '""') + '"'))
-    assert rows_of(accepted_rows(exports, []).select("record.x")) == [(value,)]
+def test_a_large_file_is_read_whole_by_many_tasks(strained):
+    value = 'x",\n' * 300_000
+    exports = strained.createDataFrame(export_table('x\n"' + value.replace('"', '""') + '"' + "\nshort" * 100))
+    rows = accepted_rows(exports, []).select("record_no", "record.x", F.spark_partition_id())
+    _, values, tasks = zip(*sorted(rows_of(rows)))
+    assert list(values) == [value] + ["short"] * 100 and len(set(tasks)) > 1
 
 
 def test_unknown_columns_stay_and_rejected_files_are_set_aside(spark, lake):

@@ -10,6 +10,7 @@ from platewatch.errors import DataError
 from platewatch.incremental.queries import download_visit_diff
 from platewatch.plans.bronze import land_downloads
 from platewatch.plans.queries import bronze_ingest, medallion_full_run
+from platewatch.plans.silver import silver_rows
 from platewatch.schema import DATA_COLUMNS
 from platewatch.sources.json_pages import page_records
 from platewatch.sources.queries import api_pull_status, api_record_keys
@@ -85,6 +86,7 @@ def test_every_key_gets_a_column_and_every_rejected_pull_a_reason(spark, lake):
     origin = {"pull_id": 1, "page_offset": 0, "position": 0}
     renamed = {"CAMIS_2": "shouted", "position_2": "corner", "a.b `c`": "dotted", "_2": "nameless"}
     assert landed == origin | PLAIN_CITATION | renamed
+    assert {"camis", "camis_2", "position_2", "ab_c", "_2"} < set(silver_rows(lake.read("raw")).columns)
     assert rows_of(lake.read("rejected_pulls").select("pull_id", "status")) == [(2, "bad_page")]
 
 
