@@ -1,12 +1,10 @@
 """Entry points of the analyses, each of a session and a folder of raw tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from platewatch.analytics import cube, history, permits, places, rankings, sequences, trends, violations
-from platewatch.operators.spelling import usual_spellings
+from platewatch.analytics import cube, cuisines, history, permits, places, rankings, sequences, trends, violations
 from platewatch.plans.gold import StarSchema, enrich
-from platewatch.storage.workspace import materialize
+from platewatch.plans.reports import cuisine_summary
 
 
 def neighborhood_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,6 +140,11 @@ def linked_permit_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cuisine_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each spelling of a cuisine with the most common one that is at most one edit away."""
-    cuisines = StarSchema.of_snapshot(spark, data_dir).silver("cuisine_description").dropna()
-    counts = materialize(cuisines.groupBy("cuisine_description").agg(F.count("*").alias("row_count")))
-    return usual_spellings(counts, "cuisine_description", "row_count")
+    return cuisines.spelling_variants(StarSchema.of_snapshot(spark, data_dir).silver("cuisine_description"))
+
+
+def normalized_cuisine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cuisine report, with the restaurants of a misspelled cuisine counted under its usual spelling."""
+    star = StarSchema.of_snapshot(spark, data_dir)
+    restaurants = cuisines.respelled(star.dim_restaurant, cuisine_spelling_variants(spark, data_dir))
+    return cuisine_summary(star.fact_inspections, restaurants)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of a file scan that has fewer splits than the cluster has cores.
+    """Give every core a share of a stored table that has fewer splits than the cluster has cores.
 
     It pays before work that is heavy for each row. A large input is returned as it is, unshuffled.
     """

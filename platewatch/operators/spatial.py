@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from platewatch.operators.components import connected_components
 from platewatch.operators.joins import hot_keys, lookup_join
+from platewatch.operators.partitioning import spread
 from platewatch.operators.records import union_batches
 from platewatch.storage.workspace import materialize
 
@@ -49,8 +50,11 @@ def totals_within(
     """
     reach = _chord(radius_metres)
     side = 2 * reach
-    probes = _placed(centres.select(*SITE)).withColumnsRenamed({axis: f"centre_{axis}" for axis in _AXES})
-    probes = probes.withColumn("cell", F.explode(_cells_in_reach(side)))
+    probes = (
+        _placed(spread(centres.select(*SITE), *SITE))
+        .withColumnsRenamed({axis: f"centre_{axis}" for axis in _AXES})
+        .withColumn("cell", F.explode(_cells_in_reach(side)))
+    )
     targets = _placed(sites).select(*_AXES, *by, *sums, _cell(side).alias("cell"))
     found = []
     while True:

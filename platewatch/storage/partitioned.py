@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from platewatch.errors import MissingInputError
+from platewatch.errors import MissingInputError, SettingsError
 from platewatch.functions.rows import is_among
 from platewatch.session import run_together
 from platewatch.storage import files
@@ -41,7 +41,9 @@ class PartitionedTable:
         return bool(files.read_text(self._spark, self._schema_file))
 
     def create(self, rows: DataFrame) -> None:
-        """Store the first version of the table."""
+        """Store the first version of the table. One that is there already is never replaced."""
+        if self.exists():
+            raise SettingsError(f"There is a table at {self._path} already")
         self._laid_out(rows).write.mode("overwrite").partitionBy(PART).parquet(self._data)
         files.write_text(self._spark, self._schema_file, rows.schema.json())
 

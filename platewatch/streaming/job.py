@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from platewatch.functions.rows import named
-from platewatch.session import session_settings
+from platewatch.session import is_local, session_settings
 from platewatch.storage import files
 
 # State without a watermark must not live on the heap, and a checkpoint should hold only what changed.
@@ -57,7 +57,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", self.path("checkpoint"))
             .trigger(**trigger)
         )
-        with session_settings(self.spark, STATE_SETTINGS):
+        with session_settings(self.spark, STATE_SETTINGS | _state_partitions(self.spark)):
             return writer.start()
 
     def catch_up(self, feed: DataFrame) -> DataFrame:
@@ -80,3 +80,10 @@ def sightings(feed: DataFrame, keys: Sequence[str], **aggregates: Column) -> Dat
     is_new = F.min("_batch_time") == F.max("_batch_time")
     stamped = feed.withColumn("_batch_time", F.current_timestamp())
     return stamped.groupBy(*keys).agg(is_new.alias("is_new"), *named(aggregates))
+
+
+def _state_partitions(spark: SparkSession) -> dict[str, str]:
+    """Each shuffle partition has a state store for good, and one machine needs no more of them than cores."""
+    setting = "spark.sql.shuffle.partitions"
+    wanted = min(int(spark.conf.get(setting)), spark.sparkContext.defaultParallelism)
+    return {setting: str(wanted)} if is_local(spark) else {}

@@ -20,17 +20,23 @@ STRAINED_SETTINGS = {
     "spark.sql.session.timeZone": "Pacific/Apia",
 }
 
+# The tests run thousands of tiny jobs, so these cut what Spark spends on each one whatever its size.
+LOCAL_SETTINGS = {
+    "spark.driver.memory": "6g",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.default.parallelism": "2",
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
-        "spark.buffer.pageSize": "1m",
-        "spark.default.parallelism": "4",
-        "spark.ui.showConsoleProgress": "false",
-    }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", LOCAL_SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -55,6 +55,11 @@ def test_a_merge_rewrites_only_what_it_touches_and_only_once(spark, table, tmp_p
     assert set((tmp_path / "data" / "part=1").iterdir()) == untouched
 
 
+def test_a_table_is_not_created_twice(table):
+    with pytest.raises(SettingsError, match="already"):
+        table.create(table.read())
+
+
 def test_a_partition_can_be_emptied(table):
     table.replace([0, 1], table.read().where("key = 2"))
     assert_same_rows(table.read(), [(2, 5)])
