@@ -82,6 +82,9 @@ def clean(raw: DataFrame, **from_raw: Column) -> DataFrame:
     It is one projection that keeps every row, so it works on streams too, and a query that needs few
     columns reads and cleans only those. Any column may be absent, and unknown ones pass through.
     `from_raw` adds columns that are computed from the values as they were before cleaning.
+
+    All rules in one generated method would be too long for the JVM to compile. That does not happen,
+    because the lambda in `title_case` makes Spark generate the wide projection as several methods.
     """
     renamed = normalize_names(raw)
     kept = [(name, kind) for name, kind in renamed.dtypes if name not in COMPUTED_COLUMNS]

@@ -1,6 +1,7 @@
 """Parallel download of a whole table from a limit and offset endpoint."""
 
 import itertools
+import math
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -20,6 +21,9 @@ from platewatch.storage.workspace import new_folder
 DEFAULT_PAGE_SIZE = 10_000
 DEFAULT_CONNECTIONS = 8
 
+# Parquet buffers by the number of rows, and a row of the log holds a whole page, so files are kept short.
+RECORDS_PER_LOG_FILE = 50_000
+
 
 @dataclass(frozen=True)
 class PagedDownload:
@@ -68,7 +72,8 @@ class PagedDownload:
         assignments = spark.range(self.connections, numPartitions=self.connections).select(pages.alias("pages"))
         schema = from_arrow_schema(LOG_SCHEMA, prefer_timestamp_ntz=True)
         path = files.join(folder, f"wave={wave}")
-        assignments.mapInArrow(Pager(self.endpoint, self.page_size, self.wait).fetch, schema).write.parquet(path)
+        requests = assignments.mapInArrow(Pager(self.endpoint, self.page_size, self.wait).fetch, schema)
+        requests.write.option("maxRecordsPerFile", math.ceil(RECORDS_PER_LOG_FILE / self.page_size)).parquet(path)
         return spark.read.schema(schema).parquet(path)
 
 

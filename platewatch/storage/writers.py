@@ -42,7 +42,7 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     Rebalancing gathers each folder's rows into few files, and still splits a folder that is large.
     """
     laid_out = df.hint("rebalance", *partition_by) if partition_by else df
-    return _replace(laid_out, path, "parquet", {}, partition_by)
+    return _replace(laid_out, path, "parquet", {"partitionOverwriteMode": "static"}, partition_by)
 
 
 def write_csv(df: DataFrame, path: str) -> Written:
