@@ -235,6 +235,18 @@ def test_the_command_signals_failure_before_any_work(lake, arguments):
     assert not os.path.exists(lake.root)
 
 
+def test_a_copy_that_cannot_be_written_fails_the_publication(spark, built, tmp_path):
+    (tmp_path / "silver").write_text("a file where the layer's folder should go")
+    with pytest.raises(Exception, match="silver"):
+        publish(built, Target(spark, str(tmp_path)))
+
+
+def test_one_stage_can_be_run_alone(copied):
+    before = {table: copied.finished_at(table) for table in ("raw", "silver", "dim_date")}
+    assert main(["run", "--lake", copied.root, "--only", "silver"]) == 0
+    assert [table for table, time in before.items() if copied.finished_at(table) != time] == ["silver"]
+
+
 def test_bronze_cannot_be_its_own_source(copied):
     assert main(["run", "--lake", copied.root, "--csv", copied.path("raw")]) == 1
     assert copied.read("raw").count() == 12

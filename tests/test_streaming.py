@@ -81,6 +81,15 @@ def test_landing_resumes_with_all_keys_and_its_quarantine(spark, awkward_dir, tm
     assert_same_rows(job.quarantine().select("pull_id", "page_offset", "attempt"), unreadable)
 
 
+def test_a_table_of_many_files_is_replayed_where_it_lies(spark, awkward_dir, tmp_path):
+    table = str(tmp_path / "table")
+    spark.read.parquet(table_path(awkward_dir, "citation_updates")).repartition(11).write.parquet(table)
+    result = BatchProfile(spark, str(tmp_path / "job")).catch_up(replay(spark, table, UPDATES_SCHEMA))
+    assert_matches_sql(result, connect(awkward_dir), sql_definition("stream_batch_profile"))
+    file_lists = [log.read_text() for log in (tmp_path / "job" / "checkpoint" / "sources" / "0").glob("[0-9]")]
+    assert len(file_lists) == 3 and all(table in file_list for file_list in file_lists)
+
+
 def test_a_late_visit_joins_two_episodes(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
