@@ -1,5 +1,6 @@
 """Connected components of a graph of any size and diameter."""
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -10,29 +11,34 @@ from pyspark.sql import functions as F
 from platewatch.operators.joins import lookup_join
 from platewatch.storage.workspace import materialize
 
-EDGES_PER_BLOCK = 1_000_000
+EDGES_PER_BLOCK = 500_000
 
 
 def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
-    """For each `node` of the edges (two text columns), its `component`, named after one of its nodes.
+    """For each `node` of the edges (two columns of one type), its `component`, named after one of its nodes.
 
     The graph is contracted in phases, after Łącki, Mirrokni and Włodarczyk (2018): nodes get random
     priorities, each takes the name of the best node it can see, and nodes of one name become one node.
     That takes a logarithmic number of phases, however long the chains are. Here a node sees all that
     it is connected to within a block of edges, which saves phases and costs no shuffle. The edges of a
-    hub stay spread over their blocks, and it takes one row from each.
+    hub stay spread over their blocks, and it takes one row from each. The last phase is the one whose
+    edges fit into a single block.
     """
     edges = edges.toDF("source", "target")
+    kind = edges.schema["source"].dataType.simpleString()
     renamings = []
-    while not renamings or not edges.isEmpty():
+    while True:
+        edges = materialize(edges)
+        blocks = max(1, math.ceil(edges.count() / edges_per_block))
         ranks = {f"{end}_rank": F.xxhash64(F.lit(len(renamings)), end) for end in edges.columns}
-        solver = _block_solver(edges_per_block)
-        stars = materialize(edges.withColumns(ranks).mapInArrow(solver, "node string, root string, rank long"))
-        names = materialize(stars.groupBy("node").agg(F.min_by("root", "rank").alias("component")))
-        renamings.append(names)
-        edges = materialize(_contracted(stars, names))
-
-    components = renamings.pop()
+        ranked = edges.coalesce(blocks).withColumns(ranks)
+        stars = materialize(ranked.mapInArrow(_block_solver(edges_per_block), f"node {kind}, root {kind}, rank long"))
+        if blocks == 1:
+            break
+        renamings.append(materialize(stars.groupBy("node").agg(F.min_by("root", "rank").alias("component"))))
+        edges = _contracted(stars, renamings[-1])
+
+    components = stars.select("node", F.col("root").alias("component"))
     for earlier in reversed(renamings):
         renamed = lookup_join(earlier, components.toDF("component", "final"), ["component"], spread_by=["node"])
         components = materialize(renamed.select("node", F.coalesce("final", "component").alias("component")))

@@ -44,10 +44,10 @@ def lookup_join(
     spread_by: Sequence[str],
     hot: DataFrame | None = None,
 ) -> DataFrame:
-    """Left-join `rows` to a `lookup` that has at most one row for each key.
+    """Left-join `rows` to a `lookup` that has one row for each key, or a few.
 
     Both sides may be of any size. The rows of a hot key are salted by a hash of their `spread_by`
-    columns, and only that key's lookup row is repeated for each salt. The salt is not random, so a
+    columns, and only that key's lookup rows are repeated for each salt. The salt is not random, so a
     task that is run again sends its rows to the same place.
 
     `hot` is `hot_keys` of `rows` by default. Any cheaper table with a like spread of keys will do,
