@@ -30,11 +30,16 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], weight: str | None = None) ->
 
     With `weight`, each input row stands for as many rows as that column says.
     """
-    rows_per_shard = int(rows.sparkSession.conf.get(ROWS_PER_SHARD_SETTING, "100000"))
     size = F.sum(weight) if weight else F.count("*")
-    counts = rows.groupBy(*keys).agg(size.alias("_rows")).where(F.col("_rows") > rows_per_shard)
-    shards = F.least(F.ceil(F.col("_rows") / rows_per_shard), F.lit(MAX_SHARDS))
-    return counts.orderBy(F.desc("_rows"), *keys).limit(MAX_HOT_KEYS).select(*keys, shards.alias("_shards"))
+    return hot_among(rows.groupBy(*keys).agg(size.alias("_rows")), keys, "_rows")
+
+
+def hot_among(counts: DataFrame, keys: Sequence[str], rows: str) -> DataFrame:
+    """`hot_keys` without a shuffle, from a table that has one row for each key with its number of `rows`."""
+    rows_per_shard = int(counts.sparkSession.conf.get(ROWS_PER_SHARD_SETTING, "100000"))
+    shards = F.least(F.ceil(F.col(rows) / rows_per_shard), F.lit(MAX_SHARDS))
+    hottest = counts.where(F.col(rows) > rows_per_shard).orderBy(F.desc(rows), *keys).limit(MAX_HOT_KEYS)
+    return hottest.select(*keys, shards.alias("_shards"))
 
 
 def lookup_join(
