@@ -30,7 +30,7 @@ EM_STEPS = 8
 # The share of each language's distribution that is taken from the mean of all, for n-grams it never showed.
 _SMOOTHING = 0.02
 _BLANKED = (string.whitespace + string.digits + string.punctuation).encode()
-_FOLDING = bytes.maketrans(string.ascii_uppercase.encode() + _BLANKED, string.ascii_lowercase.encode() + bytes(len(_BLANKED)))
+_FOLDING = bytes.maketrans(_BLANKED, bytes(len(_BLANKED))).lower()
 _RESULT_TYPE = "lang_pred string, score double, mixture array<struct<lang: string, share: double>>"
 
 
@@ -143,7 +143,7 @@ def fit_languages(
     return LanguageModel([languages[number] for number in learned], np.ascontiguousarray(smoothed, np.float32))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 4.0, text_col: str = "text") -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 4, text_col: str = "text") -> DataFrame:
     """Add `lang_pred`, `score` and `mixture` to every row, from its whole text alone and without a shuffle.
 
     `mixture` lists the chosen languages with their shares, largest first, and `lang_pred` is its first;

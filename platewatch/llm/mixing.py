@@ -52,7 +52,7 @@ class Mixture:
             return (weights(exponent) / sizes).max() * self.budget_factor * (sources @ sizes)
 
         target = entropy(1) + self.flattening * (entropy(0) - entropy(1))
-        return _lowest_exponent(lambda exponent: entropy(exponent) <= target and most_epochs(exponent) <= self.max_epochs)
+        return _lowest_exponent(lambda trial: entropy(trial) <= target and most_epochs(trial) <= self.max_epochs)
 
 
 def source_weights(sizes: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:

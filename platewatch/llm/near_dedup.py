@@ -24,9 +24,13 @@ from platewatch.llm.ragged import to_lists
 from platewatch.llm.sketching import SKETCH_TYPE, bands_needed, shingle_hashes, shingle_set, sketch_texts
 from platewatch.llm.texts import text_udf
 from platewatch.operators.components import connected_components
-from platewatch.operators.joins import broadcast_if_small, hot_keys, lookup_join
+from platewatch.operators.joins import broadcast_if_small, hot_among, hot_keys, lookup_join
 from platewatch.storage.workspace import materialize
 
+# A member of a bucket, and the same of the other member that it meets. `size` is that of the node's set,
+# and `reach` the most shingles that it can share with a node that it first meets in this bucket.
+_FIELDS = {"node": "other", "size": "other_size", "reach": "other_reach", "component": "other_component"}
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -42,7 +46,7 @@ class Similarity:
     bins_per_band: int = 6
 
     def __post_init__(self) -> None:
-        if min(self.shingle_words, self.bins_per_band) < 1 or not 0 < self.percent <= 100 or not 0 < self.miss_rate < 1:
+        if min(self.shingle_words, self.bins_per_band) < 1 or not (0 < self.percent <= 100 and 0 < self.miss_rate < 1):
             raise SettingsError(f"{self} is out of range.")
 
     def sketch(self, text: Column | str) -> Column:
@@ -107,115 +111,105 @@ def _decisions(docs: DataFrame, similarity: Similarity, id_col: str, text_col: s
     # A text without words equals no other, so its digest is its own key.
     digest = F.when(F.col("n_shingles") > 0, F.col("digest")).otherwise(F.to_json("document").cast("binary"))
     rows = materialize(sketched.withColumns({"digest": digest, "node": F.monotonically_increasing_id()}))
-
-    precedence = F.struct(F.col("document.id").isNull().alias("nameless"), "document")
     nodes = materialize(
-        rows.groupBy("digest", "n_shingles").agg(
-            F.min("node").alias("node"), F.min(precedence).alias("first"), F.count("*").alias("n_rows")
+        rows.groupBy("digest", F.col("n_shingles").alias("size")).agg(
+            F.min("node").alias("node"),
+            F.min(F.struct(F.isnull("document.id").alias("nameless"), "document")).alias("first"),
+            F.any_value("buckets").alias("buckets"),
+            F.count("*").alias("n_rows"),
         )
     )
-    banded = rows.where("n_shingles > 0").join(nodes, "node", "left_semi")
-    members = banded.select("node", F.col("n_shingles").alias("size"), F.explode("buckets").alias("bucket"))
-    groups = _Linker(texts, nodes, similarity).groups(members)
-
-    grouped = _with_group(nodes, groups)
-    firsts = nodes.join(groups, "node").groupBy("component").agg(F.min("first")["document"].alias("chosen"))
-    chosen = lookup_join(grouped, firsts, ["component"], ["node"], hot_keys(groups, ["component"]))
-    chosen = chosen.select("digest", F.coalesce("chosen", "first.document").alias("chosen"))
+
+    linked = materialize(nodes.drop("buckets").join(_groups(nodes, texts, similarity), "node"))
+    firsts = linked.groupBy("component").agg(F.min("first")["document"].alias("chosen"))
+    of_linked = lookup_join(linked, firsts, ["component"], ["node"]).select("node", "chosen")
+    chosen = nodes.join(of_linked, "node", "left").select("digest", F.coalesce("chosen", "first.document"))
     documents = rows.groupBy("document", "digest", "n_shingles").agg(F.count("*").alias("n_rows"))
-    decided = lookup_join(documents, chosen, ["digest"], ["document"], hot_keys(nodes, ["digest"], "n_rows"))
+    hot = hot_among(nodes, ["digest"], "n_rows")
+    decided = lookup_join(documents, chosen.toDF("digest", "chosen"), ["digest"], ["document"], hot)
     return decided.withColumns({"component_id": F.col("chosen.id"), "kept": F.col("chosen") == F.col("document")})
 
 
+def _groups(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The `component` of each `node` that has a link, by the three steps that the module describes."""
+    banded = nodes.where("size > 0").select("node", "size", F.explode("buckets").alias("bucket"))
+    members = banded.withColumns({"reach": F.col("size"), "component": F.col("node")})
+    members = _open_buckets(members, leader_by=F.col("node"))
+    wanted = materialize(nodes.join(members.select("node").distinct(), "node").select("node", "first.document"))
+    texts = materialize(texts.join(broadcast_if_small(wanted), "document").select("node", "text").distinct())
+    linker = _Linker(texts, similarity)
+    groups = linker.merged(None, members)
+
+    # The two members of a bucket have been compared already, whatever came of it.
+    members = _open_buckets(_regrouped(members.where("n_members > 2"), groups), leader_by=F.col("node"))
+    if members.isEmpty():
+        return groups
+    members = _open_buckets(linker.by_rare_shingles(members), leader_by=F.col("size") - F.col("reach"))
+    groups = linker.merged(groups, members)
+
+    # A leader drawn by lot is most likely of the bucket's largest group, whose members then need not meet.
+    members = _open_buckets(_regrouped(members, groups), leader_by=F.xxhash64("bucket", "node"))
+    if members.isEmpty():
+        return groups
+    members = members.select("bucket", *_FIELDS, (F.col("component") != F.col("other_component")).alias("outside"))
+    outsiders = members.where("outside").drop("outside").withColumnsRenamed(_FIELDS)
+    met = lookup_join(members, outsiders, ["bucket"], ["node"])
+    return linker.merged(groups, met.where("NOT outside OR component < other_component"))
+
+
 @dataclass(frozen=True)
 class _Linker:
-    """Turns buckets of nodes into groups. A table of members has `bucket`, `node` and the set's `size`."""
+    """The work that needs the `texts` of the nodes that share a bucket with another."""
 
     texts: DataFrame
-    nodes: DataFrame
     similarity: Similarity
 
-    def groups(self, members: DataFrame) -> DataFrame:
-        """The `component` of each `node` that has a link."""
-        led = _with_leaders(members.withColumn("reach", F.col("size")), order=F.col("node"))
-        wanted = self.nodes.join(led.select("node").distinct(), "node").select("node", "first.document")
-        texts = self.texts.join(broadcast_if_small(materialize(wanted)), "document")
-        texts = materialize(texts.select("node", "text").distinct())
-
-        groups = connected_components(self._confirmed(self._leader_pairs(led), texts))
-        # The two members of a bucket have been compared already, whatever came of it.
-        open_nodes = materialize(_unsettled(led.where("n_members > 2"), groups).select("node", "size").distinct())
-        if open_nodes.isEmpty():
-            return groups
-
-        led = _with_leaders(self._rare_shingles(open_nodes.join(texts, "node")), order=F.col("size") - F.col("reach"))
-        groups = self._merged(groups, self._leader_pairs(led), texts)
-        return self._merged(groups, self._pairs_across_groups(materialize(_unsettled(led, groups))), texts)
-
-    def _leader_pairs(self, led: DataFrame) -> DataFrame:
-        return self._possible(led.where(F.col("node") != F.col("other")))
+    def merged(self, groups: DataFrame | None, meetings: DataFrame) -> DataFrame:
+        """The groups after comparing each member with the other that it meets, unless that is needless."""
+        allowed = self.similarity.allows(F.least("reach", "other_reach"), F.col("size"), F.col("other_size"))
+        needed = meetings.where(allowed & (F.col("component") != F.col("other_component")))
+        pairs = materialize(needed.select("node", "other").distinct())
+        if pairs.isEmpty():
+            return pairs.toDF("node", "component") if groups is None else groups
+        links = self._confirmed(pairs)
+        return connected_components(links if groups is None else groups.union(links))
 
-    def _rare_shingles(self, sets: DataFrame) -> DataFrame:
-        """A bucket for each shingle that could be the rarest one that two linked sets have in common.
+    def by_rare_shingles(self, members: DataFrame) -> DataFrame:
+        """New buckets for these nodes, one for each shingle that could be the rarest that two linked sets share.
 
         A member's `reach` counts that shingle and its commoner ones, which is all that it could then share.
         """
-        shingles = materialize(sets.select("node", "size", self.similarity.shingles("text").alias("shingles")))
-        members = shingles.select("node", "size", F.explode("shingles").alias("bucket"))
+        sets = members.select("node", "size", "component").distinct().join(self.texts, "node")
+        sets = materialize(sets.withColumn("shingles", self.similarity.shingles("text")).drop("text"))
+        members = sets.select("node", "size", "component", F.explode("shingles").alias("bucket"))
         counts = materialize(members.groupBy("bucket").count().where("count > 1"))
-        shared = lookup_join(members, counts, ["bucket"], ["node"], hot_keys(counts, ["bucket"], "count"))
+        shared = lookup_join(members, counts, ["bucket"], ["node"], hot_among(counts, ["bucket"], "count"))
         commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
-        ranked = shared.dropna(subset="count").withColumn("reach", F.row_number().over(commonest_first).cast("long"))
+        ranked = shared.where("count > 1").withColumn("reach", F.row_number().over(commonest_first).cast("long"))
         rare = ranked.where(self.similarity.allows(F.col("reach"), F.col("size"), F.col("reach")))
-        return materialize(rare.select("bucket", "node", "size", "reach"))
-
-    def _pairs_across_groups(self, members: DataFrame) -> DataFrame:
-        """Only the members outside a bucket's largest group look for partners, so that group is never squared."""
-        sizes = members.groupBy("bucket", "component").count()
-        largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
-        hot = hot_keys(members, ["bucket"])
-        members = lookup_join(members.select("bucket", "node", "size", "reach", "component"), largest, ["bucket"], ["node"], hot)
-        outsiders = members.where(F.col("component") != F.col("largest")).drop("largest")
-        outsiders = outsiders.toDF("bucket", "other", "other_size", "other_reach", "other_component")
-        met = lookup_join(members, outsiders, ["bucket"], ["node"], hot).dropna(subset="other")
-        return self._possible(met.where("component = largest OR component < other_component"))
-
-    def _possible(self, pairs: DataFrame) -> DataFrame:
-        allowed = self.similarity.allows(F.least("reach", "other_reach"), F.col("size"), F.col("other_size"))
-        return pairs.where(allowed).select("node", "other").distinct()
-
-    def _merged(self, groups: DataFrame, pairs: DataFrame, texts: DataFrame) -> DataFrame:
-        """The groups after those pairs have been compared that are not in one group yet."""
-        others = groups.toDF("other", "other_component")
-        placed = lookup_join(_with_group(pairs, groups), others, ["other"], ["node"], hot_keys(pairs, ["other"]))
-        apart = placed.where(F.col("component") != F.coalesce("other_component", "other"))
-        links = materialize(self._confirmed(apart.select("node", "other"), texts))
-        return groups if links.isEmpty() else connected_components(groups.union(links))
-
-    def _confirmed(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
-        pairs = materialize(pairs)
-        # The last join is on the end that is not the leader, which spreads the comparisons evenly.
-        half = lookup_join(pairs, texts.toDF("other", "other_text"), ["other"], ["node"])
-        whole = lookup_join(half, texts, ["node"], ["other"], hot_keys(pairs, ["node"]))
+        return materialize(rare.drop("count"))
+
+    def _confirmed(self, pairs: DataFrame) -> DataFrame:
+        """Either end may have very many partners. The last join is on the one that is no leader."""
+        hot = materialize(hot_keys(pairs.select(F.explode(F.array("node", "other")).alias("node")), ["node"]))
+        other_texts, hot_others = self.texts.toDF("other", "other_text"), hot.withColumnRenamed("node", "other")
+        half = lookup_join(pairs, other_texts, ["other"], ["node"], hot_others)
+        whole = lookup_join(half, self.texts, ["node"], ["other"], hot)
         return whole.where(self.similarity.links("text", "other_text")).select("node", "other")
 
 
-def _with_leaders(members: DataFrame, order: Column) -> DataFrame:
-    """The members that are not alone in their bucket, each with the bucket's first member as `other`."""
-    # One number for each member keeps this a hash aggregate, in which the three picks fall on the same row.
-    fields = {"node": "other", "size": "other_size", "reach": "other_reach"}
-    leader = [F.min_by(field, order).alias(name) for field, name in fields.items()]
-    buckets = materialize(members.groupBy("bucket").agg(*leader, F.count("*").alias("n_members")).where("n_members > 1"))
-    led = lookup_join(members, buckets, ["bucket"], ["node"], hot_keys(buckets, ["bucket"], "n_members"))
-    return materialize(led.dropna(subset="other"))
-
-
-def _with_group(nodes: DataFrame, groups: DataFrame) -> DataFrame:
-    return nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+def _open_buckets(members: DataFrame, leader_by: Column) -> DataFrame:
+    """The members of the buckets that span more than one group, each with the bucket's leader as the other."""
+    # Picks with the same order fall on the same row, and unlike one pick of a struct they need no sort.
+    leader = [F.min_by(own, leader_by).alias(other) for own, other in _FIELDS.items()]
+    is_open = (F.min("component") < F.max("component")).alias("is_open")
+    members = members.select("bucket", *_FIELDS)
+    buckets = members.groupBy("bucket").agg(*leader, is_open, F.count("*").alias("n_members"))
+    buckets = materialize(buckets.where("is_open"))
+    hot = hot_among(buckets, ["bucket"], "n_members")
+    return materialize(lookup_join(members, buckets, ["bucket"], ["node"], hot).where("is_open"))
 
 
-def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """The members, with their `component`, of the buckets that span more than one group."""
-    grouped = _with_group(members, groups)
-    mixed = grouped.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("mixed")).where("mixed")
-    return lookup_join(grouped, mixed, ["bucket"], ["node"], hot_keys(members, ["bucket"])).where("mixed")
+def _regrouped(members: DataFrame, groups: DataFrame) -> DataFrame:
+    regrouped = members.drop("component").join(groups, "node", "left")
+    return regrouped.withColumn("component", F.coalesce("component", "node"))

@@ -57,7 +57,8 @@ def build_index(
     dealt = usable.join(broadcast_if_small(layout), "dimensions").withColumn("shard", shard).drop("shards")
 
     tasks = layout.agg(F.max("shards")).first()[0] or 1
-    unique = dealt.repartitionById(tasks, "shard").groupBy("dimensions", "shard", "id").agg(F.min("vector").alias("vector"))
+    by_id = dealt.repartitionById(tasks, "shard").groupBy("dimensions", "shard", "id")
+    unique = by_id.agg(F.min("vector").alias("vector"))
     arrays = f"ids array<long>, id_counts array<long>, vectors {dict(usable.dtypes)['vector']}, neighbours array<int>"
     degree, beam = settings.degree, settings.build_beam
     return unique.groupBy("dimensions", "shard").applyInArrow(
@@ -89,8 +90,8 @@ def search_index(
     tasks_of_shard = F.sequence(F.col("shard") * blocks, (F.col("shard") + 1) * blocks - 1)
     sent = asked.join(broadcast_if_small(layout), "dimensions").withColumn("task", F.explode(tasks_of_query))
     copies = index.withColumn("task", F.explode(tasks_of_shard))
-    shard_side, query_side = (side.repartitionById(tasks, "task").groupBy("task", "dimensions") for side in (copies, sent))
-    found = shard_side.cogroup(query_side).applyInArrow(
+    graphs, walkers = (side.repartitionById(tasks, "task").groupBy("task", "dimensions") for side in (copies, sent))
+    found = graphs.cogroup(walkers).applyInArrow(
         lambda shard, block: _search_shard(shard, block, k, beam), "query_id long, id long, score double"
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
@@ -102,7 +103,7 @@ def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     vector = F.col(vector_col).cast("array<float>" if is_single else "array<double>")
     finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
     usable = vectors.where(F.col(id_col).isNotNull() & finite & F.exists(vector, lambda value: value != 0))
-    return usable.select(F.col(id_col).cast("long").alias("id"), vector.alias("vector"), F.size(vector).alias("dimensions"))
+    return usable.select(F.col(id_col).cast("long"), vector, F.size(vector)).toDF("id", "vector", "dimensions")
 
 
 def _index_shard(rows: pa.Table, degree: int, beam: int) -> pa.Table:
@@ -125,7 +126,8 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int, beam: int) -> pa.Tab
     results = [pa.schema({"query_id": pa.int64(), "id": pa.int64(), "score": pa.float64()}).empty_table()]
     if not len(shard) or not len(block):
         return results[0]
-    ids, id_counts, vectors, links = (from_lists(shard[name])[0] for name in ("ids", "id_counts", "vectors", "neighbours"))
+    arrays = shard.select(["ids", "id_counts", "vectors", "neighbours"]).columns
+    ids, id_counts, vectors, links = (from_lists(column)[0] for column in arrays)
     vectors, first_ids = _directions(vectors.reshape(len(id_counts), -1)), bounds(id_counts)
     graph = Graph(vectors.astype(np.float32), links, shard["degree"][0].as_py())
 

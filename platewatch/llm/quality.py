@@ -158,7 +158,9 @@ def passage_features(texts: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
     return (4 * np.sqrt(shares) - 1).astype(np.float32), counts
 
 
-def train_network(features: np.ndarray, counts: np.ndarray, labels: np.ndarray, settings: QualitySettings) -> QualityModel:
+def train_network(
+    features: np.ndarray, counts: np.ndarray, labels: np.ndarray, settings: QualitySettings
+) -> QualityModel:
     random = np.random.default_rng(settings.seed)
     encoding, attention = settings.encoding_size, settings.attention_size
     shapes = {

@@ -121,10 +121,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def train_machine(terms: np.ndarray, counts: np.ndarray, labels: np.ndarray, settings: ToxicitySettings) -> ToxicityModel:
+def train_machine(
+    terms: np.ndarray, counts: np.ndarray, labels: np.ndarray, settings: ToxicitySettings
+) -> ToxicityModel:
     if labels.all() or not labels.any():
         bias = np.array([np.inf if labels.any() else -np.inf])
-        return ToxicityModel(pd.Index(terms[:0]), np.zeros(0), {"bias": bias, "weights": np.zeros(0), "vectors": np.zeros((0, 0))})
+        parameters = {"bias": bias, "weights": np.zeros(0), "vectors": np.zeros((0, 0))}
+        return ToxicityModel(pd.Index(terms[:0]), np.zeros(0), parameters)
 
     known, strengths = _strengths(terms, counts, labels, settings)
     rows = known.get_indexer(terms)
@@ -141,7 +144,9 @@ def train_machine(terms: np.ndarray, counts: np.ndarray, labels: np.ndarray, set
     return model
 
 
-def _strengths(terms: np.ndarray, counts: np.ndarray, labels: np.ndarray, settings: ToxicitySettings) -> tuple[pd.Index, np.ndarray]:
+def _strengths(
+    terms: np.ndarray, counts: np.ndarray, labels: np.ndarray, settings: ToxicitySettings
+) -> tuple[pd.Index, np.ndarray]:
     seen, in_all = np.unique(terms, return_counts=True)
     in_toxic = np.bincount(np.searchsorted(seen, np.sort(terms[np.repeat(labels == 1, counts)])), minlength=len(seen))
     toxic, harmless = in_toxic + 1, in_all - in_toxic + 1
