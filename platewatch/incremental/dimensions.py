@@ -6,13 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewatch.functions.rows import row_digest
-from platewatch.incremental.layout import by_restaurant
 from platewatch.operators.ordered import number_rows
 from platewatch.plans.cleaning import clean
 from platewatch.schema import RESTAURANT_ATTRIBUTES
-from platewatch.storage.partitioned import PartitionedTable
-
-CUISINES_PER_PARTITION = 100_000
+from platewatch.storage.versioned import VersionedTable
 
 
 class StoredRestaurants:
@@ -24,7 +21,7 @@ class StoredRestaurants:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = PartitionedTable(spark, path, by_restaurant())
+        self._table = VersionedTable(spark, path, ["camis"])
 
     def create(self, citations: DataFrame) -> None:
         """Store the dimension of the raw snapshot."""
@@ -35,6 +32,10 @@ class StoredRestaurants:
         """Merge raw updates. A null erases nothing, and a late row does not override a newer value."""
         self._table.merge(_dated_values(updates, "update_seq", from_snapshot=False), _combined)
 
+    def compact(self) -> None:
+        """Fold all merges so far into one snapshot, which makes reading cheaper."""
+        self._table.compact()
+
     def read(self) -> DataFrame:
         change = (
             F.when(F.isnull("first_digest"), "inserted")
@@ -48,7 +49,7 @@ class StoredCuisines:
     """The cuisine dimension with keys that never shift: a new cuisine gets the next free one."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = PartitionedTable(spark, path, F.floor(F.col("cuisine_id") / CUISINES_PER_PARTITION))
+        self._table = VersionedTable(spark, path, ["cuisine_id"])
 
     def create(self, dim_cuisine: DataFrame) -> None:
         self._table.create(dim_cuisine.withColumn("first_update_seq", F.lit(None).cast("bigint")))
@@ -65,7 +66,7 @@ class StoredCuisines:
         )
         last_key = known.select(F.zeroifnull(F.max("cuisine_id"))).scalar()
         keyed = number_rows(unknown, ["first_update_seq"], "cuisine_id")
-        self._table.merge(keyed.withColumn("cuisine_id", F.col("cuisine_id") + last_key), combine=lambda rows: rows)
+        self._table.put(keyed.withColumn("cuisine_id", F.col("cuisine_id") + last_key))
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -9,11 +9,11 @@ from platewatch.functions.dates import day_of
 from platewatch.functions.rows import named
 from platewatch.incremental.layout import by_month
 from platewatch.operators.duplicates import drop_copies
-from platewatch.operators.joins import hot_keys, lookup_join
+from platewatch.operators.joins import hot_among, lookup_join
 from platewatch.plans.cleaning import clean
 from platewatch.plans.gold import FACT_INPUTS, violation_counts, visit_fields
 from platewatch.schema import DATA_COLUMNS, VISIT_KEY, VISIT_ORDER
-from platewatch.storage.partitioned import PartitionedTable
+from platewatch.storage.versioned import VersionedTable
 from platewatch.storage.workspace import materialize
 
 
@@ -25,14 +25,14 @@ def visit_versions(updates: DataFrame) -> DataFrame:
 
 
 class StoredFacts:
-    """The fact table, partitioned by month, so that a merge rewrites only the months that it touches.
+    """The fact table, partitioned by month. A merge opens only its months, and writes only its visits.
 
     Beside the fact columns, a visit has the `batch_date` of its current version and its `change` since
     the table was created: 'kept', 'replaced' or 'inserted'.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = PartitionedTable(spark, path, by_month())
+        self._table = VersionedTable(spark, path, VISIT_KEY, by_month())
 
     def create(self, fact: DataFrame) -> None:
         self._table.create(fact.withColumns({"batch_date": F.lit(None).cast("date"), "change": F.lit("kept")}))
@@ -48,19 +48,22 @@ class StoredFacts:
         """
         return self._table.merge(visit_versions(updates).withColumn("change", F.lit("inserted")), _latest_versions)
 
+    def compact(self) -> None:
+        """Fold all merges so far into one snapshot, which makes reading cheaper."""
+        self._table.compact()
+
     def expire(self, years: int = 3) -> DataFrame:
         """Remove the visits that are more than `years` older than their restaurant's latest one.
 
         Returns each restaurant's `cutoff` day, its visits kept and removed, and the oldest one kept.
         """
-        visits = self.read()
+        visits = materialize(self.read().select(*VISIT_KEY))
         cutoff = F.add_months(day_of(F.max("inspection_date")), -12 * years)
         cutoffs = materialize(visits.groupBy("camis").agg(cutoff.alias("cutoff"), F.count("*").alias("visits")))
-        hot = hot_keys(cutoffs, ["camis"], weight="visits")
+        hot = hot_among(cutoffs, ["camis"], "visits")
         judged = materialize(lookup_join(visits, cutoffs.drop("visits"), ["camis"], VISIT_ORDER, hot))
         is_kept = day_of("inspection_date") >= F.col("cutoff")
-        months = self._table.partitions_of(judged.where(~is_kept))
-        self._table.replace(months, judged.where(is_kept).drop("cutoff"))
+        self._table.remove(judged.where(~is_kept))
         return judged.groupBy("camis", "cutoff").agg(
             F.count_if(is_kept).alias("kept_visits"),
             F.count_if(~is_kept).alias("removed_visits"),

@@ -3,16 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Tables with one row for each restaurant are hashed into this many partitions. A partition has as many
-# files as its size asks for, so the number limits only how finely a small update is targeted.
-RESTAURANT_BUCKETS = 16
-
 
 def by_month(moment: str = "inspection_date") -> Column:
     """The month as yyyymm, or 0 without a date. Most updates concern the last few months."""
     return F.zeroifnull(F.year(moment) * 100 + F.month(moment))
-
-
-def by_restaurant() -> Column:
-    """The hash bucket of the permit number."""
-    return F.pmod(F.xxhash64("camis"), F.lit(RESTAURANT_BUCKETS))

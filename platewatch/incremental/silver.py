@@ -8,7 +8,7 @@ from platewatch.incremental.layout import by_month
 from platewatch.operators.duplicates import drop_copies
 from platewatch.plans.cleaning import clean
 from platewatch.schema import DATA_COLUMNS
-from platewatch.storage.partitioned import PartitionedTable
+from platewatch.storage.partitioned import GrowingTable
 
 
 class GrowingSilver:
@@ -19,7 +19,7 @@ class GrowingSilver:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = PartitionedTable(spark, path, by_month())
+        self._table = GrowingTable(spark, path, by_month())
 
     def add(self, distinct_rows: DataFrame) -> None:
         """Store those of the cleaned rows that are new. Columns other than the data columns ride along."""

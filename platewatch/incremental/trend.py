@@ -9,7 +9,7 @@ from platewatch.functions.dates import month_of
 from platewatch.incremental.facts import StoredFacts
 from platewatch.incremental.layout import by_month
 from platewatch.plans.reports import MIN_MONTH_VISITS
-from platewatch.storage.partitioned import PartitionedTable
+from platewatch.storage.versioned import VersionedTable
 
 
 class StoredTrend:
@@ -19,7 +19,7 @@ class StoredTrend:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = PartitionedTable(spark, path, by_month("year_month"))
+        self._table = VersionedTable(spark, path, ["year_month"], by_month("year_month"))
 
     def create(self, facts: StoredFacts) -> None:
         starting_point = {
@@ -34,7 +34,7 @@ class StoredTrend:
         before = self._table.read(months).select("year_month", "previous_count", "previous_avg_score")
         fresh = _monthly_scores(facts.read(months)).join(before, "year_month", "left")
         marks = {"previous_count": F.zeroifnull("previous_count"), "refreshed": F.lit(True)}
-        self._table.replace(months, fresh.withColumns(marks))
+        self._table.put(fresh.withColumns(marks))
 
     def read(self, min_visits: int = MIN_MONTH_VISITS) -> DataFrame:
         return self._table.read().where(F.col("inspection_count") >= min_visits)

@@ -27,6 +27,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what lies directly in a folder; none if there is no such folder."""
+    system, target = _locate(spark, folder)
+    return [status.getPath().getName() for status in system.listStatus(target)] if system.exists(target) else []
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything below a folder."""
     system, target = _locate(spark, path)

@@ -1,31 +1,23 @@
-"""A Parquet table that is brought up to date a few partitions at a time."""
+"""A partitioned Parquet table that only ever grows."""
 
 import json
-from collections.abc import Callable, Collection
-from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from platewatch.errors import MissingInputError, SettingsError
+from platewatch.errors import MissingInputError
 from platewatch.functions.rows import is_among
-from platewatch.session import run_together
 from platewatch.storage import files
 from platewatch.storage.workspace import materialize
 
-PART = "part"
+_PART = "part"
 
 
-class PartitionedTable:
+class GrowingTable:
     """Plain Parquet in `<path>/data`, with one folder for each value of an integer `partition`.
 
-    The expression must have few values, such as months or hash buckets, and must give all versions
-    of a row the same one. One job at a time may write.
-
-    Changes are put in place by Spark's dynamic partition overwrite. That swaps folders one by one, so
-    a stop in between could lose one. New partitions are therefore stored aside first, and the next
-    use of the table finishes a swap that was cut short.
+    The expression must have few values, such as months, and must give equal rows the same one. One job
+    at a time may write.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition: Column):
@@ -33,98 +25,32 @@ class PartitionedTable:
         self._path = path
         self._partition = partition.cast("int")
         self._data = files.join(path, "data")
-        self._staged = files.join(path, "staged")
-        self._pending_file = files.join(path, "pending.json")
         self._schema_file = files.join(path, "schema.json")
 
-    def exists(self) -> bool:
-        return bool(files.read_text(self._spark, self._schema_file))
-
-    def create(self, rows: DataFrame) -> None:
-        """Store the first version of the table. One that is there already is never replaced."""
-        if self.exists():
-            raise SettingsError(f"There is a table at {self._path} already")
-        self._laid_out(rows).write.mode("overwrite").partitionBy(PART).parquet(self._data)
-        files.write_text(self._spark, self._schema_file, rows.schema.json())
-
-    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
-        """The stored rows, or only those of some partitions."""
-        if not self.exists():
-            raise MissingInputError(f"No table has been stored at {self._path} yet")
-        self._finish_swap()
-        rows = self._scan(self._data)
-        return (rows if partitions is None else rows.where(is_among(PART, partitions))).drop(PART)
-
-    def partitions_of(self, rows: DataFrame) -> list[int]:
-        """The partitions into which these rows fall."""
-        return sorted(row[0] for row in rows.select(self._partition).distinct().collect())
-
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], load: int | None = None
-    ) -> list[int]:
-        """Replace the partitions that `changes` touch with `combine` of their rows and the changes.
-
-        Returns those partitions. Give a `load` number if combining the same changes twice would do
-        harm, as with counts. A load that has been merged already is then skipped.
-        """
-        changes = materialize(changes)
-        if not self.exists():
-            self.create(combine(changes.limit(0)))
-        touched = self.partitions_of(changes)
-        stored = self.read(touched)
-        if load is None or not files.exists(self._spark, self._load_marker(load)):
-            self.replace(touched, combine(stored.unionByName(changes, allowMissingColumns=True)), load)
-        return touched
-
-    def replace(self, partitions: Collection[int], rows: DataFrame, load: int | None = None) -> None:
-        """Fill these partitions anew with their share of `rows`, which may derive from the table itself."""
-        if not partitions:
-            return
-        self._finish_swap()
-        self._laid_out(rows).where(is_among(PART, partitions)).write.mode("overwrite").parquet(self._staged)
-        files.write_text(self._spark, self._pending_file, json.dumps({"partitions": list(partitions), "load": load}))
-        self._finish_swap()
+    def read(self) -> DataFrame:
+        return self._scan().drop(_PART)
 
     def append_new(self, rows: DataFrame, key: str) -> None:
         """Append the rows whose `key` is not stored yet. A repeat adds only what a stop left out.
 
         Nothing is rewritten, and only the key column of the touched partitions is read.
         """
-        if not self.exists():
-            self.create(rows)
+        if not files.read_text(self._spark, self._schema_file):
+            self._write(rows, "overwrite")
+            files.write_text(self._spark, self._schema_file, rows.schema.json())
             return
         rows = materialize(rows)
-        new = rows.join(self.read(self.partitions_of(rows)).select(key), key, "anti")
-        self._laid_out(new).write.mode("append").partitionBy(PART).parquet(self._data)
-
-    def _finish_swap(self) -> None:
-        try:
-            pending = json.loads(files.read_text(self._spark, self._pending_file))
-        except json.JSONDecodeError:
-            # No note, or half of one: the table has not been touched since the last finished swap.
-            return
-        self._swap_in(pending["partitions"])
-        if pending["load"] is not None:
-            files.write_text(self._spark, self._load_marker(pending["load"]), "")
-        files.write_text(self._spark, self._pending_file, "")
+        touched = [row[0] for row in rows.select(self._partition).distinct().collect()]
+        self._write(rows.join(self._scan().where(is_among(_PART, touched)).select(key), key, "anti"), "append")
 
-    def _swap_in(self, partitions: Collection[int]) -> None:
-        staged = self._scan(self._staged)
-        seen = Observation()
-        writer = staged.observe(seen, F.collect_set(PART).alias("filled")).write.mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(self._data)
-        # A dynamic overwrite leaves a partition alone if no row is left for it.
-        emptied = [files.join(self._data, f"{PART}={part}") for part in set(partitions) - set(seen.get["filled"])]
-        no_rows = staged.drop(PART).limit(0)
-        run_together(self._spark, *[partial(no_rows.write.parquet, folder, mode="overwrite") for folder in emptied])
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        """Rebalancing gathers each partition's rows into few tasks, and splits a partition that is large."""
+        laid_out = rows.withColumn(_PART, self._partition).hint("rebalance", _PART)
+        laid_out.write.mode(mode).partitionBy(_PART).parquet(self._data)
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition's rows into few tasks. Rebalancing splits a partition that is large."""
-        return rows.withColumn(PART, self._partition).hint("rebalance", PART)
-
-    def _scan(self, folder: str) -> DataFrame:
-        schema = StructType.fromJson(json.loads(files.read_text(self._spark, self._schema_file)))
-        return self._spark.read.schema(schema.add(PART, "integer")).parquet(folder)
-
-    def _load_marker(self, load: int) -> str:
-        return files.join(self._path, "loads", str(load))
+    def _scan(self) -> DataFrame:
+        described = files.read_text(self._spark, self._schema_file)
+        if not described:
+            raise MissingInputError(f"No table has been stored at {self._path} yet")
+        schema = StructType.fromJson(json.loads(described)).add(_PART, "integer")
+        return self._spark.read.schema(schema).parquet(self._data)

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from platewatch.functions.rows import named
 from platewatch.session import is_local, session_settings
 from platewatch.storage import files
+from platewatch.storage.versioned import VersionedTable
 
 # State without a watermark must not live on the heap, and a checkpoint should hold only what changed.
 STATE_SETTINGS = {
@@ -70,6 +72,23 @@ class StreamJob(ABC):
         return self.result()
 
 
+class MergingJob(StreamJob):
+    """A job whose table has one row for each `key`. A micro-batch writes only the rows that it changes."""
+
+    key: Sequence[str]
+
+    @cached_property
+    def table(self) -> VersionedTable:
+        return VersionedTable(self.spark, self.path("table"), self.key, self.partition())
+
+    def partition(self) -> Column | None:
+        return None
+
+    def compact(self) -> None:
+        """Fold all micro-batches so far into one snapshot. Call it now and then, while the stream is stopped."""
+        self.table.compact()
+
+
 def sightings(feed: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """In update mode, each key of a micro-batch once, with `is_new` true if no earlier batch had it.
 

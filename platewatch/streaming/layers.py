@@ -2,7 +2,7 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewatch.functions.rows import named, row_digest
@@ -14,9 +14,8 @@ from platewatch.schema import CRITICAL, DATA_COLUMNS, VISIT_FIELDS, VISIT_KEY
 from platewatch.sources.json_pages import page_records
 from platewatch.sources.request_log import HTTP_OK, REQUEST_KEY
 from platewatch.storage import files
-from platewatch.storage.partitioned import PartitionedTable
 from platewatch.storage.workspace import materialize
-from platewatch.streaming.job import StreamJob, sightings
+from platewatch.streaming.job import MergingJob, StreamJob, sightings
 
 _COUNTS = ("violation_count", "critical_violation_count")
 
@@ -73,7 +72,7 @@ class SilverFeed(StreamJob):
         return self._silver.read()
 
 
-class VisitRollup(StreamJob):
+class VisitRollup(MergingJob):
     """Keeps one fact row for each visit, made of its rows in the latest daily batch that sent it.
 
     Those rows may be spread over many micro-batches. The state remembers which rows have been counted,
@@ -81,9 +80,10 @@ class VisitRollup(StreamJob):
     account. `versions` is the number of daily batches that sent the visit.
     """
 
-    @cached_property
-    def _table(self) -> PartitionedTable:
-        return PartitionedTable(self.spark, self.path("visits"), by_month())
+    key = VISIT_KEY
+
+    def partition(self) -> Column:
+        return by_month()
 
     def transform(self, feed: DataFrame) -> DataFrame:
         rest = row_digest(name for name in DATA_COLUMNS if name not in FACT_INPUTS).alias("digest")
@@ -101,10 +101,10 @@ class VisitRollup(StreamJob):
             (is_new & F.col("critical_flag").eqNullSafe(CRITICAL)).cast("bigint").alias("critical_violation_count"),
             F.array("batch_date").alias("batch_dates"),
         )
-        self._table.merge(partial_visits, _current_visits, load=batch_id)
+        self.table.merge(partial_visits, _current_visits, load=batch_id)
 
     def result(self) -> DataFrame:
-        return self._table.read().select(
+        return self.table.read().select(
             *VISIT_KEY,
             *VISIT_FIELDS,
             *_COUNTS,

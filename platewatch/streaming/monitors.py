@@ -1,7 +1,5 @@
 """Running counts over the update feed."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +9,7 @@ from platewatch.operators.columns import null_missing_values
 from platewatch.plans.cleaning import clean
 from platewatch.plans.profile import defect_counts
 from platewatch.schema import CRITICAL, UNKNOWN_BOROUGH, VISIT_KEY
-from platewatch.storage.partitioned import PartitionedTable
-from platewatch.streaming.job import StreamJob, sightings
+from platewatch.streaming.job import MergingJob, sightings
 
 WATCHED_METRICS = (
     "row_count",
@@ -24,12 +21,10 @@ WATCHED_METRICS = (
 )
 
 
-class BatchProfile(StreamJob):
+class BatchProfile(MergingJob):
     """Counts the defects of each daily batch, and its rows that came after the day of publication."""
 
-    @cached_property
-    def _table(self) -> PartitionedTable:
-        return PartitionedTable(self.spark, self.path("profile"), F.year("batch_date"))
+    key = ("batch_date",)
 
     def transform(self, feed: DataFrame) -> DataFrame:
         counts = {name: count for name, count in defect_counts().items() if name in WATCHED_METRICS}
@@ -37,23 +32,24 @@ class BatchProfile(StreamJob):
         return null_missing_values(feed).groupBy("batch_date").agg(*named(counts), late.alias("late_row_count"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.merge(batch, _current_counts)
+        self.table.merge(batch, _current_counts)
 
     def result(self) -> DataFrame:
-        return self._table.read()
+        return self.table.read()
 
 
-class CriticalWindows(StreamJob):
+class CriticalWindows(MergingJob):
     """Counts each borough's critical citations in windows of four weeks that start every Monday.
 
     A citation is a visit and a code, and counts once however often it is sent. Its borough comes from
     `restaurants`, a stored dimension that is read for every micro-batch.
     """
 
+    key = ("window_start", "boro")
+
     def __init__(self, spark: SparkSession, folder: str, restaurants: DataFrame):
         super().__init__(spark, folder)
         self._boroughs = restaurants.select("camis", "boro")
-        self._table = PartitionedTable(spark, self.path("windows"), F.year("window_start"))
 
     def transform(self, feed: DataFrame) -> DataFrame:
         citation = [*VISIT_KEY, "violation_code"]
@@ -70,10 +66,10 @@ class CriticalWindows(StreamJob):
             .agg(F.sum("count").alias("critical_citations"))
             .selectExpr("window.start AS window_start", "window.end AS window_end", "boro", "critical_citations")
         )
-        self._table.merge(additions, _summed_windows, load=batch_id)
+        self.table.merge(additions, _summed_windows, load=batch_id)
 
     def result(self) -> DataFrame:
-        return self._table.read()
+        return self.table.read()
 
 
 def _current_counts(rows: DataFrame) -> DataFrame:

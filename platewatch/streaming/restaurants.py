@@ -1,38 +1,30 @@
 """What the feed says about each restaurant: its grade, its closures and its spells of inspections."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewatch.functions.dates import day_of, days_between
-from platewatch.incremental.layout import by_restaurant
 from platewatch.operators.ordered import as_of_join
 from platewatch.operators.ranking import top_k_per_group
 from platewatch.plans.cleaning import clean
 from platewatch.plans.scores import graded
 from platewatch.schema import VISIT_KEY
-from platewatch.storage.partitioned import PartitionedTable
-from platewatch.streaming.job import StreamJob, sightings
+from platewatch.streaming.job import MergingJob, sightings
 
 CLOSED, REOPENED = "Closed", "Reopened"
 MAX_HOURS_CLOSED = 30 * 24
 MAX_DAYS_WITHIN_EPISODE = 60
 
 
-class _ByRestaurant(StreamJob):
-    @cached_property
-    def _table(self) -> PartitionedTable:
-        return PartitionedTable(self.spark, self.path("table"), by_restaurant())
-
-
-class CurrentGrades(_ByRestaurant):
+class CurrentGrades(MergingJob):
     """Keeps each restaurant's latest two letter grades, and flags a downgrade.
 
     For one inspection time, the latest daily batch decides, and within it the first row. An older time
     can never come back into the latest two, so they are all that has to be remembered.
     """
 
+    key = ("camis",)
+
     def transform(self, feed: DataFrame) -> DataFrame:
         authority = F.struct("batch_date", F.bitwise_not("update_seq").alias("not_seq"))
         grading = F.struct("inspection_date", authority.alias("authority"), "grade")
@@ -40,11 +32,11 @@ class CurrentGrades(_ByRestaurant):
         return rows.select("camis", F.array(grading).alias("gradings"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.merge(batch, _latest_two_gradings)
+        self.table.merge(batch, _latest_two_gradings)
 
     def result(self) -> DataFrame:
         current, previous = F.get("gradings", 0), F.get("gradings", 1)
-        return self._table.read().select(
+        return self.table.read().select(
             "camis",
             current["inspection_date"].alias("inspection_date"),
             current["grade"].alias("grade"),
@@ -54,32 +46,36 @@ class CurrentGrades(_ByRestaurant):
         )
 
 
-class Closures(_ByRestaurant):
+class Closures(MergingJob):
     """Matches each closure with the first reopening within thirty days.
 
     Either may arrive first, and a late reopening may be nearer than the one already matched. So the
-    table keeps the reopenings too, and the matches of the touched partitions are made anew.
+    table keeps the reopenings too, and the matches of the restaurants in a batch are made anew.
     """
 
+    key = ("camis", "inspection_date", "action")
+
     def transform(self, feed: DataFrame) -> DataFrame:
         events = clean(feed).select("camis", "inspection_date", "action").dropna()
         return events.where(F.col("action").isin(CLOSED, REOPENED))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.merge(batch, _matched_events)
+        self.table.merge(batch, _matched_events, scope=["camis"])
 
     def result(self) -> DataFrame:
-        closures = self._table.read().where(F.col("action") == CLOSED)
+        closures = self.table.read().where(F.col("action") == CLOSED)
         days_closed = days_between("inspection_date", "reopened_at").alias("days_closed")
         return closures.select("camis", F.col("inspection_date").alias("closed_at"), "reopened_at", days_closed)
 
 
-class Episodes(_ByRestaurant):
+class Episodes(MergingJob):
     """Groups each restaurant's visits into episodes with at most sixty days between two of them.
 
     A late visit can join two stored episodes into one.
     """
 
+    key = ("camis", "started")
+
     def transform(self, feed: DataFrame) -> DataFrame:
         return sightings(clean(feed).dropna(subset=VISIT_KEY), VISIT_KEY)
 
@@ -89,10 +85,10 @@ class Episodes(_ByRestaurant):
         span = F.floor(F.unix_date(day_of("inspection_date")) / MAX_DAYS_WITHIN_EPISODE)
         time = F.col("inspection_date")
         visits = batch.where("is_new").withColumns({"started": time, "ended": time, "visits": F.lit(1)})
-        self._table.merge(_spanned(visits.withColumn("episode", span)), _joined_episodes, load=batch_id)
+        self.table.merge(_spanned(visits.withColumn("episode", span)), _joined_episodes, batch_id, scope=["camis"])
 
     def result(self) -> DataFrame:
-        return self._table.read()
+        return self.table.read()
 
 
 def _latest_two_gradings(rows: DataFrame) -> DataFrame:

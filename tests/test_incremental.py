@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from platewatch.incremental import loads
@@ -65,11 +66,12 @@ def test_expiry_removes_from_the_stored_table_once(facts):
 def test_a_refresh_leaves_other_months_alone(spark, facts, tmp_path):
     trend = StoredTrend(spark, str(tmp_path / "trend"))
     trend.create(facts)
-    before = set((tmp_path / "trend" / "data").glob("*/*.parquet"))
+    before = set((tmp_path / "trend").rglob("*.parquet"))
     for _ in range(2):
         trend.refresh(facts, facts.upsert(updates(spark, {"camis": "2", "score": "20"})))
-    rewritten = before - set((tmp_path / "trend" / "data").glob("*/*.parquet"))
-    assert [file.parent.name for file in rewritten] == ["part=202401"]
+    after = set((tmp_path / "trend").rglob("*.parquet"))
+    written = {month for file in after - before for month in pq.read_table(file)["year_month"].to_pylist()}
+    assert before < after and written == {date(2024, 1, 1)}
     assert rows_of(trend.read(min_visits=1).where("refreshed")) == [(date(2024, 1, 1), 2, 16.0, 1, 12.0, True)]
 
 

@@ -1,9 +1,9 @@
 """Files survive their trip to storage, and maintained tables survive a stop."""
 
 import itertools
-import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from platewatch.errors import MissingInputError, SettingsError
 from platewatch.sources.csv_tables import read_csv
 from platewatch.storage import files, workspace
-from platewatch.storage.partitioned import PartitionedTable
+from platewatch.storage.versioned import VersionedTable
 from platewatch.storage.writers import write_csv
 from tests.builders import frame
 from tests.compare import assert_same_rows
@@ -37,22 +37,44 @@ def summed(rows: DataFrame) -> DataFrame:
     return rows.groupBy("key").agg(F.sum("amount").alias("amount"))
 
 
+def stored_rows(folder: Path) -> dict[Path, int]:
+    return {file: pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet")}
+
+
 @pytest.fixture
-def table(spark, tmp_path) -> PartitionedTable:
+def table(spark, tmp_path) -> VersionedTable:
     """Amounts by key, in partitions of ten keys."""
-    table = PartitionedTable(spark, str(tmp_path), F.floor(F.col("key") / 10))
+    table = VersionedTable(spark, str(tmp_path), ["key"], F.floor(F.col("key") / 10))
     with pytest.raises(MissingInputError):
         table.read()
     table.create(frame(spark, key=[1, 2, 11], amount=[5, 5, 5]))
     return table
 
 
-def test_a_merge_rewrites_only_what_it_touches_and_only_once(spark, table, tmp_path):
-    untouched = set((tmp_path / "data" / "part=1").iterdir())
+def test_a_merge_rewrites_nothing_and_counts_only_once(spark, table, tmp_path):
+    before = stored_rows(tmp_path)
     for _ in range(2):
         assert table.merge(frame(spark, key=[1, 21], amount=[1, 1]), summed, load=7) == [0, 2]
     assert_same_rows(table.read(), [(1, 6), (2, 5), (11, 5), (21, 1)])
-    assert set((tmp_path / "data" / "part=1").iterdir()) == untouched
+    assert_same_rows(table.read([1, 2]), [(11, 5), (21, 1)])
+    assert stored_rows(tmp_path).items() > before.items()
+
+
+def test_a_merge_combines_and_writes_only_its_own_keys(spark, tmp_path):
+    table, combined = VersionedTable(spark, str(tmp_path), ["key"]), []
+    rows = spark.range(100_000).selectExpr("id AS key", "1L AS amount")
+    table.create(rows)
+    table.merge(rows.where("key % 1000 = 0"), lambda met: combined.append(met.count()) or summed(met))
+    assert combined == [200] and sum(stored_rows(tmp_path).values()) == 100_100
+    assert_same_rows(table.read().groupBy("amount").count(), [(1, 99_900), (2, 100)])
+
+
+def test_a_merge_by_scope_writes_only_what_it_alters(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), ["owner", "key"])
+    table.create(frame(spark, owner=list("aaab"), key=[1, 2, 3, 1], amount=[5, 5, 5, 5]))
+    table.merge(frame(spark, owner=["a"], key=[4], amount=[1]), lambda rows: rows.where("key > 1"), scope=["owner"])
+    assert_same_rows(table.read(), [("a", 2, 5), ("a", 3, 5), ("a", 4, 1), ("b", 1, 5)])
+    assert sum(stored_rows(tmp_path).values()) == 4 + 2
 
 
 def test_a_table_is_not_created_twice(table):
@@ -61,21 +83,31 @@ def test_a_table_is_not_created_twice(table):
 
 
 def test_a_partition_can_be_emptied(table):
-    table.replace([0, 1], table.read().where("key = 2"))
+    table.remove(table.read().where("key <> 2"))
     assert_same_rows(table.read(), [(2, 5)])
-    table.replace([0], table.read().limit(0))
+    table.remove(table.read())
     assert table.read().isEmpty()
 
 
-def test_a_stop_in_the_middle_of_a_swap_loses_nothing(spark, table, tmp_path, monkeypatch):
-    def note_then_stop(session, path: str, text: str) -> None:
-        Path(path).write_text(text)
-        shutil.rmtree(tmp_path / "data" / "part=0")
-        raise OSError("stopped for the test, with the old partition gone and the new one not in place")
+def test_compaction_keeps_the_rows_and_the_loads(spark, table):
+    changes = frame(spark, key=[1], amount=[1])
+    table.merge(changes, summed, load=0)
+    table.remove(frame(spark, key=[2]))
+    table.compact()
+    table.merge(changes, summed, load=0)
+    assert_same_rows(table.read(), [(1, 6), (11, 5)])
+    assert all("/data/3/" in file for file in table.read().inputFiles())
+
+
+def test_a_stop_in_the_middle_of_a_commit_loses_nothing(spark, table, monkeypatch):
+    def half_a_note(session, path: str, text: str) -> None:
+        Path(path).write_text(text[:20])
+        raise OSError("stopped for the test, with the new rows written and not committed")
 
     changes = frame(spark, key=[1], amount=[1])
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(files, "write_text", note_then_stop)
+        patch.setattr(files, "write_text", half_a_note)
         table.merge(changes, summed, load=1)
+    assert_same_rows(table.read(), [(1, 5), (2, 5), (11, 5)])
     table.merge(changes, summed, load=1)
     assert_same_rows(table.read(), [(1, 6), (2, 5), (11, 5)])
