@@ -10,11 +10,12 @@ from platewatch.errors import DataError
 from platewatch.plans.scores import pooled_mean, restaurant_scores, scored
 from platewatch.storage.workspace import materialize
 
-# Every task holds the whole coefficient vector, so its length is checked.
 MAX_TERMS = 1_000_000
 
 
-def area_and_cuisine_effects(visits: DataFrame, restaurants: DataFrame, penalty: float = 10) -> DataFrame:
+def area_and_cuisine_effects(
+    visits: DataFrame, restaurants: DataFrame, penalty: float = 10, max_terms: int = MAX_TERMS
+) -> DataFrame:
     """The score of each neighbourhood and cuisine once the mix of the other is accounted for.
 
     A score is modelled as the overall mean plus one effect for each. The penalty pulls the effects of
@@ -33,7 +34,7 @@ def area_and_cuisine_effects(visits: DataFrame, restaurants: DataFrame, penalty:
         F.col("inspection_count").alias("weight"),
     )
     factor_and_member = F.split("term", "=", 2)
-    return fit_additive(examples, penalty).select(
+    return fit_additive(examples, penalty, max_terms).select(
         factor_and_member[0].alias("factor"),
         factor_and_member[1].alias("member"),
         F.col("weight").alias("total_inspections"),
@@ -41,7 +42,7 @@ def area_and_cuisine_effects(visits: DataFrame, restaurants: DataFrame, penalty:
     )
 
 
-def violation_points(visits: DataFrame, penalty: float = 1) -> DataFrame:
+def violation_points(visits: DataFrame, penalty: float = 1, max_terms: int = MAX_TERMS) -> DataFrame:
     """The points that each violation code adds to a score, from `StarSchema.visits`.
 
     Visits whose rows disagree on the score are left out, since it is not known which one is right.
@@ -52,14 +53,15 @@ def violation_points(visits: DataFrame, penalty: float = 1) -> DataFrame:
         .groupBy(F.col("violation_codes").alias("terms"))
         .agg(F.avg("score").alias("label"), F.count("*").alias("weight"))
     )
-    return fit_additive(materialize(examples), penalty).toDF("violation_code", "cited_visits", "points")
+    return fit_additive(materialize(examples), penalty, max_terms).toDF("violation_code", "cited_visits", "points")
 
 
-def fit_additive(examples: DataFrame, penalty: float) -> DataFrame:
+def fit_additive(examples: DataFrame, penalty: float, max_terms: int = MAX_TERMS) -> DataFrame:
     """Ridge regression of `label` on the presence of `terms`, by `weight` and without an intercept.
 
     Returns each `term`, the total `weight` of its examples, and the `effect` that minimises the weighted
-    squared errors plus `penalty` times the squared effects. `examples` is read several times.
+    squared errors plus `penalty` times the squared effects. `examples` is read several times. Every task
+    holds all the effects, so more than `max_terms` different terms are an error; none is ever left out.
 
     MLlib scales its own penalty by the spread of the data. To get exactly this one, each term is given
     a made example that holds only that term, with label zero and the penalty as its weight.
@@ -68,8 +70,8 @@ def fit_additive(examples: DataFrame, penalty: float) -> DataFrame:
         examples.select(F.explode("terms").alias("term"), "weight").groupBy("term").agg(F.sum("weight").alias("weight"))
     )
     term_count = terms.count()
-    if term_count > MAX_TERMS:
-        raise DataError(f"{term_count} different terms are too many for one additive model")
+    if term_count > max_terms:
+        raise DataError(f"{term_count} different terms are too many for an additive model with max_terms={max_terms}")
     if term_count == 0:
         return terms.withColumn("effect", F.lit(0.0))
 

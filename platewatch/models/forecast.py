@@ -14,12 +14,9 @@ from platewatch.models import DEFAULT_CUTOFF
 from platewatch.schema import BOROUGHS
 from platewatch.storage.workspace import materialize
 
-# A month counts half as much as one this many months later.
+# A month counts half as much as one this many months later, so a mistyped year fades to nothing.
 _HALF_LIFE = 24
 
-# Months before this are treated as this old, so that a mistyped year cannot tilt the trend.
-_OLDEST = -60
-
 # How strongly terms are pulled towards zero, in visits. A borough needs much evidence for its own trend.
 _SHARED_PENALTY, _OWN_TREND_PENALTY = 20, 500
 
@@ -57,7 +54,8 @@ def borough_forecast(
 
 def _extrapolate(past: pd.DataFrame, months: int) -> pa.Table:
     future = pd.MultiIndex.from_product([past["boro"].unique(), range(months)], names=["boro", "step"]).to_frame(False)
-    weights = past["inspection_count"].to_numpy() * 0.5 ** (-past["step"].clip(lower=_OLDEST).to_numpy() / _HALF_LIFE)
+    age = (past["step"].max() - past["step"]).to_numpy()
+    weights = past["inspection_count"].to_numpy() * 0.5 ** (age / _HALF_LIFE)
     mean = np.average(past["avg_score"], weights=weights) if len(past) else 0.0
     terms, penalties = _terms(past)
     weighted = terms.T * weights
@@ -69,7 +67,7 @@ def _extrapolate(past: pd.DataFrame, months: int) -> pa.Table:
 
 def _terms(cells: pd.DataFrame) -> tuple[np.ndarray, list[float]]:
     """The design matrix of some boroughs and months, and the penalty on each of its columns."""
-    years = cells["step"].clip(lower=_OLDEST).to_numpy() / 12
+    years = cells["step"].to_numpy() / 12
     angle = 2 * np.pi * cells["step"].to_numpy() / 12
     levels = [(cells["boro"] == borough).to_numpy() for borough in BOROUGHS]
     shared = [np.ones_like(years), years, np.sin(angle), np.cos(angle), *levels]

@@ -20,6 +20,8 @@ BAD_SCORE = 28
 # A record is judged as if it began with this many visits of this score, so one visit proves little.
 _PRIOR_VISITS, _PRIOR_SCORE = 2, 15
 
+_DAMPING_SCALE = 50
+
 
 def next_visit_risk(visits: DataFrame, restaurants: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """The `risk` of a bad score, beside `is_bad`, for each scored visit from `cutoff` on that has a past.
@@ -50,10 +52,13 @@ def next_visit_risk(visits: DataFrame, restaurants: DataFrame, cutoff: date = DE
 
 
 def _visit_days(visits: DataFrame) -> DataFrame:
-    """One row for each restaurant and day, so that even a blanket permit has a short history."""
-    plausible_score = F.greatest(F.least("score", F.lit(100)), F.lit(0))
+    """One row for each restaurant and day, so that even a blanket permit has a short history.
+
+    Scores keep their order. The usual ones hardly change, and an absurd one grows only as its logarithm.
+    """
+    damped_score = _DAMPING_SCALE * F.asinh(F.col("score") / _DAMPING_SCALE)
     return visits.groupBy("camis", "day").agg(
-        F.avg(plausible_score).alias("score"), F.avg(F.col("is_bad").cast("int")).alias("bad")
+        F.avg(damped_score).alias("score"), F.avg(F.col("is_bad").cast("int")).alias("bad")
     )
 
 

@@ -1,129 +1,143 @@
 """The themes of the violation descriptions, and how much each cuisine has of each.
 
 Descriptions are too short for latent Dirichlet allocation to find stable topics in them. Topics are
-instead taken from which words occur together (Yan et al., 2013): Spark sums that matrix in one pass over
-the distinct wordings, and its size depends on the vocabulary alone.
+instead taken from which words occur together: the leading eigenvectors of that matrix place each word
+in a small space, whose corners are the topics (Arora et al., 2013). The matrix is never formed. Every
+word is a row of a DataFrame, a product with the matrix is a join and two aggregations, and only
+matrices with a row for each topic or trial direction are collected.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewatch.functions.text import words
+from platewatch.operators.joins import broadcast_if_small, hot_keys, lookup_join
+from platewatch.operators.ranking import top_k_per_group
 from platewatch.storage.workspace import materialize
 
-VOCABULARY_SIZE = 1500
 TOP_TERMS = 8
 
-# A word that is used under more than this share of all violation codes belongs to the stock phrases
-# and side notes that inspectors add to anything.
-MAX_SHARE_OF_CODES = 0.15
+# A word's weight is the share of the other violation codes that do not use it, to this power. So the
+# stock phrases and side notes that inspectors add to anything weigh next to nothing.
+_SPECIFICITY_POWER = 12
+
+# Added to each word's degree, so that a few words which occur only with each other do not make a topic.
+_DEGREE_PRIOR = 20
 
+_POWER_STEPS = 8
 _SCHEMA = "cuisine_description string, topic int, top_terms array<string>, citations double, share double"
 
 
 def cuisine_topics(silver: DataFrame, topics: int = 12) -> DataFrame:
     """For each cuisine and topic: the topic's `top_terms`, and the `citations` and `share` it has there.
 
-    A citation is divided among its telling words, and each word among the topics, so a cuisine's shares
-    add up to 1. A citation without any telling word is divided evenly.
+    A citation is divided among its words by their weights, and each word among the topics, so a cuisine's
+    shares add up to 1. A citation without any word of weight is divided evenly. Wordings too few or too
+    alike for so many topics give fewer.
     """
-    spark = silver.sparkSession
-    usage = materialize(
-        silver.dropna(subset="violation_description")
-        .groupBy("violation_description", "violation_code", "cuisine_description")
-        .count()
-        .withColumn("words", F.array_distinct(words(F.col("violation_description"))))
-        .drop("violation_description")
-    )
-    # Among very few codes no word may stand out, and then all have to serve.
-    vocabulary = _telling_words(usage, MAX_SHARE_OF_CODES) or _telling_words(usage, 1.0)
-    if not vocabulary:
-        return spark.createDataFrame([], _SCHEMA)
-    known = F.split(F.lit(" ".join(vocabulary)), " ")
-    term_numbers = F.transform(F.array_intersect(known, "words"), lambda word: F.array_position(known, word) - 1)
-    usage = usage.select("cuisine_description", "count", term_numbers.alias("terms"))
-
-    loadings = _factorize(_co_occurrence(usage.select("terms").distinct(), len(vocabulary)), topics)
-    top_terms = [[vocabulary[term] for term in np.argsort(-topic, kind="stable")[:TOP_TERMS]] for topic in loadings.T]
-    # One more term, which belongs to all topics alike, stands in where a citation has none.
-    memberships = np.vstack([loadings, np.ones(len(top_terms))])
-    memberships /= memberships.sum(axis=1, keepdims=True)
-    model = spark.createDataFrame(pa.table({"term": np.arange(len(memberships)), "parts": memberships.tolist()}))
-    return _mixes(usage, model, len(vocabulary)).select(
-        "cuisine_description",
-        (F.col("index") + 1).alias("topic"),
-        F.split(F.get(F.lit([" ".join(terms) for terms in top_terms]), "index"), " ").alias("top_terms"),
-        "citations",
-        (F.col("citations") / F.sum("citations").over(Window.partitionBy("cuisine_description"))).alias("share"),
-    )
-
-
-def _telling_words(usage: DataFrame, max_share_of_codes: float) -> list[str]:
-    """The most cited words that are neither stop words nor spread over many violation codes."""
-    all_codes = usage.select(F.count_distinct("violation_code")).scalar()
-    content = StopWordsRemover(inputCol="words", outputCol="content", caseSensitive=True).transform(usage)
-    counts = (
-        content.select(F.explode("content").alias("word"), "violation_code", "count")
-        .groupBy("word")
-        .agg(F.count_distinct("violation_code").alias("codes"), F.sum("count").alias("citations"))
-        .where((F.length("word") > 1) & (F.col("codes") <= F.ceil(all_codes * max_share_of_codes)))
+    usage = silver.dropna(subset="violation_description")
+    usage = usage.groupBy("violation_description", "violation_code", "cuisine_description").count()
+    all_words = F.filter(F.array_distinct(words(F.col("violation_description"))), lambda word: F.length(word) > 1)
+    remover = StopWordsRemover(inputCol="all_words", outputCol="words", caseSensitive=True)
+    usage = remover.transform(usage.withColumn("all_words", F.sort_array(all_words)))
+    usage = materialize(usage.withColumn("wording", F.xxhash64("words")).drop("violation_description", "all_words"))
+
+    entries = materialize(usage.select("wording", F.explode("words").alias("word")).distinct())
+    hot = materialize(hot_keys(entries, ["word"]))
+    entries = materialize(lookup_join(entries, _word_weights(usage), ["word"], ["wording"], hot).where("weight > 0"))
+    if entries.isEmpty():
+        return silver.sparkSession.createDataFrame([], _SCHEMA)
+
+    loadings = materialize(_loadings(_embedding(entries, hot, topics)))
+    by_topic = loadings.select("word", F.posexplode("loadings").alias("index", "loading"))
+    best = top_k_per_group(by_topic, ["index"], [F.desc(F.round("loading", 9)), "word"], TOP_TERMS)
+    terms = F.sort_array(F.collect_list(F.struct("position", "word")))["word"].alias("top_terms")
+    named = materialize(best.groupBy("index").agg(terms))
+    mixes = _mixes(usage, entries, loadings, hot, named.count()).join(broadcast_if_small(named), "index")
+    share = F.col("citations") / F.sum("citations").over(Window.partitionBy("cuisine_description"))
+    topic = (F.col("index") + 1).alias("topic")
+    return mixes.select("cuisine_description", topic, "top_terms", "citations", share.alias("share"))
+
+
+def _word_weights(usage: DataFrame) -> DataFrame:
+    other_codes = F.greatest(usage.select(F.count_distinct("violation_code")).scalar() - 1, F.lit(1))
+    uses = usage.select(F.explode("words").alias("word"), "violation_code")
+    spread = uses.groupBy("word").agg(F.greatest(F.count_distinct("violation_code") - 1, F.lit(0)).alias("codes"))
+    return spread.select("word", F.pow(1 - F.col("codes") / other_codes, _SPECIFICITY_POWER).alias("weight"))
+
+
+def _embedding(entries: DataFrame, hot: DataFrame, size: int) -> DataFrame:
+    """Each word's `vector` in the leading eigenvectors of the normalised co-occurrences, by subspace iteration."""
+    met = F.col("weight") * F.sum("weight").over(Window.partitionBy("wording"))
+    degrees = materialize(entries.withColumn("met", met).groupBy("word").agg(F.sum("met").alias("degree")))
+    value = (F.col("weight") / F.sqrt(F.col("degree") + _DEGREE_PRIOR)).alias("value")
+    matrix = materialize(lookup_join(entries, degrees, ["word"], ["wording"], hot).select("wording", "word", value))
+    width = 2 * size
+
+    def multiplied(vectors: DataFrame) -> DataFrame:
+        gathered = lookup_join(matrix, vectors, ["word"], ["wording"], hot).groupBy("wording")
+        wordings = gathered.agg(_weighted_sum("value", width), F.collect_list(F.struct("word", "value")).alias("words"))
+        return wordings.select(F.inline("words"), "vector").groupBy("word").agg(_weighted_sum("value", width))
+
+    draws = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda axis: F.xxhash64("word", axis) / 2.0**63)
+    vectors = degrees.select("word", draws.alias("vector"))
+    for _ in range(_POWER_STEPS):
+        vectors = multiplied(vectors)
+    vectors = materialize(vectors)
+
+    # The best directions within the span of the trial vectors (Rayleigh and Ritz).
+    both = vectors.join(multiplied(vectors).withColumnRenamed("vector", "image"), "word")
+    spread = both.select(F.posexplode("vector").alias("axis", "value"), F.concat("vector", "image").alias("vector"))
+    products = sorted(spread.groupBy("axis").agg(_weighted_sum("value", 2 * width)).collect())
+    gram, action = np.hsplit(np.array([row.vector for row in products]), 2)
+    lengths, axes = np.linalg.eigh(gram)
+    independent = lengths > 1e-12 * lengths[-1]
+    basis = axes[:, independent] / np.sqrt(lengths[independent])
+    leading = basis @ np.linalg.eigh(basis.T @ action @ basis).eigenvectors[:, -size:]
+    return materialize(vectors.select("word", _times(leading).alias("vector")))
+
+
+def _loadings(embedding: DataFrame) -> DataFrame:
+    """Each word as a non-negative mix of anchor words, each the farthest from the span of those before it."""
+    size = len(embedding.first().vector)
+    anchors, unexplained = [], np.eye(size)
+    for _ in range(size):
+        distance = F.aggregate(_times(unexplained), F.lit(0.0), lambda total, part: total + part * part)
+        anchors.append(embedding.orderBy(F.desc(F.round(distance, 9)), "word").first().vector)
+        unexplained = np.linalg.svd(anchors).Vh[len(anchors) :].T
+    to_topics = np.linalg.pinv(anchors)
+    loadings = _times(to_topics / np.linalg.norm(to_topics, axis=0))
+    return embedding.select("word", F.transform(loadings, lambda part: F.greatest(part, F.lit(1e-9))).alias("loadings"))
+
+
+def _mixes(usage: DataFrame, entries: DataFrame, loadings: DataFrame, hot: DataFrame, topics: int) -> DataFrame:
+    """Each cuisine's `citations` by topic `index`. A word is divided by the squares of its loadings."""
+    members = loadings.select("word", F.transform("loadings", lambda part: part * part).alias("vector"))
+    members = members.withColumn("total", F.aggregate("vector", F.lit(0.0), lambda before, part: before + part))
+    wordings = lookup_join(entries, members, ["word"], ["wording"], hot).groupBy("wording")
+    wordings = wordings.agg(_weighted_sum("weight / total", topics), F.sum("weight").alias("weight"))
+    cited = usage.dropna(subset="cuisine_description").select("cuisine_description", "wording", "count")
+    parts = F.coalesce("vector", F.array_repeat(F.lit(1 / topics), topics))
+    return (
+        lookup_join(cited, wordings, ["wording"], ["cuisine_description"])
+        .select("*", F.posexplode(parts).alias("index", "part"))
+        .groupBy("cuisine_description", "index")
+        .agg(F.sum(F.col("count") * F.col("part") / F.coalesce("weight", F.lit(1))).alias("citations"))
     )
-    return [row.word for row in counts.orderBy(F.desc("citations"), "word").take(VOCABULARY_SIZE)]
-
 
-def _co_occurrence(wordings: DataFrame, size: int) -> np.ndarray:
-    """In how many wordings any two terms meet. Each task sums one matrix, and Spark adds those up."""
 
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((size, size))
-        for batch in batches:
-            present = np.zeros((len(batch), size), np.float32)
-            present[batch["terms"].value_parent_indices(), batch["terms"].flatten()] = 1
-            counts += present.T @ present
-        cells = np.flatnonzero(counts)
-        yield pa.record_batch({"cell": cells, "count": counts.flat[cells]})
+def _weighted_sum(factor: str, size: int) -> Column:
+    """The aggregate sum of the `vector` column times a SQL expression."""
+    return F.expr("array(" + ", ".join(f"sum({factor} * vector[{axis}])" for axis in range(size)) + ") AS vector")
 
-    summed = wordings.mapInArrow(multiply, "cell long, count double").groupBy("cell").sum("count").toArrow()
-    return np.bincount(summed[0], weights=summed[1], minlength=size * size).reshape(size, size)
 
+def _times(matrix: np.ndarray) -> Column:
+    """The `vector` column times a small matrix."""
+    columns = F.from_json(F.lit(str(matrix.T.tolist())), "array<array<double>>")
 
-def _factorize(counts: np.ndarray, topics: int, iterations: int = 200) -> np.ndarray:
-    """Non-negative loadings H, terms by topics, such that H Hᵀ is near the normalised counts.
+    def dot(column: Column) -> Column:
+        return F.aggregate(F.zip_with("vector", column, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
 
-    The start has one well separated anchor term for each topic, which leaves nothing to chance.
-    """
-    degrees = counts.sum(axis=1)
-    similarity = counts / np.sqrt(np.outer(degrees, degrees))
-    embedding = np.linalg.eigh(similarity).eigenvectors[:, -topics:]
-    unexplained, anchors = embedding.copy(), []
-    for _ in embedding.T:
-        anchors.append(np.linalg.norm(unexplained, axis=1).argmax())
-        direction = unexplained[anchors[-1]] / np.linalg.norm(unexplained[anchors[-1]])
-        unexplained -= np.outer(unexplained @ direction, direction)
-
-    loadings = np.maximum(embedding @ np.linalg.inv(embedding[anchors]), 1e-3)
-    loadings /= np.linalg.norm(loadings, axis=0)
-    for _ in range(iterations):
-        step = (similarity @ loadings) / (loadings @ (loadings.T @ loadings))
-        loadings = np.maximum(loadings * (1 + step) / 2, 1e-12)
-    return loadings
-
-
-def _mixes(usage: DataFrame, model: DataFrame, neutral_term: int) -> DataFrame:
-    """Each cuisine's `citations` by topic `index`. The model has one row for each word of the vocabulary."""
-    terms = F.when(F.size("terms") > 0, F.col("terms")).otherwise(F.array(F.lit(neutral_term)))
-    return (
-        usage.dropna(subset="cuisine_description")
-        .select("cuisine_description", (F.col("count") / F.size(terms)).alias("weight"), F.explode(terms).alias("term"))
-        .groupBy("cuisine_description", "term")
-        .agg(F.sum("weight").alias("weight"))
-        .join(F.broadcast(model), "term")
-        .select("cuisine_description", "weight", F.posexplode("parts").alias("index", "part"))
-        .groupBy("cuisine_description", "index")
-        .agg(F.sum(F.col("weight") * F.col("part")).alias("citations"))
-    )
+    return F.transform(columns, dot)

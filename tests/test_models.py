@@ -1,6 +1,7 @@
 """Models against exact solutions where there is one, and on held-out rows where there is not."""
 
 import itertools
+import random
 from collections import Counter
 from datetime import datetime
 
@@ -182,6 +183,33 @@ def test_planted_themes_are_found(spark):
     assert [share for cuisine, *_, share in mixes if cuisine == "Vague"] == pytest.approx([1 / 3] * 3)
 
 
+def test_a_theme_in_the_rarest_of_many_words_is_found(spark):
+    chance = random.Random(5)
+    common = {name: [f"{name}{number}" for number in range(2700)] for name in ("pest", "drain")}
+    rare = ["raw", "fish", "warm", "thawed", "tuna", "salmon", "tepid", "ice"]
+    rows = [
+        (" ".join([word, *chance.sample(own[:30], 3)]), f"{name}-{chance.randrange(2)}", name)
+        for name, own in common.items()
+        for word in own
+    ]
+    planted = [(" ".join(words), "fish", "fish") for words in itertools.combinations(rare, 3)]
+    names = ["violation_description", "violation_code", "cuisine_description"]
+    often = spark.createDataFrame(rows, names).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(30))))
+    mixes = rows_of(cuisine_topics(often.drop("copy").union(spark.createDataFrame(planted, names)), topics=3))
+    main = {cuisine: set(terms) for cuisine, _, terms, _, share in mixes if share > 0.95}
+    assert main["fish"] == set(rare) and all(main[name] <= set(own[:30]) for name, own in common.items())
+
+
+def test_old_months_have_their_true_age(spark):
+    def forecast(first_year: int) -> float:
+        days = [datetime(first_year, 1, 1)] * 500 + [datetime(2024, 1, 1)] * 10
+        visits = frame(spark, camis=["1"] * 510, inspection_date=days, score=[90] * 500 + [10] * 10)
+        return borough_forecast(visits, frame(spark, camis=["1"], boro=["BRONX"]), months=1).first().forecast_score
+
+    assert forecast(2017) != pytest.approx(forecast(2018))
+    assert forecast(1824) == pytest.approx(10)
+
+
 def test_topics_account_for_every_citation(setting):
     sql = "SELECT cuisine_description, count(violation_description) FROM ${silver_build} GROUP BY 1"
     totals = Counter()
