@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewatch.functions.numbers import to_double
-from platewatch.operators.joins import hot_keys, lookup_join
+from platewatch.operators.joins import hot_among, lookup_join
 from platewatch.operators.spatial import SITE, density_clusters, totals_within
 from platewatch.plans.scores import restaurant_scores
 from platewatch.storage.workspace import materialize
@@ -21,14 +21,16 @@ def located_scores(visits: DataFrame, restaurants: DataFrame) -> DataFrame:
 def nearby_scores(located: DataFrame, radius_metres: float = 100) -> DataFrame:
     """Each restaurant's mean score beside the number and the mean of the others within the radius."""
     located = materialize(located)
-    sites = materialize(located.groupBy(*SITE).agg(F.count("*").alias("places"), F.sum("avg_score").alias("scores")))
+    # A decimal total still holds the neighbours' scores after a huge own score is taken out of it.
+    score = F.col("avg_score").cast("decimal(32,13)")
+    sites = materialize(located.groupBy(*SITE).agg(F.count("*").alias("places"), F.sum(score).alias("scores")))
     around = totals_within(sites, sites, radius_metres, ["places", "scores"])
     neighbors = F.col("places") - 1
-    return lookup_join(located, around, SITE, ["camis"], hot_keys(sites, SITE, weight="places")).select(
+    return lookup_join(located, around, SITE, ["camis"], hot_among(sites, SITE, "places")).select(
         "camis",
         "avg_score",
         neighbors.alias("neighbors"),
-        F.try_divide(F.col("scores") - F.col("avg_score"), neighbors).alias("neighbor_avg_score"),
+        F.try_divide((F.col("scores") - score).cast("double"), neighbors).alias("neighbor_avg_score"),
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewatch.operators.components import connected_components
-from platewatch.operators.joins import hot_keys, lookup_join
+from platewatch.operators.joins import hot_among, lookup_join
 from platewatch.operators.partitioning import spread
 from platewatch.operators.records import union_batches
 from platewatch.storage.workspace import materialize
@@ -65,12 +65,14 @@ def totals_within(
         found.append(_near_sites(probes, targets.join(crowded, "cell", "anti"), reach))
         side /= _SPLITS_PER_AXIS
         split = materialize(targets.join(crowded, "cell", "semi").withColumn("part", F.struct(_cell(side), *by)))
-        met = probes.join(materialize(_boxes(split, by, sums)), "cell")
+        met = lookup_join(probes, materialize(_boxes(split, by, sums)), ["cell"], spread_by=SITE)
         nearest, farthest = _distances_to_box()
-        inside = farthest <= reach + _SLACK
-        found.append(met.where(inside))
-        on_rim = met.where(~inside & (nearest <= reach)).withColumn("cell", F.col("part"))
-        probes = materialize(on_rim.select(*probes.columns).hint("rebalance"))
+        on_rim = F.when(farthest > reach + _SLACK, F.col("part"))
+        # The parts inside a circle get no cell, so they are summed before the shuffle.
+        touched = met.dropna(subset="part").where(nearest <= reach).withColumn("cell", on_rim)
+        touched = materialize(touched.groupBy(*probes.columns, *by).agg(*[F.sum(name).alias(name) for name in sums]))
+        found.append(touched.where(F.isnull("cell")))
+        probes = touched.dropna(subset="cell").select(*probes.columns)
         targets = split.withColumn("cell", F.col("part")).drop("part")
     reached = union_batches(part.select(*SITE, *by, *sums) for part in found)
     return reached.groupBy(*SITE, *by).agg(*[F.sum(name).alias(name) for name in sums])
@@ -82,40 +84,68 @@ def density_clusters(points: DataFrame, key: str, radius_metres: float, min_poin
     Each point gets a `role`: 'core' with at least `min_points` points in reach, itself included, else
     'border' with a core in reach, else 'noise'. Cores in reach of each other share a cluster, whose
     `cluster_id` is their lowest key. A border point takes the lowest cluster in its reach.
+
+    Space is cut into blocks so small that the points of one all reach each other (Gan and Tao, 2015). A
+    block with enough points holds only cores, and one pair in reach joins two blocks. So in a crowd hardly
+    any point has to look around, and the work stays in proportion to the points.
     """
     points = materialize(points.select(key, *SITE))
-    sites = materialize(points.groupBy(*SITE).agg(F.count("*").alias("points"), F.min(key).alias("lowest_key")))
-    dense = totals_within(sites, sites, radius_metres, ["points"]).where(F.col("points") >= min_points)
-    # The cores of one block all reach each other, so the graph needs one node for each block only.
-    block = F.to_json(_cell(_chord(radius_metres) / math.sqrt(3)))
-    cores = materialize(_placed(sites.join(dense, list(SITE), "semi")).withColumn("block", block).drop(*_AXES))
-    reached = materialize(
-        totals_within(sites, cores, radius_metres, ["points"], by=["block"])
-        .drop("points")
-        .join(cores.select(*SITE, F.col("block").alias("own_block")), list(SITE), "left")
+    sites = _placed(points.groupBy(*SITE).agg(F.count("*").alias("points"), F.min(key).alias("lowest_key")))
+    sites = materialize(sites.withColumn("block", F.to_json(_cell(_chord(radius_metres) / math.sqrt(3)))))
+    blocks = sites.groupBy("block").agg((F.sum("points") < min_points).alias("is_thin"))
+    thin = materialize(lookup_join(sites, blocks, ["block"], spread_by=SITE).where("is_thin").select(*SITE))
+    counted = totals_within(thin, sites, radius_metres, ["points"])
+    fringe = materialize(counted.where(F.col("points") < min_points).select(*SITE))
+    cores = materialize(sites.join(fringe, list(SITE), "anti"))
+
+    borders = totals_within(fringe, cores, radius_metres, ["points"], by=["block"])
+    reached = union_batches(
+        part.select(*SITE, "block", F.lit(role).alias("role")) for role, part in (("core", cores), ("border", borders))
     )
     members = materialize(
-        lookup_join(reached, _block_clusters(cores, reached), ["block"], spread_by=SITE)
-        .groupBy(*SITE, F.when(F.isnotnull("own_block"), "core").otherwise("border").alias("role"))
+        lookup_join(materialize(reached), _block_clusters(cores, radius_metres), ["block"], spread_by=SITE)
+        .groupBy(*SITE, "role")
         .agg(F.min("cluster_id").alias("cluster_id"))
-        .join(sites.drop("lowest_key"), list(SITE))
+        .join(sites.select(*SITE, "points"), list(SITE))
     )
     sizes = members.groupBy("cluster_id").agg(F.sum("points").alias("cluster_size"))
     sized = lookup_join(members, sizes, ["cluster_id"], spread_by=SITE)
-    labelled = lookup_join(points, sized, SITE, spread_by=[key], hot=hot_keys(sites, SITE, weight="points"))
+    labelled = lookup_join(points, sized, SITE, spread_by=[key], hot=hot_among(sites, SITE, "points"))
     return labelled.select(key, F.coalesce("role", F.lit("noise")).alias("role"), "cluster_id", "cluster_size")
 
 
-def _block_clusters(cores: DataFrame, reached: DataFrame) -> DataFrame:
-    """The `cluster_id` of each block of cores. Every block reaches itself, so none is left out."""
-    components = connected_components(reached.select("own_block", "block").dropna().distinct())
-    blocks = materialize(
-        cores.groupBy("block")
-        .agg(F.min("lowest_key").alias("lowest_key"))
-        .join(components.withColumnRenamed("node", "block"), "block")
-    )
-    names = blocks.groupBy("component").agg(F.min("lowest_key").alias("cluster_id"))
-    return lookup_join(blocks, names, ["component"], spread_by=["block"]).select("block", "cluster_id")
+def _block_clusters(cores: DataFrame, radius_metres: float) -> DataFrame:
+    """The `cluster_id` of each block of cores.
+
+    One scout from each block looks around first, which in a crowd links nearly all that can be linked.
+    After that a core looks around only if it may reach a block that is not in its cluster yet.
+    """
+
+    def links(scouts: DataFrame) -> DataFrame:
+        reached = totals_within(scouts, cores, radius_metres, ["points"], by=["block"])
+        return reached.join(scouts.withColumnRenamed("block", "own_block"), list(SITE)).select("own_block", "block")
+
+    scout = F.min_by(F.struct(*SITE), "lowest_key").alias("scout")
+    blocks = materialize(cores.groupBy("block").agg(F.min("lowest_key").alias("lowest_key"), scout, *_bounding_box()))
+    components = connected_components(links(blocks.select("block", "scout.*"))).toDF("block", "component")
+    doubtful = materialize(_near_other_components(cores, blocks.join(components, "block"), _chord(radius_metres)))
+    if not doubtful.isEmpty():
+        components = connected_components(components.union(links(doubtful))).toDF("block", "component")
+    named = blocks.select("block", "lowest_key").join(components, "block")
+    names = named.groupBy("component").agg(F.min("lowest_key").alias("cluster_id"))
+    return lookup_join(components, names, ["component"], spread_by=["block"]).select("block", "cluster_id")
+
+
+def _near_other_components(cores: DataFrame, blocks: DataFrame, reach: float) -> DataFrame:
+    """The cores that reach the bounding box of a block of another component. A cell holds few blocks."""
+    side = 4 * reach
+    corners = blocks.select("block", "component", *[F.col(f"low_{axis}").alias(f"centre_{axis}") for axis in _AXES])
+    around = corners.select("block", F.col("component").alias("own"), F.explode(_cells_in_reach(side)).alias("cell"))
+    boxes = blocks.withColumns({axis: F.col(f"low_{axis}") for axis in _AXES}).withColumn("cell", _cell(side))
+    rivals = around.join(boxes.drop("block"), "cell").where(F.col("own") != F.col("component"))
+    centres = cores.select("block", *SITE, *[F.col(axis).alias(f"centre_{axis}") for axis in _AXES])
+    met = lookup_join(centres, rivals, ["block"], spread_by=SITE)
+    return met.dropna(subset="component").where(_distances_to_box()[0] <= reach).select("block", *SITE).distinct()
 
 
 def _chord(arc_metres: float) -> float:
@@ -153,11 +183,11 @@ def _near_sites(probes: DataFrame, targets: DataFrame, reach: float) -> DataFram
 
 def _boxes(split: DataFrame, by: Sequence[str], sums: Sequence[str]) -> DataFrame:
     """The bounding box and totals of each part of each cell."""
-    return split.groupBy("cell", "part", *by).agg(
-        *[F.min(axis).alias(f"low_{axis}") for axis in _AXES],
-        *[F.max(axis).alias(f"high_{axis}") for axis in _AXES],
-        *[F.sum(name).alias(name) for name in sums],
-    )
+    return split.groupBy("cell", "part", *by).agg(*_bounding_box(), *[F.sum(name).alias(name) for name in sums])
+
+
+def _bounding_box() -> list[Column]:
+    return [end(axis).alias(f"{name}_{axis}") for name, end in (("low", F.min), ("high", F.max)) for axis in _AXES]
 
 
 def _distances_to_box() -> tuple[Column, Column]:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from platewatch.errors import DataError
-from platewatch.operators import columns, ordered, profiling, ranking, records
+from platewatch.operators import columns, ordered, profiling, ranking, records, spatial
 from platewatch.operators.components import connected_components
 from platewatch.operators.duplicates import drop_copies
 from platewatch.operators.itemsets import frequent_itemsets
@@ -185,6 +185,27 @@ def test_density_clusters(spark, sites):
     assert_same_rows(density_clusters(table, "key", 40, 4), expected)
 
 
+def test_in_a_crowd_hardly_any_point_looks_around(spark, monkeypatch):
+    def counting(centres, *arguments, **options):
+        lookers.append(centres.count())
+        return totals_within(centres, *arguments, **options)
+
+    lookers = []
+    monkeypatch.setattr(spatial, "totals_within", counting)
+    square_kilometre = ["40.7 + rand(1) * 0.009 AS latitude", "-74 + rand(2) * 0.012 AS longitude"]
+    clusters = density_clusters(spark.range(20_000).selectExpr("id", *square_kilometre), "id", 200, 4)
+    assert rows_of(clusters.drop("id").distinct()) == [("core", 0, 20_000)]
+    assert sum(lookers) < 400
+
+
+def test_one_pair_that_no_scout_sees_joins_two_clusters(spark):
+    # Three rows of points along a meridian. The gaps between them are 199 and 201 metres.
+    metres = [*range(0, 50), *range(297, 247, -1), *range(498, 548)]
+    rows = [(key, math.degrees(north / EARTH_RADIUS_METRES), 10.0) for key, north in enumerate(metres)]
+    clusters = density_clusters(spark.createDataFrame(rows, ["key", "latitude", "longitude"]), "key", 200, 4)
+    assert_same_rows(clusters.drop("key").distinct(), [("core", 0, 100), ("core", 100, 50)])
+
+
 def test_itemsets_stop_at_the_size_asked_for(spark):
     chance = random.Random(4)
     baskets = [sorted(chance.sample("abcdefgh", chance.randint(1, 5))) for _ in range(180)]
