@@ -1,17 +1,18 @@
 """Run the restaurant inspection pipeline, or one of the ready-made queries."""
 
 import argparse
+import itertools
 import logging
 from collections.abc import Callable, Sequence
 
 from platewatch.catalog import all_queries
 from platewatch.errors import PlatewatchError, SettingsError
 from platewatch.plans import bronze
-from platewatch.plans.lake import Lake
-from platewatch.plans.publish import Target, publish
-from platewatch.plans.run import STAGES_AFTER_INGEST, all_stages, resume, run_stages
+from platewatch.plans.lake import TABLES, Lake
+from platewatch.plans.publish import LAYERS, PUBLISHED_TABLES, Target, publish
+from platewatch.plans.run import AUDIT_STAGE, STAGES_AFTER_INGEST, all_stages, resume, run_stages
 from platewatch.session import build_session
-from platewatch.sources.csv_tables import read_csv
+from platewatch.sources.csv_tables import read_csv_checked
 from platewatch.sources.endpoint import DEFAULT_CONNECTIONS, DEFAULT_PAGE_SIZE, PagedDownload
 from platewatch.sources.paging import HttpEndpoint
 from platewatch.storage import files
@@ -37,10 +38,17 @@ def _run(arguments: argparse.Namespace) -> None:
     stages = all_stages(_ingest(arguments)) if needs_source else STAGES_AFTER_INGEST
     lake = Lake(build_session(), arguments.lake)
     _refuse_bronze_as_source(lake, arguments.request_log or arguments.parquet or arguments.csv)
-    target = None if arguments.publish_to is None else Target(lake.spark, arguments.publish_to)
-    run_stages(lake, [stage for stage in stages if arguments.only in (None, stage.name)])
+    target = None if arguments.publish_to is None else _target(lake, arguments.publish_to, arguments)
+    stages = [*stages, AUDIT_STAGE] if arguments.audit else stages
+    stages = [stage for stage in stages if arguments.only in (None, stage.name)]
+    run_stages(lake, stages)
     if target:
-        publish(lake, target)
+        built = {TABLES[table].layer for stage in stages for table in stage.outputs if table in PUBLISHED_TABLES}
+        publish(lake, target, built)
+
+
+def _target(lake: Lake, root: str, arguments: argparse.Namespace) -> Target:
+    return Target(lake.spark, root, **{layer: getattr(arguments, f"{layer}_location") for layer in LAYERS})
 
 
 def _ingest(arguments: argparse.Namespace) -> Callable[[Lake], object]:
@@ -50,9 +58,9 @@ def _ingest(arguments: argparse.Namespace) -> Callable[[Lake], object]:
     if arguments.request_log:
         return lambda lake: bronze.land_downloads(lake, lake.spark.read.parquet(arguments.request_log))
     if arguments.parquet:
-        return lambda lake: bronze.land_table(lake, lake.spark.read.parquet(arguments.parquet))
+        return lambda lake: bronze.land_files(lake, lake.spark.read.parquet(arguments.parquet))
     if arguments.csv:
-        return lambda lake: bronze.land_table(lake, read_csv(lake.spark, arguments.csv))
+        return lambda lake: bronze.land_table(lake, read_csv_checked(lake.spark, arguments.csv))
     raise SettingsError("Ingesting needs one of --endpoint, --request-log, --parquet and --csv")
 
 
@@ -66,8 +74,8 @@ def _resume(arguments: argparse.Namespace) -> None:
 
 
 def _publish(arguments: argparse.Namespace) -> None:
-    spark = build_session()
-    publish(Lake(spark, arguments.lake), Target(spark, arguments.to))
+    lake = Lake(build_session(), arguments.lake)
+    publish(lake, _target(lake, arguments.to, arguments), arguments.layer or LAYERS)
 
 
 def _query(arguments: argparse.Namespace) -> None:
@@ -95,7 +103,7 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=action)
         return subparser
 
-    running = command("run", _run, "ingest, profile, and build Silver, Gold and the reports")
+    running = command("run", _run, "ingest, profile, build Silver, Gold and the reports, and audit them")
     resuming = command("resume", _resume, "finish a stopped run without ingesting again")
     publishing = command("publish", _publish, "copy Bronze, Silver and Gold to another storage")
     for subparser in (running, resuming, publishing):
@@ -108,10 +116,14 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--csv", help="CSV file or folder of raw citations")
     running.add_argument("--page-size", type=int, default=DEFAULT_PAGE_SIZE, help="records in one request")
     running.add_argument("--connections", type=int, default=DEFAULT_CONNECTIONS, help="requests at one time")
-    stage_names = ["ingest", *[stage.name for stage in STAGES_AFTER_INGEST]]
+    stage_names = ["ingest", *[stage.name for stage in (*STAGES_AFTER_INGEST, AUDIT_STAGE)]]
     running.add_argument("--only", choices=stage_names, help="run just this stage")
-    running.add_argument("--publish-to", help="folder or URI to publish the layers to afterwards")
+    running.add_argument("--no-audit", dest="audit", action="store_false", help="leave out the audit stage")
+    running.add_argument("--publish-to", help="folder or URI to publish the layers to that this run built")
     publishing.add_argument("--to", required=True, help="folder or URI to publish to")
+    publishing.add_argument("--layer", choices=LAYERS, action="append", help="publish just this layer; may be repeated")
+    for subparser, layer in itertools.product((running, publishing), LAYERS):
+        subparser.add_argument(f"--{layer}-location", default=layer, help="its folder in the target, or a URI")
 
     querying = command("query", _query, "run one query over a folder of raw tables")
     querying.add_argument("name")

@@ -1,7 +1,8 @@
 """Operators on the set of columns: naming, choosing and requiring them."""
 
+import itertools
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +12,12 @@ from platewatch.functions.rows import quoted
 from platewatch.functions.text import LONGEST_MISSING_TOKEN, MISSING_TOKENS, normalize_name
 
 
-def normalize_names(df: DataFrame) -> DataFrame:
-    """Give every column its snake-case name. Names that vanish or become equal are an error."""
-    names = [normalize_name(name) for name in df.columns]
+def normalize_names(df: DataFrame, exempt: Collection[str] = ()) -> DataFrame:
+    """Give every column its snake-case name. Names that vanish or become equal are an error.
+
+    A column that would get an `exempt` name keeps its own, so those may come in several spellings.
+    """
+    names = [name if normalize_name(name) in exempt else normalize_name(name) for name in df.columns]
     uses = Counter(names)
     unusable = [raw for raw, name in zip(df.columns, names) if not name or uses[name] > 1]
     if unusable:
@@ -21,6 +25,19 @@ def normalize_names(df: DataFrame) -> DataFrame:
     return df if names == df.columns else df.toDF(*names)
 
 
+def unused_name(name: str, taken: Collection[str]) -> str:
+    """The name, with a number added if its normalised form is `taken`."""
+    candidates = itertools.chain([name], (f"{name}_{number}" for number in itertools.count(2)))
+    return next(candidate for candidate in candidates if normalize_name(candidate) not in taken)
+
+
+def vacate(df: DataFrame, name: str) -> DataFrame:
+    """Make room for a new column: one whose normalised name is `name` gets a number added."""
+    taken = {name, *map(normalize_name, df.columns)}
+    renamed = [unused_name(own, taken) if normalize_name(own) == name else own for own in df.columns]
+    return df if renamed == df.columns else df.toDF(*renamed)
+
+
 def available(df: DataFrame, names: Iterable[str]) -> list[str]:
     """Those of the names that are columns of `df`, in the given order."""
     return [name for name in names if name in df.columns]

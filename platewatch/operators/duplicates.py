@@ -19,6 +19,7 @@ def drop_copies(df: DataFrame, order: Sequence[str], keep: Sequence[str] | None
     kept = compared if keep is None else list(keep)
     hidden = [name for name in compared if name not in kept]
     identity = [*map(quoted, kept), *([row_digest(hidden)] if hidden else [])]
-    firsts = df.groupBy(*identity).agg(F.min(as_one(order)).alias("_first"))
-    place = f"_first AS {quoted(order[0])}" if len(order) == 1 else "_first.*"
+    # The first order column lends its name, which no compared column can have.
+    firsts = df.groupBy(*identity).agg(F.min(as_one(order)).alias(order[0]))
+    place = quoted(order[0]) if len(order) == 1 else f"{quoted(order[0])}.*"
     return firsts.selectExpr(place, *map(quoted, kept))

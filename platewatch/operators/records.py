@@ -1,7 +1,6 @@
 """Ragged records, held as maps, turned into tables."""
 
-import itertools
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -9,35 +8,46 @@ from pyspark.sql import functions as F
 
 from platewatch.errors import DataError
 from platewatch.functions.text import normalize_name
+from platewatch.operators.columns import unused_name
 
-# More distinct keys than this means that the keys are data, and no table should be made of them.
 MAX_COLUMNS = 10_000
 
 
-def discover_names(names: DataFrame) -> list[str]:
-    """The distinct values of a one-column table, sorted, to serve as a schema."""
-    found = sorted(row[0] for row in names.distinct().take(MAX_COLUMNS + 1))
-    if len(found) > MAX_COLUMNS:
-        raise DataError(f"The records have more than {MAX_COLUMNS} different keys")
-    return found
+def discover_names(names: DataFrame, max_columns: int = MAX_COLUMNS) -> list[str]:
+    """The distinct values of a table's first column, sorted, to serve as a schema.
 
-
-def records_to_table(df: DataFrame, record: str, keys: Sequence[str], reserved: Iterable[str] = ()) -> DataFrame:
+    More than `max_columns` means that the names are data, and is an error. If a second column says where
+    each name comes from, the error names the source that has the most.
+    """
+    name, *source = names.columns
+    found = sorted(row[0] for row in names.select(name).distinct().take(max_columns + 1))
+    if len(found) <= max_columns:
+        return found
+    message = f"The records have more than max_columns={max_columns} different keys"
+    if source:
+        offender, count = names.distinct().groupBy(*source).count().orderBy(F.desc("count"), *source).first()
+        message += f"; {source[0]} {offender} has the most, {count}"
+    raise DataError(message)
+
+
+def records_to_table(df: DataFrame, record: str, keys: Sequence[str], exempt: Collection[str] = ()) -> DataFrame:
     """Replace the map column `record` with one column for each key; null where a record lacks it.
 
     Keys match exactly, but column names must still differ once they are normalised. A key whose name
-    would then be empty, reserved or that of an earlier one gets a number added.
+    would then be empty or that of an earlier column gets a number added. Spellings of an `exempt` name
+    are instead told apart by marks that normalising removes, so that all of them are still recognised.
     """
-    kept = [name for name in df.columns if name != record]
-    taken = set(map(normalize_name, [*kept, *reserved, ""]))
-    values = F.col(record)
-    columns = []
+    names = [name for name in df.columns if name != record]
+    columns, values = [*names], F.col(record)
+    taken = set(map(normalize_name, [*names, ""]))
     for key in keys:
-        candidates = itertools.chain([key], (f"{key}_{number}" for number in itertools.count(2)))
-        name = next(candidate for candidate in candidates if normalize_name(candidate) not in taken)
+        name = key if normalize_name(key) in exempt else unused_name(key, taken)
+        while normalize_name(name) in exempt and name.lower() in map(str.lower, names):
+            name += "'"
+        names.append(name)
         taken.add(normalize_name(name))
         columns.append(F.try_element_at(values, F.lit(key)).alias(name))
-    return df.select(*kept, *columns)
+    return df.select(*columns)
 
 
 def union_batches(batches: Iterable[DataFrame]) -> DataFrame:

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewatch.errors import DataError
+from platewatch.functions.rows import column
 from platewatch.functions.text import normalize_name
-from platewatch.operators.columns import validate_table
-from platewatch.operators.records import discover_names, records_to_table
+from platewatch.operators.columns import vacate, validate_table
+from platewatch.operators.records import MAX_COLUMNS, discover_names, records_to_table
 from platewatch.plans.lake import Lake
-from platewatch.schema import DATA_COLUMNS, ORIGIN_TYPES, REQUIRED_COLUMNS, origin_columns
+from platewatch.schema import COMPUTED_COLUMNS, DATA_COLUMNS, ORIGINS, REQUIRED_COLUMNS
+from platewatch.sources.file_order import SOURCE_FILE, in_file_order
 from platewatch.sources.request_log import Pulls
 from platewatch.storage.writers import Written, write_csv, write_parquet
 
@@ -20,36 +22,50 @@ logger = logging.getLogger(__name__)
 def land_table(lake: Lake, raw: DataFrame) -> Written:
     """Replace Bronze with a table of raw rows. One that is empty or lacks a required column is refused.
 
-    Rows that say nothing of their origin, as in a plain CSV download, get a `row_seq` in file order.
+    Integer columns that say where the rows came from are kept as their order. Without any, the rows get
+    a `row_seq` in the order of the table. Text columns always belong to the source.
     """
     validate_table(raw.toDF(*map(normalize_name, raw.columns)), REQUIRED_COLUMNS, "The raw table")
-    if not origin_columns(raw.columns):
-        raw = raw.select(F.monotonically_increasing_id().alias("row_seq"), "*")
+    if origin := _own_origin(raw):
+        raw = raw.select(*origin, *[column(name) for name in raw.columns if name not in origin])
+    else:
+        raw = vacate(raw, "row_seq").select(F.monotonically_increasing_id().alias("row_seq"), "*")
     return write_csv(raw, lake.path("raw"))
 
 
-def land_downloads(lake: Lake, request_log: DataFrame) -> Written:
+def land_files(lake: Lake, scan: DataFrame) -> Written:
+    """`land_table` for a scan of files. Rows without an order of their own get that of the files."""
+    return land_table(lake, scan if _own_origin(scan) else in_file_order(scan).drop(SOURCE_FILE))
+
+
+def land_downloads(lake: Lake, request_log: DataFrame, max_columns: int = MAX_COLUMNS) -> Written:
     """Replace Bronze with the records of the pulls that ended properly and have the required keys.
 
-    The other pulls go to the quarantine with their reason. If none passes, the old Bronze is kept.
+    The other pulls go to the quarantine with their reason. If none passes, the old Bronze is kept,
+    as it is if the records have more than `max_columns` different keys.
     """
     pulls = Pulls(request_log, REQUIRED_COLUMNS)
     rejected = write_parquet(pulls.status().where(F.col("status") != "ok"), lake.path("rejected_pulls"))
     if rejected.rows:
         logger.warning("%d pulls were rejected; each is listed with its reason in %s", rejected.rows, rejected.path)
-    keys = accepted_keys(pulls)
+    keys = accepted_keys(pulls, max_columns)
     if not keys:
         raise DataError(f"No pull passed validation, so Bronze was left as it is. See {rejected.path}")
     return write_csv(raw_table(pulls.records(), keys), lake.path("raw"))
 
 
-def accepted_keys(pulls: Pulls) -> list[str]:
+def accepted_keys(pulls: Pulls, max_columns: int = MAX_COLUMNS) -> list[str]:
     """Every key that occurs in an accepted record."""
-    return discover_names(pulls.accepted_pages().select(F.explode("keys.key")))
+    return discover_names(pulls.accepted_pages().select(F.explode("keys.key"), "pull_id"), max_columns)
 
 
 def raw_table(records: DataFrame, keys: list[str]) -> DataFrame:
     """Spread the `record` maps into columns: the known ones in their usual order, then the rest."""
     known = [name for name in DATA_COLUMNS if name in keys]
     unknown = [name for name in keys if name not in DATA_COLUMNS]
-    return records_to_table(records, "record", known + unknown, reserved=ORIGIN_TYPES)
+    return records_to_table(records, "record", known + unknown, exempt=COMPUTED_COLUMNS)
+
+
+def _own_origin(raw: DataFrame) -> list[str]:
+    integers = {name for name, kind in raw.dtypes if kind in ("int", "bigint")}
+    return next((list(origin) for origin in ORIGINS if integers >= origin.keys()), [])

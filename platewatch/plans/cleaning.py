@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from platewatch.functions.dates import parse_timestamp
 from platewatch.functions.numbers import is_number, to_integer
 from platewatch.functions.rows import column, named
-from platewatch.functions.text import is_present, null_if_in, null_if_missing, strip, title_case
+from platewatch.functions.text import is_present, normalize_name, null_if_in, null_if_missing, strip, title_case
 from platewatch.operators.columns import normalize_names
 from platewatch.schema import COMPUTED_COLUMNS, CRITICAL, NOT_CRITICAL, UNKNOWN_BOROUGH
 
@@ -86,8 +86,8 @@ def clean(raw: DataFrame, **from_raw: Column) -> DataFrame:
     All rules in one generated method would be too long for the JVM to compile. That does not happen,
     because the lambda in `title_case` makes Spark generate the wide projection as several methods.
     """
-    renamed = normalize_names(raw)
-    kept = [(name, kind) for name, kind in renamed.dtypes if name not in COMPUTED_COLUMNS]
+    renamed = normalize_names(raw, COMPUTED_COLUMNS)
+    kept = [(name, kind) for name, kind in renamed.dtypes if normalize_name(name) not in COMPUTED_COLUMNS]
     columns = [cleaned_column(name) if kind == "string" else name for name, kind in kept]
     return renamed.select(*columns, *named(from_raw))
 

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from platewatch.errors import MissingInputError, SettingsError
-from platewatch.schema import ORIGIN_TYPES
+from platewatch.schema import origin_types
 from platewatch.sources.csv_tables import read_csv
 from platewatch.storage import files
 from platewatch.storage.workspace import new_folder
@@ -22,6 +22,7 @@ class TableSpec(NamedTuple):
 
 GOLD_TABLES = ("fact_inspections", "dim_restaurant", "dim_cuisine", "dim_date")
 REPORTS = ("borough_summary", "cuisine_summary", "worst_restaurants", "monthly_trend")
+AUDIT_TABLES = ("cleaning_audit", "null_share", "key_checks", "excluded_rows", "visit_lineage")
 
 TABLES = {
     "raw": TableSpec("bronze", "csv", "ingest"),
@@ -29,6 +30,7 @@ TABLES = {
     "silver": TableSpec("silver", "parquet", "silver"),
     **{name: TableSpec("gold", "parquet", "gold") for name in GOLD_TABLES},
     **{name: TableSpec("reports", "csv", "expose") for name in REPORTS},
+    **{name: TableSpec("audit", "parquet", "audit") for name in ("cleaning_audit", "null_share", "key_checks")},
     "visit_lineage": TableSpec("gold", "parquet", "audit"),
     "excluded_rows": TableSpec("quarantine", "parquet", "audit"),
     "rejected_pulls": TableSpec("quarantine", "parquet", "ingest"),
@@ -71,5 +73,8 @@ class Lake:
         """The stored table. CSV comes back as unchanged text, but for its bookkeeping columns."""
         self.require(table)
         if TABLES[table].file_format == "csv":
-            return read_csv(self.spark, self.path(table), ORIGIN_TYPES)
+            text = read_csv(self.spark, self.path(table))
+            types = origin_types(text.columns) if table == "raw" else {"position": "int"}
+            typed = {name: text[name].cast(kind) for name, kind in types.items() if name in text.columns}
+            return text.withColumns(typed) if typed else text
         return self.spark.read.parquet(self.path(table))

@@ -10,7 +10,7 @@ from platewatch.functions.rows import column, named
 from platewatch.operators.columns import fill_absent, normalize_names, null_missing_values
 from platewatch.operators.profiling import distinct_row_count
 from platewatch.plans.lake import Lake
-from platewatch.schema import ORIGIN_TYPES
+from platewatch.schema import COMPUTED_COLUMNS, origin_columns
 from platewatch.storage.writers import Written, write_report
 
 NULL_COUNTED = (
@@ -51,7 +51,7 @@ def profile_metrics(raw: DataFrame) -> dict[str, int]:
     The first takes the counts and finds the columns that hold only numbers. The second counts the
     distinct rows, comparing those columns by value, so that '07' and '7' are the same district.
     """
-    content = null_missing_values(normalize_names(raw).drop(*ORIGIN_TYPES))
+    content = null_missing_values(normalize_names(raw.drop(*origin_columns(raw.columns)), COMPUTED_COLUMNS))
     only_numbers = F.array(*[F.bool_and(is_number(column(name))) for name in content.columns])
     metrics = (
         fill_absent(content, NULL_COUNTED)

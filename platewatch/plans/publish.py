@@ -1,5 +1,6 @@
 """Copies of the three layers in the storage from which others read them."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import partial
 
@@ -9,6 +10,7 @@ from platewatch.session import run_together
 from platewatch.storage import files
 from platewatch.storage.writers import Written, write_csv, write_parquet
 
+LAYERS = ("bronze", "silver", "gold")
 PUBLISHED_TABLES = ("raw", "silver", *GOLD_TABLES)
 
 _WRITERS = {"csv": write_csv, "parquet": write_parquet}
@@ -32,18 +34,20 @@ class Target(Lake):
         return files.join(location, table) if "://" in location else files.join(self.root, location, table)
 
 
-def publish(lake: Lake, target: Target) -> list[Written]:
-    """Overwrite the target's copy of each table. The executors write them, all side by side.
+def publish(lake: Lake, target: Target, layers: Collection[str] = LAYERS) -> list[Written]:
+    """Overwrite the target's copy of each table of these layers. The executors write them, all side by side.
 
-    Nothing is touched unless every table is there to be published, and any failed copy is an error.
+    Nothing is touched unless every such table is there to be published, and any failed copy is an error.
     """
-    spark = lake.spark
-    lake.require(*PUBLISHED_TABLES)
-    for table in PUBLISHED_TABLES:
+    if unknown := set(layers) - set(LAYERS):
+        raise SettingsError(f"There is no layer called {min(unknown)}")
+    spark, tables = lake.spark, [table for table in PUBLISHED_TABLES if TABLES[table].layer in layers]
+    lake.require(*tables)
+    for table in tables:
         if files.lies_within(spark, lake.path(table), target.path(table)):
             raise SettingsError(f"Publishing would overwrite its own source at {lake.path(table)}")
 
     def copy(table: str) -> Written:
         return _WRITERS[TABLES[table].file_format](lake.read(table), target.path(table))
 
-    return run_together(spark, *[partial(copy, table) for table in PUBLISHED_TABLES])
+    return run_together(spark, *[partial(copy, table) for table in tables])

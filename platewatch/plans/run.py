@@ -8,8 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from platewatch.errors import StageError
+from platewatch.plans.audit import build_audit
 from platewatch.plans.gold import build_gold
-from platewatch.plans.lake import GOLD_TABLES, REPORTS, Lake
+from platewatch.plans.lake import AUDIT_TABLES, GOLD_TABLES, REPORTS, Lake
 from platewatch.plans.profile import build_profile
 from platewatch.plans.reports import build_reports
 from platewatch.plans.silver import build_silver
@@ -33,6 +34,9 @@ STAGES_AFTER_INGEST = (
     Stage("expose", build_reports, REPORTS),
 )
 
+# Nothing is built on the audit, so it can follow the other stages or be left out.
+AUDIT_STAGE = Stage("audit", build_audit, AUDIT_TABLES)
+
 
 def all_stages(ingest: Callable[[Lake], object]) -> tuple[Stage, ...]:
     """The five stages in order. `ingest` lands Bronze, as the functions of `plans.bronze` do."""

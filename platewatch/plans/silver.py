@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewatch.operators.duplicates import drop_copies
-from platewatch.operators.records import discover_names
+from platewatch.operators.records import MAX_COLUMNS, discover_names
 from platewatch.plans.bronze import raw_table
 from platewatch.plans.cleaning import clean
 from platewatch.plans.lake import Lake
@@ -27,14 +27,15 @@ def build_silver(lake: Lake, raw: DataFrame | None = None) -> Written:
     return write_parquet(silver_rows(lake.read("raw") if raw is None else raw), lake.path("silver"))
 
 
-def build_silver_from_exports(lake: Lake, exports: DataFrame) -> Written:
+def build_silver_from_exports(lake: Lake, exports: DataFrame, max_columns: int = MAX_COLUMNS) -> Written:
     """Replace Silver with the cleaned records of many CSV downloads, matched by column name.
 
-    Files that fail validation add nothing, and are listed in the quarantine with their reason.
+    Files that fail validation add nothing, and are listed in the quarantine with their reason. More
+    than `max_columns` different names in the others are an error.
     """
     verdicts = materialize(csv_exports.check_files(exports, REQUIRED_COLUMNS))
     write_parquet(verdicts.where(F.col("status") != "ok"), lake.path("rejected_exports"))
-    names = discover_names(verdicts.where(F.col("status") == "ok").select(F.explode("names")))
+    names = discover_names(verdicts.where(F.col("status") == "ok").select(F.explode("names"), "file_id"), max_columns)
     raw = raw_table(csv_exports.accepted_rows(exports, REQUIRED_COLUMNS), sorted({*names, *DATA_COLUMNS}))
     return build_silver(lake, raw)
 

@@ -1,17 +1,18 @@
-"""The account of every Bronze row on its way to the fact table. Rows are known by their `row_seq`."""
+"""The account of every Bronze row on its way to the fact table. Rows are known by their origin columns."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewatch.functions.aggregates import sum_or_zero
 from platewatch.functions.dates import is_placeholder, parse_timestamp
-from platewatch.functions.rows import named, row_digest
+from platewatch.functions.rows import column, named, row_digest
 from platewatch.functions.text import null_if_missing
+from platewatch.operators.columns import fill_absent, normalize_names, vacate
 from platewatch.operators.duplicates import drop_copies
-from platewatch.operators.joins import broadcast_if_small, hot_keys, lookup_join
+from platewatch.operators.joins import broadcast_if_small, hot_among, lookup_join
 from platewatch.operators.profiling import measure
 from platewatch.plans.cleaning import clean, stated_borough
-from platewatch.schema import VISIT_KEY, content_columns
+from platewatch.schema import COMPUTED_COLUMNS, DATA_COLUMNS, VISIT_KEY, content_columns, origin_columns
 from platewatch.storage.workspace import materialize
 
 # The columns in which cleaning can make a null.
@@ -64,9 +65,10 @@ def duplicate_groups(raw: DataFrame) -> DataFrame:
 def excluded_rows(raw: DataFrame) -> DataFrame:
     """The raw rows that do not count in the fact table, unchanged, each with the first `reason` why.
 
-    The reasons are worked out on row numbers alone, and the wide rows are fetched afterwards.
+    The reasons are worked out on the origin columns alone, and the wide rows are fetched afterwards.
     """
-    kept = drop_copies(clean(raw), ["row_seq"], keep=[]).withColumn("kept", F.lit(True))
+    origin = origin_columns(raw.columns)
+    kept = drop_copies(clean(raw), origin, keep=[]).withColumn("kept", F.lit(True))
     defect = (
         F.when(is_placeholder(F.col("inspection_date")), "placeholder_date")
         .when(_is_missing("inspection_date"), "missing_date")
@@ -75,27 +77,29 @@ def excluded_rows(raw: DataFrame) -> DataFrame:
         .when(_is_missing("inspection_type"), "no_type")
     )
     reasons = (
-        raw.select("row_seq", defect.alias("defect"))
-        .join(kept, "row_seq", "left")
-        .select("row_seq", F.when(F.isnull("kept"), "duplicate").otherwise(F.col("defect")).alias("reason"))
+        _with_known_columns(raw)
+        .select(*origin, defect.alias("defect"))
+        .join(kept, origin, "left")
+        .select(*origin, F.when(F.isnull("kept"), "duplicate").otherwise(F.col("defect")).alias("reason"))
         .dropna(subset="reason")
     )
-    return broadcast_if_small(materialize(reasons)).join(raw, "row_seq")
+    return broadcast_if_small(materialize(reasons)).join(vacate(raw, "reason"), origin)
 
 
 def visit_lineage(scan: DataFrame, run_id: str) -> DataFrame:
-    """For each raw row that belongs to a visit: the visit, its Silver row, its file and the run.
+    """For each raw row that belongs to a visit: its origin, that of its Silver row, the visit, its file and the run.
 
     `scan` must read files, since the file's name comes from Spark's metadata column.
     """
-    cleaned = _with_identity(scan, source_file=F.col("_metadata.file_path"))
-    rows = materialize(cleaned.dropna(subset=VISIT_KEY).select("row_seq", *VISIT_KEY, "identity", "source_file"))
-    groups = rows.groupBy("identity").agg(F.min("row_seq").alias("first_row_seq"), F.count("*").alias("copies"))
+    origin = origin_columns(scan.columns)
+    cleaned = _with_identity(scan, source_file=scan.metadataColumn("_metadata")["file_path"])
+    rows = materialize(cleaned.dropna(subset=VISIT_KEY).select(*origin, *VISIT_KEY, "identity", "source_file"))
+    groups = rows.groupBy("identity").agg(F.min(F.struct(*origin)).alias("first"), F.count("*").alias("copies"))
     repeated = materialize(groups.where(F.col("copies") > 1))
-    hot = hot_keys(repeated, ["identity"], weight="copies")
-    return lookup_join(rows, repeated, ["identity"], spread_by=["row_seq"], hot=hot).select(
-        "row_seq",
-        F.coalesce("first_row_seq", "row_seq").alias("silver_row_seq"),
+    hot = hot_among(repeated, ["identity"], "copies")
+    return lookup_join(rows, repeated, ["identity"], spread_by=origin, hot=hot).select(
+        *origin,
+        *[F.coalesce(f"first.{name}", name).alias(f"silver_{name}") for name in origin],
         *VISIT_KEY,
         "source_file",
         F.lit(run_id).alias("run_id"),
@@ -106,8 +110,17 @@ def _is_missing(name: str) -> Column:
     return null_if_missing(F.col(name)).isNull()
 
 
+def _with_known_columns(raw: DataFrame) -> DataFrame:
+    return fill_absent(normalize_names(raw, COMPUTED_COLUMNS), DATA_COLUMNS)
+
+
 def _with_identity(raw: DataFrame, **from_raw: Column) -> DataFrame:
-    """The cleaned rows with an `identity` that copies share, and with values taken before cleaning."""
-    cleaned = clean(raw, **from_raw)
-    compared = [name for name in content_columns(cleaned.columns) if name not in from_raw]
-    return cleaned.withColumn("identity", row_digest(compared))
+    """The known columns, cleaned, with an `identity` that copies share and with values taken before cleaning.
+
+    Those values first travel under names with a blank, which no column of the source has once it is cleaned.
+    """
+    carried = {f"raw {name}": value for name, value in from_raw.items()}
+    cleaned = clean(_with_known_columns(raw), **carried)
+    identity = row_digest(name for name in content_columns(cleaned.columns) if name not in carried)
+    taken = {name: column(f"raw {name}") for name in from_raw}
+    return cleaned.select(*origin_columns(raw.columns), *DATA_COLUMNS, identity.alias("identity"), *named(taken))

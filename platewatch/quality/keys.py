@@ -23,8 +23,8 @@ UNIQUE_KEYS = (
 FOREIGN_KEYS = ("fact_to_restaurant", "fact_to_date", "restaurant_to_cuisine")
 
 
-def check_keys(lake: Lake, updates: DataFrame) -> DataFrame:
-    """Look up the Gold tables in each other, and cleaned `updates` in the dimensions.
+def check_keys(lake: Lake, updates: DataFrame | None = None) -> DataFrame:
+    """Look up the Gold tables in each other, and any cleaned `updates` in the dimensions.
 
     Returns, for each check named A_to_B, the rows of A that were `checked` and those `unmatched` in B.
     Raises `DataError` if a Gold key repeats or a foreign key has an orphan.
@@ -62,8 +62,9 @@ def _require_unique_keys(gold: dict[str, DataFrame]) -> None:
         raise DataError(f"A key is repeated in {repeat.table}")
 
 
-def _lookups(key: str, tables: dict[str, DataFrame], checks: list[tuple[str, str]]) -> DataFrame:
+def _lookups(key: str, tables: dict[str, DataFrame | None], checks: list[tuple[str, str]]) -> DataFrame:
     """Count each table's rows by key in one aggregation, which answers all lookups without a join."""
+    tables = {name: table for name, table in tables.items() if table is not None}
     tagged = union_batches(table.select(key, F.lit(name).alias("table")) for name, table in tables.items())
     counts = tagged.dropna().groupBy(key).agg(*[F.count_if(F.col("table") == name).alias(name) for name in tables])
     results = [
@@ -73,5 +74,6 @@ def _lookups(key: str, tables: dict[str, DataFrame], checks: list[tuple[str, str
             sum_or_zero(F.when(F.col(target) == 0, F.col(source))).alias("unmatched"),
         )
         for source, target in checks
+        if source in tables
     ]
     return counts.agg(F.array(*results).alias("results")).select(F.inline("results"))

@@ -1,21 +1,21 @@
 """Entry points of the checks and audits, each of a session and a folder of raw tables."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewatch.operators import profiling, sketches
 from platewatch.operators.columns import null_missing_values
+from platewatch.plans.audit import build_audit
 from platewatch.plans.cleaning import clean
-from platewatch.plans.gold import StarSchema
+from platewatch.plans.gold import StarSchema, build_gold
 from platewatch.plans.lake import Lake
 from platewatch.plans.reports import monthly_trend
 from platewatch.plans.run import build_from_raw
+from platewatch.plans.silver import build_silver
 from platewatch.quality import audit, consistency, keys
 from platewatch.schema import DATA_COLUMNS, VISIT_FIELDS, VISIT_KEY, content_columns
 from platewatch.sources.tables import read_citations, read_updates
-from platewatch.storage.writers import write_parquet
+from platewatch.storage.writers import write_csv, write_parquet
 
 CATEGORY_COLUMNS = (
     "boro",
@@ -66,10 +66,12 @@ def fact_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def visit_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write and return the table that traces each visit back to its Bronze rows, file and run."""
+    """Build the three layers, and beside Gold the table that traces each visit to its Bronze rows, file and run."""
     lake = Lake.fresh(spark)
-    lineage = audit.visit_lineage(read_citations(spark, data_dir), run_id=str(uuid.uuid4()))
-    write_parquet(lineage, lake.path("visit_lineage"))
+    write_csv(read_citations(spark, data_dir), lake.path("raw"))
+    build_silver(lake)
+    build_gold(lake)
+    build_audit(lake, tables=["visit_lineage"])
     return lake.read("visit_lineage")
 
 

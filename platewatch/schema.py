@@ -41,17 +41,13 @@ COMPUTED_COLUMNS = (
     "computed_region_92fq_4b7q",
 )
 
-# Bookkeeping that says where a row came from: a landed table (row_seq), a paged download (pull_id,
-# page_offset, position) or a CSV export (file_id, record_no). It gives the rows an order, which
-# settles every "first value" and every tie, and it is never compared when looking for copies.
-ORIGIN_TYPES = {
-    "row_seq": "bigint",
-    "pull_id": "bigint",
-    "page_offset": "bigint",
-    "position": "int",
-    "file_id": "bigint",
-    "record_no": "int",
-}
+# Bookkeeping that says where a row came from: a landed table, a paged download or a CSV export. It gives
+# the rows an order, which settles every "first value" and every tie, and it is never compared when
+# looking for copies. The ingest puts one of these sets in front of the columns of the source.
+TABLE_ORIGIN = {"row_seq": "bigint"}
+DOWNLOAD_ORIGIN = {"pull_id": "bigint", "page_offset": "bigint", "position": "int"}
+EXPORT_ORIGIN = {"file_id": "bigint", "record_no": "int"}
+ORIGINS = (TABLE_ORIGIN, DOWNLOAD_ORIGIN, EXPORT_ORIGIN)
 
 # The columns that cleaning gives a type. All others stay text.
 CLEANED_TYPES = {
@@ -96,11 +92,16 @@ CRITICAL = "Critical"
 NOT_CRITICAL = "Not Critical"
 
 
+def origin_types(columns: list[str]) -> dict[str, str]:
+    """The bookkeeping with which `columns` begin. A later column came from the source, whatever its name."""
+    return next((origin for origin in ORIGINS if columns[: len(origin)] == list(origin)), {})
+
+
 def origin_columns(columns: list[str]) -> list[str]:
     """The bookkeeping columns among `columns`, most significant first."""
-    return [name for name in ORIGIN_TYPES if name in columns]
+    return list(origin_types(columns))
 
 
 def content_columns(columns: list[str]) -> list[str]:
     """The columns that came from the source, known or not."""
-    return [name for name in columns if name not in ORIGIN_TYPES]
+    return columns[len(origin_types(columns)) :]

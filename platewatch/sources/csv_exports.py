@@ -85,6 +85,16 @@ def accepted_rows(exports: DataFrame, required: Sequence[str]) -> DataFrame:
     return _accepted_records(exports, required).select("file_id", "record_no", record.alias("record"))
 
 
+def field_count(record: Column) -> Column:
+    """The number of fields in the text of one record."""
+    return F.size(_quoted_fields(record))
+
+
+def ends_in_quotes(line: Column) -> Column:
+    """Whether a line that starts a record ends inside a quoted field."""
+    return line.rlike(rf'\A\ufeff?+(?:{_FIELD},)*+"(?:[^"]++|"")*+\z')
+
+
 def _accepted_records(exports: DataFrame, required: Sequence[str]) -> DataFrame:
     """Each accepted record's `fields` and `names`. Those of a large file are first dealt out to many tasks."""
     is_large = F.octet_length("content") > LARGE_FILE_BYTES
@@ -108,7 +118,7 @@ def _judged(exports: DataFrame, required: Sequence[str]) -> DataFrame:
         .withColumn("header", F.coalesce(_fields(F.get("lines", 0)), F.array().cast("array<string>")))
         .withColumn("names", F.transform("header", normalize_header))
     )
-    too_long = F.exists("lines", lambda line: F.size(_quoted_fields(line)) > F.size("header"))
+    too_long = F.exists("lines", lambda line: field_count(line) > F.size("header"))
     bad_names = F.array_contains("names", "") | (F.size(F.array_distinct("names")) < F.size("names"))
     status = (
         F.when(F.array_contains("lines", _UNCLOSED) | too_long, "malformed")

@@ -1,25 +1,57 @@
 """Scans of a CSV file, or of a folder of CSV files that share one header."""
 
-from collections.abc import Mapping
+import re
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platewatch.errors import DataError
 from platewatch.functions.rows import column
 from platewatch.functions.text import PADDING
 from platewatch.operators.columns import null_missing_values
+from platewatch.operators.joins import lookup_join
 from platewatch.operators.profiling import infer_types
+from platewatch.sources.csv_exports import ends_in_quotes, field_count
+from platewatch.sources.file_order import SOURCE_FILE, in_file_order
+from platewatch.storage.workspace import materialize
 from platewatch.storage.writers import CSV_DIALECT
 
+_UNEVEN_RECORD = "text of an uneven record"
 
-def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = None) -> DataFrame:
-    """Read values exactly as they were written: as text, but for the columns named in `types`.
+
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read files that are known to be sound, with all values as text exactly as they were written.
 
     Padding, leading zeros and line breaks inside quotes stay. Only an empty field becomes null.
     """
-    text = spark.read.options(**CSV_DIALECT, multiLine=True).csv(path)
-    typed = {name: column(name).cast(kind) for name, kind in (types or {}).items() if name in text.columns}
-    return text.withColumns(typed) if typed else text
+    return spark.read.options(**CSV_DIALECT, multiLine=True).csv(path)
+
+
+def read_csv_checked(spark: SparkSession, path: str) -> DataFrame:
+    """Read files from elsewhere as `read_csv` does, with a `row_seq` by file path and place in the file.
+
+    A file that would lose or misplace a value is an error that names it: one with a quote that is never
+    closed, a record longer than the header, or another header than the rest. Short records are allowed.
+    """
+    if unclosed := _files_with_unclosed_quotes(spark, path).first():
+        raise DataError(f"{unclosed.file} has a quote that is never closed")
+    # Without a line separator, each file's own is recognised.
+    dialect = {name: value for name, value in CSV_DIALECT.items() if name != "lineSep"} | {"multiLine": True}
+    header = spark.read.options(**dialect).csv(path).schema
+    width = len(header)
+    reader = spark.read.options(**dialect, enforceSchema=False, unescapedQuoteHandling="RAISE_ERROR")
+    scan = reader.csv(path, header.add(_UNEVEN_RECORD, "string"), columnNameOfCorruptRecord=_UNEVEN_RECORD)
+    try:
+        rows = in_file_order(scan)
+    except Py4JJavaError as error:
+        if refusal := re.search(r"(?s)while reading file (\S+)\.\s.*?Caused by: [\w.]+: (.*?)\n\tat ", str(error)):
+            raise DataError(f"{refusal[1]} cannot be read: {refusal[2][:1000]}") from error
+        raise
+    too_long = rows.where(field_count(F.btrim(column(_UNEVEN_RECORD), F.lit("\r\n"))) > width)
+    if offender := too_long.select(column(SOURCE_FILE)).first():
+        raise DataError(f"{offender[0]} has a record with more than the {width} fields of its header")
+    return rows.drop(_UNEVEN_RECORD, SOURCE_FILE)
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -32,3 +64,25 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     numeric = {name: kind for name, kind in infer_types(text).items() if kind in ("bigint", "double")}
     padding = F.lit(PADDING)
     return text.withColumns({name: F.btrim(column(name), padding).cast(kind) for name, kind in numeric.items()})
+
+
+def _files_with_unclosed_quotes(spark: SparkSession, path: str) -> DataFrame:
+    """Spark's reader would take all that follows such a quote for one value, and report nothing.
+
+    Most lines with quotes end inside or outside of them however they began. So the last such line of a
+    file decides, along with the number of lines after it that change sides.
+    """
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    lines = spark.read.text(path, lineSep="\n").where(F.contains("value", F.lit('"')))
+    lines = materialize(
+        lines.select(
+            F.col("_metadata.file_path").alias("file"),
+            place.alias("place"),
+            ends_in_quotes(F.col("value")).alias("from_outside"),
+            ends_in_quotes(F.concat(F.lit('"'), "value")).alias("from_inside"),
+        )
+    )
+    deciding = lines.where("from_outside = from_inside").groupBy("file")
+    deciding = deciding.agg(F.max(F.struct("place", "from_inside")).alias("last"))
+    later = lookup_join(lines, deciding, ["file"], ["place"]).where("last IS NULL OR place >= last.place")
+    return later.groupBy("file").agg(F.count_if("from_outside").alias("changes")).where("changes % 2 = 1")

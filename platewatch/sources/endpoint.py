@@ -1,6 +1,7 @@
 """Parallel download of a whole table from a limit and offset endpoint."""
 
 import itertools
+import logging
 import math
 import time
 from collections.abc import Callable, Sequence
@@ -18,6 +19,8 @@ from platewatch.sources.request_log import HTTP_OK, MAX_ATTEMPTS
 from platewatch.storage import files
 from platewatch.storage.workspace import new_folder
 
+logger = logging.getLogger(__name__)
+
 DEFAULT_PAGE_SIZE = 10_000
 DEFAULT_CONNECTIONS = 8
 
@@ -56,8 +59,11 @@ class PagedDownload:
         for wave in itertools.count():
             end_offset = _end_offset(self._fetch_wave(spark, wave, folder))
             if end_offset is not None:
+                logger.info("The download ended with page %d", end_offset // self.page_size + 1)
                 log = spark.read.parquet(folder).where(F.col("page_offset") <= end_offset)
                 return log.select(F.lit(pull_id).cast("bigint").alias("pull_id"), *LOG_SCHEMA.names)
+            pages = (wave + 1) * self.connections * self.pages_per_task
+            logger.info("Downloaded %d records in %d pages so far", pages * self.page_size, pages)
 
     def table(self, spark: SparkSession, keys: Sequence[str]) -> DataFrame:
         """Download the table: each record's `page_offset`, `position`, `attempts` and values of `keys`."""
@@ -81,11 +87,12 @@ def _end_offset(requests: DataFrame) -> int | None:
     """The offset of the first short page among the requests, or None if all pages are full."""
     is_last_try = (F.col("http_status") == HTTP_OK) | (F.col("attempt") == MAX_ATTEMPTS)
     not_full = requests.where(is_last_try & (F.zeroifnull("records") < F.col("page_limit")))
-    end = not_full.select("page_offset", "http_status", "records").orderBy("page_offset").first()
+    failure = F.when(F.isnull("http_status"), F.concat_ws(": ", F.lit("a network failure"), "body")).alias("failure")
+    end = not_full.select("page_offset", "http_status", "records", failure).orderBy("page_offset").first()
     if end is None:
         return None
     if end.http_status != HTTP_OK:
-        cause = "a network failure" if end.http_status is None else f"status {end.http_status}"
+        cause = end.failure or f"status {end.http_status}"
         raise DownloadError(f"The page at offset {end.page_offset} failed {MAX_ATTEMPTS} times, last with {cause}")
     if end.records is None:
         raise DownloadError(f"The page at offset {end.page_offset} is not a JSON array of objects")

@@ -9,7 +9,7 @@ import json
 import re
 import sys
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import chain
 
 import pyarrow as pa
@@ -20,6 +20,12 @@ from pyspark.sql import functions as F
 # The decoder travels with each job, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_RECORDS_TYPE = "array<map<string,string>>"
+_CENSUS_TYPE = "struct<records:int,keys:array<struct<key:string,kind:string,uses:int>>>"
+_RECORDS = pa.list_(pa.map_(pa.string(), pa.string()))
+_KEY_USE = pa.struct({"key": pa.string(), "kind": pa.string(), "uses": pa.int32()})
+_PAGE = pa.struct({"census": pa.struct({"records": pa.int32(), "keys": pa.list_(_KEY_USE)}), "content": _RECORDS})
+
 _SURROGATE_ESCAPE = re.compile(r"\\u[dD][89a-fA-F]")
 
 # A number is decoded to the bytes of its spelling, which keeps it whole and apart from a string.
@@ -34,18 +40,22 @@ def page_records(body: Column, keys: Sequence[str] | None = None) -> Column:
     """
 
     def decode(bodies: pa.Array) -> pa.Array:
-        return _decode_records(bodies, keys)
+        return _convert_pages(bodies, lambda page: _records(page, keys), _RECORDS)
 
-    return F.arrow_udf(decode, "array<map<string,string>>")(body)
+    return F.arrow_udf(decode, _RECORDS_TYPE)(body)
 
 
-def page_census(body: Column) -> Column:
-    """A small summary of the page, or null if it is unreadable.
+def decode_page(body: Column, with_content: bool) -> Column:
+    """The page's `census` and, if wanted, its `content` as in `page_records`. Null if it is unreadable.
 
-    `records` is their number. `keys` says how many records have each key with each `kind` of value:
-    'string', 'null', 'nested' (objects and arrays) or 'other' (numbers and booleans).
+    The census is small. `records` is their number, and `keys` says how many records have each key with
+    each `kind` of value: 'string', 'null', 'nested' (objects and arrays) or 'other' (numbers and booleans).
     """
-    return F.arrow_udf(_decode_census, "struct<records:int,keys:array<struct<key:string,kind:string,uses:int>>>")(body)
+
+    def decode(bodies: pa.Array) -> pa.Array:
+        return _convert_pages(bodies, lambda page: (_census(page), _records(page) if with_content else None), _PAGE)
+
+    return F.arrow_udf(decode, f"struct<census:{_CENSUS_TYPE},content:{_RECORDS_TYPE}>")(body)
 
 
 def parse_page(body: str | None) -> list[dict] | None:
@@ -71,15 +81,27 @@ def _refuse_constant(name: str) -> None:
 
 
 def _to_json(value: object) -> str:
-    if type(value) is str:
-        return json.encoder.encode_basestring(value)
-    if type(value) is bytes:
-        return value.decode()
-    if type(value) is list:
-        return "[" + ",".join(map(_to_json, value)) + "]"
-    if type(value) is dict:
-        return "{" + ",".join([f"{_to_json(key)}:{_to_json(item)}" for key, item in value.items()]) + "}"
-    return json.dumps(value)
+    """Written from a stack, as a value may be nested deeper than Python calls can be. Bytes are finished text."""
+    parts, pending = [], [value]
+    while pending:
+        value = pending.pop()
+        if type(value) is str:
+            parts.append(json.encoder.encode_basestring(value))
+        elif type(value) is bytes:
+            parts.append(value.decode())
+        elif type(value) is list:
+            inside = [part for item in value for part in (b",", item)]
+            pending += reversed([b"[", *inside[1:], b"]"])
+        elif type(value) is dict:
+            inside = [part for key, item in value.items() for part in (b",", key, b":", item)]
+            pending += reversed([b"{", *inside[1:], b"}"])
+        else:
+            parts.append(json.dumps(value))
+    return "".join(parts)
+
+
+def _records(page: list[dict], keys: Sequence[str] | None = None) -> list[list[tuple[str, str | None]]]:
+    return [_as_text(record, keys) for record in page]
 
 
 def _as_text(record: dict, keys: Sequence[str] | None) -> list[tuple[str, str | None]]:
@@ -92,15 +114,8 @@ def _census(page: list[dict]) -> tuple[int, list[tuple[str, str, int]]]:
     return len(page), [(key, _KIND_OF_TYPE[kind], count) for (key, kind), count in uses.items()]
 
 
-def _decode_records(bodies: pa.Array, keys: Sequence[str] | None) -> pa.Array:
-    kind = pa.list_(pa.map_(pa.string(), pa.string()))
-    pages = (parse_page(body.as_py()) for body in bodies)
-    decoded = [pa.array([page and [_as_text(record, keys) for record in page]], kind) for page in pages]
-    return pa.chunked_array(decoded, kind).combine_chunks()
-
-
-def _decode_census(bodies: pa.Array) -> pa.Array:
-    key_use = pa.struct([("key", pa.string()), ("kind", pa.string()), ("uses", pa.int32())])
-    kind = pa.struct([("records", pa.int32()), ("keys", pa.list_(key_use))])
+def _convert_pages(bodies: pa.Array, convert: Callable[[list[dict]], object], kind: pa.DataType) -> pa.Array:
+    """Each page goes to Arrow at once, so that only one is held as Python objects."""
     pages = (parse_page(body.as_py()) for body in bodies)
-    return pa.array([None if page is None else _census(page) for page in pages], kind)
+    converted = [pa.array([None if page is None else convert(page)], kind) for page in pages]
+    return pa.chunked_array(converted, kind).combine_chunks()

@@ -38,7 +38,7 @@ class Endpoint(Protocol):
     """A table that is served in pages. Instances are pickled and sent to the executors."""
 
     def request(self, limit: int, offset: int) -> tuple[int | None, str | None]:
-        """The HTTP status and body of one request. The status is None after a network failure."""
+        """The HTTP status and body of one request. After a network failure: None and its cause."""
 
 
 @dataclass(frozen=True)
@@ -61,8 +61,8 @@ class HttpEndpoint:
                 return response.status, response.read().decode("utf-8-sig", errors="replace")
         except urllib.error.HTTPError as error:
             return error.code, None
-        except (OSError, http.client.HTTPException):
-            return None, None
+        except (OSError, http.client.HTTPException) as error:
+            return None, f"{type(error).__name__}: {error}"
 
 
 @dataclass(frozen=True)

@@ -10,12 +10,12 @@ from platewatch.sources.tables import read_export_files, read_request_log
 
 def api_pull_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each paged download ended properly and has the required columns."""
-    return Pulls(read_request_log(spark, data_dir), REQUIRED_COLUMNS).status()
+    return Pulls(read_request_log(spark, data_dir), REQUIRED_COLUMNS, census_only=True).status()
 
 
 def api_record_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys of the downloaded records: how often each occurs, and with what kinds of value."""
-    return Pulls(read_request_log(spark, data_dir), REQUIRED_COLUMNS).key_usage()
+    return Pulls(read_request_log(spark, data_dir), REQUIRED_COLUMNS, census_only=True).key_usage()
 
 
 def export_validate(spark: SparkSession, data_dir: str) -> DataFrame:

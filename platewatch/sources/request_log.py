@@ -11,10 +11,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platewatch.errors import SettingsError
 from platewatch.functions.aggregates import sum_or_zero
-from platewatch.operators.joins import lookup_join
-from platewatch.sources.json_pages import page_census, page_records
-from platewatch.storage.workspace import materialize
+from platewatch.operators.joins import broadcast_if_small, lookup_join
+from platewatch.sources.json_pages import decode_page
+from platewatch.storage.workspace import materialize, new_folder
 
 MAX_ATTEMPTS = 4
 HTTP_OK = 200
@@ -25,13 +26,15 @@ VALUE_KINDS = ("string", "null", "nested", "other")
 class Pulls:
     """The pulls of a request log.
 
-    Bodies are summarised where they are read, and all decisions are taken on those summaries, so that
-    no pull's pages ever meet in one task. Only `records` goes back to the bodies.
+    Each body is decoded once, where it is read, and stored as columns. All decisions are taken on the
+    narrow ones, so no pull's pages ever meet in one task and no body is shuffled. With `census_only` the
+    records themselves are not kept, which is enough for all but `records`.
     """
 
-    def __init__(self, log: DataFrame, required_keys: Sequence[str]):
+    def __init__(self, log: DataFrame, required_keys: Sequence[str], census_only: bool = False):
         self._log = log
         self._required_keys = required_keys
+        self._census_only = census_only
 
     def status(self) -> DataFrame:
         """One row for each pull: its `status`, and the good `pages`, `records` and `retries` it took.
@@ -46,14 +49,17 @@ class Pulls:
         """The pages of the pulls that are 'ok', up to their short page, each with its census."""
         ends = self._verdicts.where(F.col("status") == "ok").select("pull_id", "end_offset")
         pages = lookup_join(self._pages, ends, ["pull_id"], spread_by=["page_offset"])
-        return pages.where(F.col("page_offset") <= F.col("end_offset")).select(*REQUEST_KEY, "records", "keys")
+        accepted = pages.where(F.col("page_offset") <= F.col("end_offset"))
+        return accepted.select(*REQUEST_KEY, "log_row", "records", "keys")
 
     def records(self) -> DataFrame:
         """One row for each accepted record: `pull_id`, `page_offset`, `position` and the `record` map."""
-        answers = self._log.where(F.col("http_status") == HTTP_OK).select(*REQUEST_KEY, "body")
-        bodies = answers.dropDuplicates(list(REQUEST_KEY)).join(self.accepted_pages(), list(REQUEST_KEY), "semi")
-        records = F.posexplode(page_records(F.col("body"))).alias("position", "record")
-        return bodies.select("pull_id", "page_offset", records)
+        if self._census_only:
+            raise SettingsError("The records were not kept, because census_only is set")
+        readable = self._requests.where(F.isnotnull("census.records")).select("log_row")
+        surplus = materialize(readable.join(self.accepted_pages().select("log_row"), "log_row", "anti"))
+        pages = self._requests.join(broadcast_if_small(surplus), "log_row", "anti")
+        return pages.select("pull_id", "page_offset", F.posexplode("content").alias("position", "record"))
 
     def key_usage(self) -> DataFrame:
         """The schema that the accepted records have in fact: each key, how often, with what values."""
@@ -70,17 +76,29 @@ class Pulls:
         )
 
     @cached_property
-    def _pages(self) -> DataFrame:
-        """One row for each page asked for: its first answer, and why the pull would end there, if so."""
+    def _requests(self) -> DataFrame:
+        """The stored log, with a unique `log_row` and the answers decoded. Failed requests have no attempt."""
+        spark = self._log.sparkSession
         is_answer = (F.col("http_status") == HTTP_OK) & F.col("attempt").between(1, MAX_ATTEMPTS)
+        page = decode_page(F.when(is_answer, F.col("body")), with_content=not self._census_only)
         requests = self._log.select(
             "pull_id",
             "page_offset",
             F.when(is_answer, F.col("attempt")).alias("attempt"),
             "page_limit",
-            page_census(F.when(is_answer, F.col("body"))).alias("census"),
-        )
-        pages = requests.groupBy("pull_id", "page_offset").agg(
+            page["census"].alias("census"),
+            page["content"].alias("content"),
+        ).withColumn("log_row", F.monotonically_increasing_id())
+        folder = new_folder(spark, "pages")
+        # A row holds a whole page, so Parquet must measure its buffer from the first row on.
+        requests.write.option("parquet.page.size.row.check.min", 1).parquet(folder)
+        return spark.read.schema(requests.schema).parquet(folder)
+
+    @cached_property
+    def _pages(self) -> DataFrame:
+        """One row for each page asked for: its first answer, and why the pull would end there, if so."""
+        pages = self._requests.groupBy("pull_id", "page_offset").agg(
+            F.min_by("log_row", "attempt").alias("log_row"),
             F.min("attempt").alias("attempt"),
             F.min_by("page_limit", "attempt").alias("page_limit"),
             F.min_by("census", "attempt").alias("census"),
@@ -90,7 +108,7 @@ class Pulls:
             .when(F.col("census").isNull() | (F.col("page_limit") < 1), "bad_page")
             .when(F.col("census.records") < F.col("page_limit"), "short")
         )
-        return materialize(pages.select(*REQUEST_KEY, "census.records", "census.keys", ending.alias("ending")))
+        return materialize(pages.select(*REQUEST_KEY, "log_row", "census.*", ending.alias("ending")))
 
     @cached_property
     def _verdicts(self) -> DataFrame:

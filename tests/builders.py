@@ -57,10 +57,13 @@ def frame(spark: SparkSession, **columns: list) -> DataFrame:
     return _from_arrow(spark, pa.table(columns))
 
 
-def citations(spark: SparkSession, *rows: dict) -> DataFrame:
+def citation_table(*rows: dict) -> pa.Table:
     """Citations numbered from 1, each a plain one but for the values given."""
-    filled = [PLAIN_CITATION | {"row_seq": number} | row for number, row in enumerate(rows, start=1)]
-    return _from_arrow(spark, table("citations", filled))
+    return table("citations", [PLAIN_CITATION | {"row_seq": number} | row for number, row in enumerate(rows, start=1)])
+
+
+def citations(spark: SparkSession, *rows: dict) -> DataFrame:
+    return _from_arrow(spark, citation_table(*rows))
 
 
 def update_table(*rows: dict) -> pa.Table:

@@ -56,6 +56,7 @@ def test_nothing_after_the_first_short_page_counts(spark):
     ("mishaps", "message"),
     [
         ([(500, None)] * 3 + [(404, None)], "offset 4 failed 4 times, last with status 404"),
+        ([(None, "gaierror: unknown host")] * 4, "last with a network failure: gaierror: unknown host"),
         ([(200, '{"error":true}')], "offset 4 is not a JSON array"),
         ([(200, '[{"camis":')], "offset 4 is not a JSON array"),
     ],
@@ -87,7 +88,7 @@ def test_http_requests_and_failures(monkeypatch):
     addresses = []
     answer = io.BytesIO("[]".encode("utf-8-sig"))
     answer.status = 200
-    outcomes = [answer, urllib.error.HTTPError("", 503, "busy", None, None), TimeoutError()]
+    outcomes = [answer, urllib.error.HTTPError("", 503, "busy", None, None), TimeoutError("slow")]
 
     def urlopen(address: str, timeout: float):
         addresses.append(address)
@@ -97,5 +98,5 @@ def test_http_requests_and_failures(monkeypatch):
 
     monkeypatch.setattr(urllib.request, "urlopen", urlopen)
     endpoint = HttpEndpoint("https://data.example/inspections.json")
-    assert [endpoint.request(2, 4) for _ in range(3)] == [(200, "[]"), (503, None), (None, None)]
+    assert [endpoint.request(2, 4) for _ in range(3)] == [(200, "[]"), (503, None), (None, "TimeoutError: slow")]
     assert addresses[0] == "https://data.example/inspections.json?%24limit=2&%24offset=4&%24order=%3Aid"

@@ -1,10 +1,12 @@
 """Estimates stay within their bounds, and lineage points at the right rows."""
 
 from collections import Counter, defaultdict
+from pathlib import Path
 
 from platewatch.analytics.queries import approx_restaurants_trailing_year, approx_score_quantiles
 from platewatch.definitions import expand
 from platewatch.functions.text import MISSING_TOKENS
+from platewatch.plans.lake import GOLD_TABLES, Lake
 from platewatch.quality import queries
 from tests.brute_force import read_rows
 from tests.compare import assert_same_rows, connect, rows_of
@@ -69,5 +71,8 @@ def test_lineage(setting):
     lineage = queries.visit_lineage(*setting)
     expected = connect(setting[1]).sql(expand("SELECT * FROM ${silver_row_of} WHERE COLUMNS(*) IS NOT NULL"))
     assert_same_rows(lineage.drop("source_file", "run_id"), expected.fetchall())
-    ((source_file, run_id),) = rows_of(lineage.select("source_file", "run_id").distinct())
-    assert source_file.endswith("/citations.parquet") and run_id
+    source_files, run_ids = zip(*rows_of(lineage.select("source_file", "run_id").distinct()))
+    lake = Lake(setting[0], lineage.inputFiles()[0].partition("/gold/")[0])
+    lake.require(*GOLD_TABLES)
+    assert {Path(file).name for file in source_files} <= {Path(file).name for file in lake.read("raw").inputFiles()}
+    assert set(run_ids) == {f"ingest-{lake.finished_at('raw')}"}

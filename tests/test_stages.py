@@ -198,6 +198,26 @@ def test_publishing_twice_equals_publishing_once(spark, built, tmp_path):
         assert_same_rows(target.read(table), rows_of(built.read(table)))
 
 
+def test_one_layer_can_be_published_alone(spark, lake, tmp_path):
+    land_table(lake, citations(spark, {}))
+    target = Target(spark, str(tmp_path / "out"), bronze="landing")
+    command = ["publish", "--lake", lake.root, "--to", target.root, "--bronze-location", "landing"]
+    assert main(command) == 1 and main([*command, "--layer", "bronze"]) == 0
+    assert os.listdir(target.root) == ["landing"] and target.read("raw").count() == 1
+
+
+def test_a_run_says_what_cleaning_did(built):
+    counts = dict(rows_of(built.read("cleaning_audit")))
+    metrics = ["bronze_rows", "placeholders_nulled", "score_new_nulls", "duplicates_removed", "undated_rows_excluded"]
+    assert [counts[metric] for metric in metrics] == [12, 1, 1, 2, 2]
+    assert ("dba", 2, 20.0) in rows_of(built.read("null_share"))
+    reasons = {2: "duplicate", 3: "duplicate", 8: "placeholder_date", 10: "no_type", 11: "bad_date"}
+    assert_same_rows(built.read("excluded_rows").select("row_seq", "reason"), reasons.items())
+    traced = [(1, 1), (2, 1), (3, 1), *[(row, row) for row in (4, 5, 6, 7, 9, 12)]]
+    assert_same_rows(built.read("visit_lineage").select("row_seq", "silver_row_seq"), traced)
+    assert {("fact_to_restaurant", 5, 0), ("restaurant_to_fact", 4, 1)} <= set(rows_of(built.read("key_checks")))
+
+
 def test_publishing_refuses_bad_targets_and_unbuilt_lakes(spark, built, lake, tmp_path):
     for address in (None, " "):
         with pytest.raises(SettingsError):
