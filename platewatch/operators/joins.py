@@ -16,13 +16,14 @@ MAX_HOT_KEYS = 10_000
 MAX_BROADCAST_BYTES = 32 * 2**20
 
 
-def broadcast_if_small(stored: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Measure a stored table, and mark it for broadcast only if it is small. Else it joins by shuffle.
+def is_small(stored: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Measure a stored table. Its rows as JSON, plus a fixed overhead for each, stand in for its size in memory."""
+    return (stored.select(F.sum(F.octet_length(F.to_json(F.struct("*"))) + 32)).first()[0] or 0) <= max_bytes
 
-    The size of the rows as JSON, plus a fixed overhead for each, stands in for their size in memory.
-    """
-    size = stored.select(F.sum(F.octet_length(F.to_json(F.struct("*"))) + 32)).first()[0] or 0
-    return F.broadcast(stored) if size <= max_bytes else stored
+
+def broadcast_if_small(stored: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark a stored table for broadcast only if it is measured to be small. Else it joins by shuffle."""
+    return F.broadcast(stored) if is_small(stored, max_bytes) else stored
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
