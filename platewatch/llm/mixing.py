@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewatch.errors import SettingsError
-from platewatch.operators.joins import broadcast_if_small, hot_keys, lookup_join
+from platewatch.operators.joins import hot_among, hot_keys, is_small, lookup_join
 from platewatch.operators.ordered import running, total
 from platewatch.storage.workspace import materialize
 
@@ -88,13 +88,12 @@ def mix_sources(docs: DataFrame, tokens: Column, mixture: Mixture = Mixture(), s
             F.struct(F.col(source_col).alias("name")).alias("source"),
             F.greatest(tokens, F.lit(1)).cast("long").alias("n_tokens"),
             F.xxhash64(F.lit(mixture.seed), row.cast("string")).alias("draw"),
+            F.monotonically_increasing_id().alias("serial"),
         )
     )
     sizes = rows.groupBy("source").agg(F.sum("n_tokens").alias("source_tokens"), F.count("*").alias("n_rows"))
     sources = source_weights(materialize(sizes), mixture)
-    block = F.pmod("draw", F.ceil(F.col("source_tokens") / mixture.block_tokens))
-    hot = hot_keys(sources, ["source"], "n_rows")
-    dealt = lookup_join(rows, broadcast_if_small(sources), ["source"], ["draw"], hot).withColumn("block", block)
+    dealt = _dealt_into_blocks(rows, sources, mixture.block_tokens)
 
     in_block = Window.partitionBy("source", "block").orderBy("draw").rowsBetween(Window.unboundedPreceding, 0)
     placed = dealt.withColumn("middle", F.sum("n_tokens").over(in_block) - F.col("n_tokens") / 2)
@@ -103,6 +102,18 @@ def mix_sources(docs: DataFrame, tokens: Column, mixture: Mixture = Mixture(), s
     return uses.where(position < 1).select("row", "n_tokens", "epoch", "weight", "exponent", position.alias("position"))
 
 
+def _dealt_into_blocks(rows: DataFrame, sources: DataFrame, block_tokens: int) -> DataFrame:
+    """Add each row's source figures and `block`. Copies of one row that would overfill a task are drawn apart."""
+    repeated = materialize(hot_keys(rows, ["draw"]).select("draw", F.lit(True).alias("is_hot")))
+    draw = F.when(F.col("is_hot"), F.xxhash64("draw", "serial")).otherwise(F.col("draw"))
+    rows = rows.join(F.broadcast(repeated), "draw", "left").withColumn("draw", draw)
+    if is_small(sources):
+        rows = rows.join(F.broadcast(sources), "source")
+    else:
+        rows = lookup_join(rows, sources, ["source"], ["draw"], hot_among(sources, ["source"], "n_rows"))
+    return rows.withColumn("block", F.pmod("draw", F.ceil(F.col("source_tokens") / block_tokens)))
+
+
 def _block_schedule(dealt: DataFrame, seed: int) -> DataFrame:
     """Each `epoch` in which a block is read, with the `tokens_before` it in its source's stream."""
     blocks = dealt.groupBy("source", "block", "source_tokens", "budget").agg(F.sum("n_tokens").alias("block_tokens"))

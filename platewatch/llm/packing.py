@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewatch.errors import DataError
+from platewatch.functions.rows import named
 from platewatch.llm.bpe import BytePairEncoder
 from platewatch.llm.ragged import spans, to_binary, to_lists
 from platewatch.llm.ranges import constant_array, range_number
@@ -61,8 +62,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, keys: Sequence[str] = ("doc_id
     a hash of their `keys`, which may be null or repeat; every row gets a place of its own. Input columns
     with the two names are replaced, and an empty table stays empty.
     """
-    draw = F.xxhash64(*keys).alias("draw")
-    rows = materialize(pieces.select(F.struct("*").alias("row"), F.col("length").cast("long"), draw))
+    order = {"length": F.col("length").cast("long"), "draw": F.xxhash64(*keys), "tie": F.monotonically_increasing_id()}
+    rows = materialize(pieces.select(F.struct("*").alias("row"), *named(order)))
     counts = dict(rows.groupBy(F.when(F.col("length").between(1, capacity), F.col("length"))).count().collect())
     if None in counts:
         raise DataError(f"{counts[None]} pieces do not have a length from 1 to {capacity}.")
@@ -70,7 +71,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, keys: Sequence[str] = ("doc_id
     runs = _runs(counts, capacity)
     run_of_piece = range_number(F.col("number"), [run["first_number"] for run in runs[1:]], "long")
     run_type = "struct<first_number: long, first_sequence: long, per_sequence: long, first_offset: long>"
-    numbered = number_rows(rows, ["length", "draw"], "number")
+    numbered = number_rows(rows, list(order), "number")
     in_run = numbered.withColumn("run", constant_array(runs, run_type)[run_of_piece]).select("*", "run.*")
     sequence = F.expr("first_sequence + (number - first_number) DIV per_sequence")
     offset = F.expr("first_offset + (number - first_number) % per_sequence * length")

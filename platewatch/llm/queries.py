@@ -61,7 +61,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("bytes").alias("law"),
         F.xxhash64(text).alias("text_hash"),
     )
-    sharded = assign_shards(materialize(records), shards=40, size=F.col("size"), group=F.col("text_hash"))
+    sharded = assign_shards(records, shards=40, size=F.col("size"), group=F.col("text_hash"))
     return sharded.drop("text_hash").withColumn("grown_shard", F.lit(None).cast("int"))
 
 

@@ -1,7 +1,7 @@
 """Shards of nearly equal size from sampled splitters, in DataFrame functions only.
 
-Records are ordered by a key of two hashes, of their group and of their id, and a shard is a range of
-keys. Keys are drawn with a chance in proportion to their record's size, and quantiles of that sample
+Records are ordered by a hash of their group, a hash of their id and a serial number, and a shard is a range
+of such keys. Keys are drawn with a chance in proportion to their record's size, and quantiles of that sample
 become splitters. The ranges between them are then measured exactly. One that would overfill its shard
 or its task is sampled and subdivided again. Only splitters and the totals of ranges leave the executors.
 """
@@ -16,13 +16,14 @@ from platewatch.errors import SettingsError
 from platewatch.llm.ranges import constant_array, range_number
 from platewatch.storage.workspace import materialize
 
-Key = tuple[int, int]
+Key = tuple[int, int, int]
 
 PARTS_PER_SHARE = 16
 SAMPLES_PER_PART = 8
 
-_KEY_TYPE = "struct<cluster: long, member: long>"
-_BEFORE_ALL_MEMBERS = -(2**63)
+_KEY_PARTS = ("cluster", "member", "serial")
+_KEY_TYPE = "struct<cluster: long, member: long, serial: long>"
+_LOWEST = -(2**63)
 
 
 @dataclass(frozen=True)
@@ -50,17 +51,17 @@ def assign_shards(
     exceed the slack. No task sorts more than `rows_per_task` rows, however large a group is.
 
     A size that is null or below 1 counts as 1. Null is a group and an id like any other. Rows that tie in
-    both count as one record, and get successive slots of one shard. With fewer records than shards some
+    both each get a place of their own, in the order of the input. With fewer records than shards some
     shards stay empty, as does an empty table. Input columns named `shard` or `slot` are replaced.
     """
     if shards < 1 or tolerance <= 0 or rows_per_task < 1:
         raise SettingsError("The number of shards, the tolerance and the rows per task must be positive.")
-    key = F.struct(F.xxhash64(group).alias("cluster"), F.xxhash64(id_col).alias("member"))
+    key = F.struct(F.xxhash64(group), F.xxhash64(id_col), F.monotonically_increasing_id()).cast(_KEY_TYPE)
     weight = F.greatest(size, F.lit(1)).cast("long")
-    keyed = records.select(F.struct("*").alias("row"), key.alias("key"), weight.alias("size"))
+    keyed = materialize(records.select(F.struct("*").alias("row"), key.alias("key"), weight.alias("size")))
     plan = plan_shards(materialize(keyed.select("key", "size")), shards, tolerance, rows_per_task)
 
-    place = F.row_number().over(Window.partitionBy("range").orderBy("key", "size")) - 1
+    place = F.row_number().over(Window.partitionBy("range").orderBy("key")) - 1
     placed = _in_ranges(keyed, plan.splitters).withColumn("place", place)
     shard = constant_array(plan.shards, "int")[F.col("range")]
     slot = constant_array(plan.first_slots, "long")[F.col("range")] + F.col("place")
@@ -85,8 +86,8 @@ def plan_shards(keys: DataFrame, shards: int, tolerance: float, rows_per_task: i
         overfull = {}
         for found, start in zip(ranges, starts):
             shards_met = ((start + found.size) * shards - 1) // total - start * shards // total + 1
-            spills = shards_met > 1 and found.size > (slack if _is_one_group(found) else allowed)
-            if (spills or found.rows > rows_per_task) and found.lowest != found.highest:
+            spills = shards_met > 1 and found.size > (slack if _shared_parts(found) else allowed)
+            if spills or found.rows > rows_per_task:
                 overfull[found] = PARTS_PER_SHARE * max(shards_met, found.rows // rows_per_task)
         if not overfull:
             break
@@ -101,7 +102,7 @@ def plan_shards(keys: DataFrame, shards: int, tolerance: float, rows_per_task: i
 
 
 def _in_ranges(keys: DataFrame, splitters: list[Key]) -> DataFrame:
-    described = [{"cluster": cluster, "member": member} for cluster, member in splitters]
+    described = [dict(zip(_KEY_PARTS, splitter)) for splitter in splitters]
     return keys.withColumn("range", range_number(F.col("key"), described, _KEY_TYPE))
 
 
@@ -114,22 +115,25 @@ def _measure(keys: DataFrame, splitters: list[Key]) -> list[Row]:
 
 def _subdivide(keys: DataFrame, splitters: list[Key], overfull: dict[Row, int]) -> list[Key]:
     """Splitters that cut each overfull range into about so many parts of equal size."""
-    by_number = {found.range: found for found in overfull}
-    chances = [0.0] * (len(splitters) + 1)
+    chances, shared = [0.0] * (len(splitters) + 1), [0] * (len(splitters) + 1)
     for found, parts in overfull.items():
-        chances[found.range] = parts * SAMPLES_PER_PART / found.size
+        chances[found.range], shared[found.range] = parts * SAMPLES_PER_PART / found.size, _shared_parts(found)
 
+    # Serial numbers depend on how the input is split, so they count only where nothing else tells rows apart.
+    serial = F.when(constant_array(shared, "int")[F.col("range")] == 2, F.col("key.serial")).otherwise(_LOWEST)
+    keys = _in_ranges(keys, splitters).withColumn("key", F.col("key").withField("serial", serial))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(len(splitters)), "key"), 11) / 2**53
     # A record larger than the sampling interval is hit several times.
     hits = F.floor(F.col("size") * constant_array(chances, "double")[F.col("range")] + draw)
-    sample = _in_ranges(keys, splitters).select("range", "key", hits.alias("hits")).where("hits > 0").distinct()
+    sample = keys.select("range", "key", hits.alias("hits")).where("hits > 0").distinct()
     ranked = sample.withColumn("rank", F.sum("hits").over(Window.partitionBy("range").orderBy("key")))
     quantiles = ranked.where(F.col("rank") % SAMPLES_PER_PART < F.col("hits")).select("range", "key").collect()
 
     # Cutting before the highest key makes progress even if the sample was unlucky.
     cuts = [*quantiles, *((found.range, found.highest) for found in overfull)]
-    return [(key.cluster, key.member if _is_one_group(by_number[at]) else _BEFORE_ALL_MEMBERS) for at, key in cuts]
+    return [(*key[: shared[at] + 1], *[_LOWEST] * (2 - shared[at])) for at, key in cuts]
 
 
-def _is_one_group(found: Row) -> bool:
-    return found.lowest.cluster == found.highest.cluster
+def _shared_parts(found: Row) -> int:
+    """How many leading parts all keys of a range have in common. It is cut only on the next one."""
+    return next((part for part in range(3) if found.lowest[part] != found.highest[part]), 3)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from platewatch.errors import SettingsError
-from platewatch.llm import queries
+from platewatch.llm import mixing, queries
 from platewatch.llm.mixing import Mixture, mix_sources
 from tests.compare import assert_same_rows, records_of, rows_of
 
@@ -61,6 +61,13 @@ def test_a_hot_source_is_thinned_and_small_ones_repeat_evenly(strained):
     assert orders["books", 1] != orders["books", 0][: len(orders["books", 1])]
 
 
+def test_identical_rows_and_sources_too_many_to_broadcast(strained, monkeypatch):
+    monkeypatch.setattr(mixing, "is_small", lambda sources: False)
+    docs = strained.range(1000).selectExpr("if(id < 900, 'web', 'books') AS source")
+    uses = mix_sources(docs, F.lit(5), Mixture(flattening=1, max_epochs=9, block_tokens=50))
+    assert_same_rows(uses.groupBy("row.source").agg(F.count_distinct("position")), [("web", 500), ("books", 500)])
+
+
 def test_the_sample_meets_its_weights(spark, large_dir):
     uses = queries.source_mixture(spark, large_dir)
     sources = rows_of(uses.groupBy("source", "weight").agg(F.sum("n_tokens")))

@@ -52,6 +52,11 @@ def test_only_a_hot_group_is_parted_and_the_input_layout_does_not_matter(straine
     assert slots == list(range(sum(row["shard"] == 2 for row in rows)))
 
 
+def test_a_third_of_the_rows_may_be_identical(spark):
+    records = spark.range(3000).selectExpr("if(id % 3 = 0, NULL, id) AS doc_id", "10 AS size")
+    assert_even_and_gapless(records_of(assign_shards(records, 10, F.col("size"), F.col("doc_id"))), 10)
+
+
 def test_odd_rows(odd_docs, no_docs):
     size = F.octet_length("text")
     sharded = assign_shards(odd_docs, 40, size, F.col("text"))
