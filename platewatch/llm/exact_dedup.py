@@ -43,7 +43,8 @@ class Chunking:
             def between(starts: Column) -> Column:
                 def chunk(start: Column, place: Column) -> Column:
                     end = F.coalesce(F.get(starts, place + 1), F.size(phrases))
-                    return F.array_join(F.slice(phrases, start + 1, end - start), "")
+                    # `slice` would copy all the phrases for each chunk.
+                    return F.array_join(F.transform(F.sequence(start, end - 1), lambda at: F.get(phrases, at)), "")
 
                 return F.transform(starts, chunk)
 
