@@ -22,7 +22,7 @@ from platewatch.llm.texts import Words, text_udf
 from platewatch.llm.training import Adam, Parameters, balanced_batches, labelled_sample, sigmoid
 
 TERM_BITS = 31
-STEM_BYTES = 4
+STEM_BYTES = (4, 6)
 
 _SEPARATORS = string.whitespace + string.punctuation
 
@@ -32,19 +32,21 @@ class ToxicitySettings:
     """The machine and its training. It is fitted on a sample of at most `examples_per_class` texts of each label.
 
     A term's strength is its log ratio between the classes, less `caution` standard errors. Terms that are in
-    `common_share` of the examples keep a small strength anyway, as they may matter only in pairs. With no
-    `factors` the model is linear.
+    `common_share` of the examples keep a small strength anyway, as they may matter only in pairs. `sparsity`
+    pulls needless weights to zero, where they would otherwise add up in a long text. Each step hides a
+    `dropout` share of the terms, so that one abusive word is enough. With no `factors` the model is linear.
     """
 
     examples_per_class: int = 5000
     factors: int = 8
-    caution: float = 2.0
+    caution: float = 2.5
     common_share: float = 0.1
     common_strength: float = 0.1
     steps: int = 400
     batch_size: int = 128
     rate: float = 0.1
-    weight_decay: float = 1e-4
+    sparsity: float = 3e-4
+    dropout: float = 0.15
     factor_decay: float = 1e-3
     seed: int = 0
 
@@ -136,11 +138,14 @@ def train_machine(
     vectors = random.normal(0, 0.1, (len(known), settings.factors))
     model = ToxicityModel(known, strengths, {"bias": np.zeros(1), "weights": np.zeros(len(known)), "vectors": vectors})
 
-    decays = {"bias": 0, "weights": settings.weight_decay, "vectors": settings.factor_decay}
-    optimiser = Adam(model.parameters, settings.rate, settings.steps)
+    parameters, optimiser = model.parameters, Adam(model.parameters, settings.rate, settings.steps)
     for batch in balanced_batches(labels, settings.steps, settings.batch_size, random):
-        gradients = ForwardPass(model, *pick(rows, counts, batch)).gradients(labels[batch])
-        optimiser.step({name: gradients[name] + decays[name] * model.parameters[name] for name in decays})
+        present, sizes = pick(rows, counts, batch)
+        shown = random.random(len(present)) >= settings.dropout
+        gradients = ForwardPass(model, present[shown], sums(shown, sizes)).gradients(labels[batch])
+        gradients["weights"] += settings.sparsity * np.sign(parameters["weights"])
+        gradients["vectors"] += settings.factor_decay * parameters["vectors"]
+        optimiser.step(gradients)
     return model
 
 
@@ -157,7 +162,7 @@ def _strengths(
 
 
 def _all_terms(texts: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of each word and of its beginning, and each text's number of them."""
+    """The hashes of each word and of its beginnings, and each text's number of them."""
     words = Words.of(texts, _SEPARATORS)
-    hashes = np.column_stack([words.hashes(), words.hashes(STEM_BYTES) * 3]) >> (64 - TERM_BITS)
-    return hashes.astype(np.int32).ravel(), 2 * words.counts
+    hashes = np.column_stack([words.hashes(length) for length in (None, *STEM_BYTES)]) >> (64 - TERM_BITS)
+    return hashes.astype(np.int32).ravel(), hashes.shape[1] * words.counts
