@@ -8,7 +8,8 @@ and every link is confirmed on the two whole texts. No bucket is capped, and non
 2. Buckets that still span several groups, such as those of texts that share a passage, are split
    without loss by the prefix filter: similar sets must share one of their rarest shingles.
 3. These finer buckets get leaders too. What is left after that is compared across groups, unless the
-   place of the first shared shingle proves that the overlap is too small (Xiao, Wang, Lin and Yu, 2008).
+   place of the first shared shingle (Xiao, Wang, Lin and Yu, 2008) or a bitmap of each set (Sandes,
+   Teodoro and Melo, 2020) proves that the overlap is too small.
 """
 
 from dataclasses import dataclass
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewatch.errors import SettingsError
+from platewatch.functions.rows import named
 from platewatch.llm.documents import document_key, keep_documents
 from platewatch.llm.ragged import to_lists
 from platewatch.llm.sketching import SKETCH_TYPE, bands_needed, shingle_hashes, shingle_set, sketch_texts
@@ -30,6 +32,7 @@ from platewatch.storage.workspace import materialize
 # A member of a bucket, and the same of the other member that it meets. `size` is that of the node's set,
 # and `reach` the most shingles that it can share with a node that it first meets in this bucket.
 _FIELDS = {"node": "other", "size": "other_size", "reach": "other_reach", "component": "other_component"}
+_BITMAP_WORDS = 8
 
 
 @dataclass(frozen=True)
@@ -149,12 +152,7 @@ def _groups(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
 
     # A leader drawn by lot is most likely of the bucket's largest group, whose members then need not meet.
     members = _open_buckets(_regrouped(members, groups), leader_by=F.xxhash64("bucket", "node"))
-    if members.isEmpty():
-        return groups
-    members = members.select("bucket", *_FIELDS, (F.col("component") != F.col("other_component")).alias("outside"))
-    outsiders = members.where("outside").drop("outside").withColumnsRenamed(_FIELDS)
-    met = lookup_join(members, outsiders, ["bucket"], ["node"])
-    return linker.merged(groups, met.where("NOT outside OR component < other_component"))
+    return groups if members.isEmpty() else linker.merged(groups, _meetings_across_groups(members, similarity))
 
 
 @dataclass(frozen=True)
@@ -178,14 +176,19 @@ class _Linker:
         """New buckets for these nodes, one for each shingle that could be the rarest that two linked sets share.
 
         A member's `reach` counts that shingle and its commoner ones, which is all that it could then share.
+        Its `outline` has the number of its `own` shingles and a parity bitmap of those that others have too.
         """
         sets = members.select("node", "size", "component").distinct().join(self.texts, "node")
         sets = materialize(sets.withColumn("shingles", self.similarity.shingles("text")).drop("text"))
         members = sets.select("node", "size", "component", F.explode("shingles").alias("bucket"))
         counts = materialize(members.groupBy("bucket").count().where("count > 1"))
         shared = lookup_join(members, counts, ["bucket"], ["node"], hot_among(counts, ["bucket"], "count"))
-        commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
-        ranked = shared.where("count > 1").withColumn("reach", F.row_number().over(commonest_first).cast("long"))
+        of_node = Window.partitionBy("node")
+        reach = F.row_number().over(of_node.orderBy(F.desc("count"), "bucket")).cast("long")
+        word, bit = F.pmod(F.shiftright("bucket", 6), F.lit(_BITMAP_WORDS)), F.expr("shiftleft(1L, int(bucket & 63))")
+        bitmap = [F.bit_xor(F.when(word == at, bit).otherwise(0)).over(of_node) for at in range(_BITMAP_WORDS)]
+        outline = F.struct((F.col("size") - F.count("*").over(of_node)).alias("own"), F.array(bitmap).alias("bitmap"))
+        ranked = shared.where("count > 1").withColumns({"reach": reach, "outline": outline})
         rare = ranked.where(self.similarity.allows(F.col("reach"), F.col("size"), F.col("reach")))
         return materialize(rare.drop("count"))
 
@@ -202,14 +205,28 @@ def _open_buckets(members: DataFrame, leader_by: Column) -> DataFrame:
     """The members of the buckets that span more than one group, each with the bucket's leader as the other."""
     # Picks with the same order fall on the same row, and unlike one pick of a struct they need no sort.
     leader = [F.min_by(own, leader_by).alias(other) for own, other in _FIELDS.items()]
-    is_open = (F.min("component") < F.max("component")).alias("is_open")
-    members = members.select("bucket", *_FIELDS)
-    buckets = members.groupBy("bucket").agg(*leader, is_open, F.count("*").alias("n_members"))
-    buckets = materialize(buckets.where("is_open"))
+    figures = {"is_open": F.min("component") < F.max("component"), "n_members": F.count("*"), "least": F.min("size")}
+    members = members.drop(*_FIELDS.values(), *figures)
+    buckets = materialize(members.groupBy("bucket").agg(*leader, *named(figures)).where("is_open"))
     hot = hot_among(buckets, ["bucket"], "n_members")
     return materialize(lookup_join(members, buckets, ["bucket"], ["node"], hot).where("is_open"))
 
 
+def _meetings_across_groups(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each member outside its leader's group, with those of other groups whose outlines are near enough."""
+    hopeful = members.where(similarity.allows(F.col("reach"), F.col("size"), F.col("least")))
+    outside = (F.col("component") != F.col("other_component")).alias("outside")
+    members = hopeful.select("bucket", *_FIELDS, "outline", outside)
+    outsiders = members.where("outside").drop("outside").withColumnsRenamed(_FIELDS | {"outline": "other_outline"})
+    met = lookup_join(members, outsiders, ["bucket"], ["node"]).where("NOT outside OR component < other_component")
+
+    # A bit in which the bitmaps differ stands for at least one shingle that only one of the two sets has.
+    bits = [f"bit_count(outline.bitmap[{at}] ^ other_outline.bitmap[{at}])" for at in range(_BITMAP_WORDS)]
+    unshared = F.expr(" + ".join(["outline.own", "other_outline.own", *bits]))
+    size, other_size = F.col("size"), F.col("other_size")
+    return met.where(similarity.allows((size + other_size - unshared) / 2, size, other_size))
+
+
 def _regrouped(members: DataFrame, groups: DataFrame) -> DataFrame:
     regrouped = members.drop("component").join(groups, "node", "left")
     return regrouped.withColumn("component", F.coalesce("component", "node"))

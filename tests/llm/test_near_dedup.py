@@ -68,7 +68,7 @@ def test_the_sample_matches_its_definition(spark, sample_dir):
     assert_matches_sql(queries.near_duplicate_groups(spark, sample_dir), connect(sample_dir), NEAR_DUPLICATE_GROUPS_SQL)
 
 
-def test_chains_crowds_and_shared_passages_with_few_comparisons(strained, monkeypatch):
+def test_chains_crowds_forms_and_shared_passages_with_few_comparisons(strained, monkeypatch):
     numbers = [f"n{number}" for number in range(22)]
     at_the_threshold = [" ".join(numbers), " ".join(numbers[:19]), " ".join(numbers[4:])]
     chain = list(itertools.accumulate(range(25), lambda text, step: edited(text, step, 2), initial=prose("chain", 100)))
@@ -76,6 +76,8 @@ def test_chains_crowds_and_shared_passages_with_few_comparisons(strained, monkey
     quoting = [f"{prose('passage', 80)} {prose(number, 12 + number % 30)}" for number in range(200)]
     texts = [*at_the_threshold, *reversed(chain), *crowd, *quoting, *[f"{text} end" for text in quoting[::10]]]
     texts += ["Two words", "two\tWORDS", "two", *[crowd[8]] * 50]
+    # Forms that are filled in differently, and nearly all just too far apart to be linked.
+    texts += [edited(prose("form", 200), f"f{number}", 4) for number in range(300)]
 
     compared, confirm = [], near_dedup._Linker._confirmed
     monkeypatch.setattr(
