@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from platewatch.operators.ordered import number_rows
+from platewatch.storage.workspace import materialize
+
 
 def usual_spellings(counts: DataFrame, text: str, count: str) -> DataFrame:
     """For each distinct text, the most frequent one that is at most one edit away, ignoring case.
@@ -12,19 +15,23 @@ def usual_spellings(counts: DataFrame, text: str, count: str) -> DataFrame:
     Each text is filed under the patterns made by putting a wildcard over one of its characters or into
     one of its gaps. Two texts share a pattern exactly if they are at most one edit apart, so the best
     text of each pattern is all that is needed. No pattern has more texts than there are characters.
+    A pattern crosses the shuffle as a 128-bit hash and a text as its rank, so long texts cost no more bytes.
     """
-    spellings = counts.withColumn("_folded", F.lower(text))
-    standing = F.struct((-F.col(count)).alias("rarity"), F.col(text).alias("text"))
+    ranked = number_rows(counts, [F.desc(count), text], "_rank").withColumn("_folded", F.lower(text))
     # From left to right, even steps are the gaps and odd steps the characters.
     before, covered = F.shiftright("_step", 1), F.col("_step") % 2
-    same_pattern = Window.partitionBy(F.left("_folded", before), F.substr("_folded", before + covered + 1))
+    head, tail = F.left("_folded", before), F.substr("_folded", before + covered + 1)
+    pattern = F.struct(F.xxhash64(before, head, tail), F.xxhash64(tail, head, before))
+    forms = materialize(ranked.groupBy("_folded").agg(F.min("_rank").alias("_form")))
     winners = (
-        spellings.groupBy("_folded")
-        .agg(F.min(standing).alias("_best"))
-        .withColumn("_step", F.explode(F.sequence(F.lit(0), 2 * F.length("_folded"))))
-        .withColumn("_best", F.min("_best").over(same_pattern))
-        .groupBy("_folded")
-        .agg(F.min("_best")["text"].alias("canonical"))
+        forms.withColumn("_step", F.explode(F.sequence(F.lit(0), 2 * F.length("_folded"))))
+        .select("_form", pattern.alias("_pattern"))
+        .withColumn("_best", F.min("_form").over(Window.partitionBy("_pattern")))
+        .groupBy("_form")
+        .agg(F.min("_best").alias("_rank"))
+        .join(ranked.select("_rank", F.col(text).alias("canonical")), "_rank")
+        .join(forms, "_form")
     )
     edits = (F.lower("canonical") != F.col("_folded")).cast("int")
+    spellings = counts.withColumn("_folded", F.lower(text))
     return spellings.join(winners, "_folded").select(*counts.columns, "canonical", edits.alias("edits"))
