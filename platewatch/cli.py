@@ -4,6 +4,7 @@ import argparse
 import itertools
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from platewatch.catalog import all_queries
 from platewatch.errors import PlatewatchError, SettingsError
@@ -11,6 +12,7 @@ from platewatch.plans import bronze
 from platewatch.plans.lake import TABLES, Lake
 from platewatch.plans.publish import LAYERS, PUBLISHED_TABLES, Target, publish
 from platewatch.plans.run import AUDIT_STAGE, STAGES_AFTER_INGEST, all_stages, resume, run_stages
+from platewatch.plans.silver import build_silver
 from platewatch.session import build_session
 from platewatch.sources.csv_tables import read_csv_checked
 from platewatch.sources.endpoint import DEFAULT_CONNECTIONS, DEFAULT_PAGE_SIZE, PagedDownload
@@ -41,7 +43,8 @@ def _run(arguments: argparse.Namespace) -> None:
     target = None if arguments.publish_to is None else _target(lake, arguments.publish_to, arguments)
     stages = [*stages, AUDIT_STAGE] if arguments.audit else stages
     stages = [stage for stage in stages if arguments.only in (None, stage.name)]
-    run_stages(lake, stages)
+    silver = partial(build_silver, strict_scores=arguments.strict_scores)
+    run_stages(lake, [stage._replace(build=silver) if stage.name == "silver" else stage for stage in stages])
     if target:
         built = {TABLES[table].layer for stage in stages for table in stage.outputs if table in PUBLISHED_TABLES}
         publish(lake, target, built)
@@ -118,6 +121,7 @@ def _parser() -> argparse.ArgumentParser:
     running.add_argument("--connections", type=int, default=DEFAULT_CONNECTIONS, help="requests at one time")
     stage_names = ["ingest", *[stage.name for stage in (*STAGES_AFTER_INGEST, AUDIT_STAGE)]]
     running.add_argument("--only", choices=stage_names, help="run just this stage")
+    running.add_argument("--strict-scores", action="store_true", help="fail on a score with a fraction")
     running.add_argument("--no-audit", dest="audit", action="store_false", help="leave out the audit stage")
     running.add_argument("--publish-to", help="folder or URI to publish the layers to that this run built")
     publishing.add_argument("--to", required=True, help="folder or URI to publish to")

@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platewatch.errors import DataError
+from platewatch.operators.columns import normalize_names
 from platewatch.operators.duplicates import drop_copies
 from platewatch.operators.records import MAX_COLUMNS, discover_names
 from platewatch.plans.bronze import raw_table
-from platewatch.plans.cleaning import clean
+from platewatch.plans.cleaning import clean, score_outcome
 from platewatch.plans.lake import Lake
-from platewatch.schema import BOROUGHS, CLEANED_TYPES, DATA_COLUMNS, REQUIRED_COLUMNS, origin_columns
+from platewatch.schema import BOROUGHS, CLEANED_TYPES, COMPUTED_COLUMNS, DATA_COLUMNS, REQUIRED_COLUMNS, origin_columns
 from platewatch.sources import csv_exports
 from platewatch.storage.workspace import materialize
 from platewatch.storage.writers import Written, write_parquet
@@ -22,9 +24,17 @@ def silver_rows(raw: DataFrame) -> DataFrame:
     return drop_copies(cleaned, origin_columns(cleaned.columns))
 
 
-def build_silver(lake: Lake, raw: DataFrame | None = None) -> Written:
-    """Replace Silver with the cleaned rows of the stored Bronze table, or of `raw` in its place."""
-    return write_parquet(silver_rows(lake.read("raw") if raw is None else raw), lake.path("silver"))
+def build_silver(lake: Lake, raw: DataFrame | None = None, strict_scores: bool = False) -> Written:
+    """Replace Silver with the cleaned rows of the stored Bronze table, or of `raw` in its place.
+
+    A score that is a number but not a whole one becomes null. With `strict_scores` it is an error instead.
+    """
+    raw = lake.read("raw") if raw is None else raw
+    if strict_scores:
+        scores = normalize_names(raw, COMPUTED_COLUMNS).select("score")
+        if fraction := scores.where(score_outcome(F.col("score")) == "not_whole").first():
+            raise DataError(f"The score {fraction.score!r} is not a whole number")
+    return write_parquet(silver_rows(raw), lake.path("silver"))
 
 
 def build_silver_from_exports(lake: Lake, exports: DataFrame, max_columns: int = MAX_COLUMNS) -> Written:

@@ -198,6 +198,13 @@ def test_publishing_twice_equals_publishing_once(spark, built, tmp_path):
         assert_same_rows(target.read(table), rows_of(built.read(table)))
 
 
+def test_a_fractional_score_can_stop_the_run(spark, lake, caplog):
+    land_table(lake, citations(spark, {"score": "abc"}, {"score": "12.0"}, {"score": "12.5"}))
+    command = ["run", "--lake", lake.root, "--only", "silver"]
+    assert main([*command, "--strict-scores"]) == 1 and "'12.5' is not a whole number" in caplog.text
+    assert main(command) == 0
+
+
 def test_one_layer_can_be_published_alone(spark, lake, tmp_path):
     land_table(lake, citations(spark, {}))
     target = Target(spark, str(tmp_path / "out"), bronze="landing")
