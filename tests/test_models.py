@@ -187,11 +187,7 @@ def test_a_theme_in_the_rarest_of_many_words_is_found(spark):
     chance = random.Random(5)
     common = {name: [f"{name}{number}" for number in range(2700)] for name in ("pest", "drain")}
     rare = ["raw", "fish", "warm", "thawed", "tuna", "salmon", "tepid", "ice"]
-    rows = [
-        (" ".join([word, *chance.sample(own[:30], 3)]), f"{name}-{chance.randrange(2)}", name)
-        for name, own in common.items()
-        for word in own
-    ]
+    rows = [(" ".join([word, *chance.sample(own[:30], 3)]), name, name) for name, own in common.items() for word in own]
     planted = [(" ".join(words), "fish", "fish") for words in itertools.combinations(rare, 3)]
     names = ["violation_description", "violation_code", "cuisine_description"]
     often = spark.createDataFrame(rows, names).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(30))))
