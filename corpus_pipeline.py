@@ -1,8 +1,10 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All but
-the last return unchanged rows of their input, with whatever further columns those have. Null texts count
-as empty, long texts are read whole, and an empty table passes through every stage as an empty table.
+the last return unchanged rows of their input, with whatever further columns those have, under any name.
+
+Long texts are read whole, and an empty table passes through every stage as an empty table. A null text
+counts as empty. A null id or source is a value like any other, and nulls elsewhere do not matter.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,27 +21,42 @@ from platewatch.storage.workspace import new_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that the classifier learned from the folder's labels rejects, and those without words."""
+    """Drop the rows that the classifier learned from the folder's labels rejects, and those without words.
+
+    Each row is judged alone, so repeated rows share their fate. A score right at the threshold stays.
+    """
     return drop_low_quality(spread(docs, "doc_id"), quality_model(spark, sf_dir))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each text, that with the largest id. A null id comes last."""
+    """Keep one row of each text, the empty one included: that with the largest id, where null comes last.
+
+    Of rows that tie in id and text, a hash of the whole row picks one.
+    """
     return drop_exact_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group that shares 80% of its 5-word shingles."""
+    """Keep one row, that with the smallest id, of each group that shares 80% of its 5-word shingles.
+
+    Texts without words are in no group and all stay. Repeated rows become one, and hashes decide tied ids.
+    """
     return drop_near_duplicates(spread(docs, "doc_id"))
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the large sources and repeat rows of the small ones, for the same number of tokens in all."""
+    """Thin out the large sources and repeat rows of the small ones, for the same number of tokens in all.
+
+    An empty text costs one token. A repeated row is a document of its own, and hashes decide the order.
+    """
     return mix_sources(spread(docs, "doc_id"), training_tokens()).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each row its place in a sequence. A row that the mix repeats is packed each time."""
+    """Give each piece of each row its place in a sequence. A row that the mix repeats is packed each time.
+
+    An empty text is one piece of one token. Pieces of equal length take their places by a hash of their id.
+    """
     return packing_layout(spread(docs, "doc_id"))
 
 
