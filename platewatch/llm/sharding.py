@@ -18,7 +18,8 @@ from platewatch.storage.workspace import materialize
 
 Key = tuple[int, int, int]
 
-PARTS_PER_SHARE = 16
+# An overfull range is cut into this many parts for each shard that it meets, or for each task that it would fill.
+PARTS_PER_SHARD, PARTS_PER_TASK = 16, 4
 SAMPLES_PER_PART = 8
 
 _KEY_PARTS = ("cluster", "member", "serial")
@@ -88,7 +89,7 @@ def plan_shards(keys: DataFrame, shards: int, tolerance: float, rows_per_task: i
             shards_met = ((start + found.size) * shards - 1) // total - start * shards // total + 1
             spills = shards_met > 1 and found.size > (slack if _shared_parts(found) else allowed)
             if spills or found.rows > rows_per_task:
-                overfull[found] = PARTS_PER_SHARE * max(shards_met, found.rows // rows_per_task)
+                overfull[found] = max(PARTS_PER_SHARD * shards_met, PARTS_PER_TASK * found.rows // rows_per_task)
         if not overfull:
             break
         splitters = sorted({*splitters, *_subdivide(keys, splitters, overfull)})
