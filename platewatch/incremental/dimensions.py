@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewatch.functions.rows import row_digest
+from platewatch.incremental.stored import Stored
 from platewatch.operators.ordered import number_rows
 from platewatch.plans.cleaning import clean
 from platewatch.schema import RESTAURANT_ATTRIBUTES
 from platewatch.storage.versioned import VersionedTable
 
 
-class StoredRestaurants:
+class StoredRestaurants(Stored):
     """The restaurant dimension, merged attribute by attribute.
 
     Each value is stored with how recent it is, so a merge gives what a rebuild from all rows would
@@ -32,10 +33,6 @@ class StoredRestaurants:
         """Merge raw updates. A null erases nothing, and a late row does not override a newer value."""
         self._table.merge(_dated_values(updates, "update_seq", from_snapshot=False), _combined)
 
-    def compact(self) -> None:
-        """Fold all merges so far into one snapshot, which makes reading cheaper."""
-        self._table.compact()
-
     def read(self) -> DataFrame:
         change = (
             F.when(F.isnull("first_digest"), "inserted")
@@ -45,7 +42,7 @@ class StoredRestaurants:
         return self._table.read().select("camis", *RESTAURANT_ATTRIBUTES, change.alias("change"))
 
 
-class StoredCuisines:
+class StoredCuisines(Stored):
     """The cuisine dimension with keys that never shift: a new cuisine gets the next free one."""
 
     def __init__(self, spark: SparkSession, path: str):

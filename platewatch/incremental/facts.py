@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from platewatch.functions.dates import day_of
 from platewatch.functions.rows import named
 from platewatch.incremental.layout import by_month
+from platewatch.incremental.stored import Stored
 from platewatch.operators.duplicates import drop_copies
 from platewatch.operators.joins import hot_among, lookup_join
 from platewatch.plans.cleaning import clean
@@ -24,7 +25,7 @@ def visit_versions(updates: DataFrame) -> DataFrame:
     return rows.groupBy(*VISIT_KEY, "batch_date").agg(*named(visit_fields(F.col("update_seq")) | violation_counts()))
 
 
-class StoredFacts:
+class StoredFacts(Stored):
     """The fact table, partitioned by month. A merge opens only its months, and writes only its visits.
 
     Beside the fact columns, a visit has the `batch_date` of its current version and its `change` since
@@ -48,10 +49,6 @@ class StoredFacts:
         """
         return self._table.merge(visit_versions(updates).withColumn("change", F.lit("inserted")), _latest_versions)
 
-    def compact(self) -> None:
-        """Fold all merges so far into one snapshot, which makes reading cheaper."""
-        self._table.compact()
-
     def expire(self, years: int = 3) -> DataFrame:
         """Remove the visits that are more than `years` older than their restaurant's latest one.
 

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from platewatch.functions.dates import month_of
 from platewatch.incremental.facts import StoredFacts
 from platewatch.incremental.layout import by_month
+from platewatch.incremental.stored import Stored
 from platewatch.plans.reports import MIN_MONTH_VISITS
 from platewatch.storage.versioned import VersionedTable
 
 
-class StoredTrend:
+class StoredTrend(Stored):
     """Each month's scored visits and mean score, beside what they were when the table was created.
 
     Thin months are stored too, because a late visit can lift one over the minimum.

@@ -1,10 +1,11 @@
 """A keyed Parquet table whose updates cost what they change, however large the table is."""
 
 import json
+import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,10 +20,10 @@ _PART, _VERSION, _REMOVED = "part", "_version", "_removed"
 
 @dataclass(frozen=True)
 class _State:
-    """What a commit note says: its version, the last version that holds all rows, and the last load merged."""
+    """A commit note: its version, the folders of the snapshot and of each delta since, and the last load merged."""
 
     version: int
-    snapshot: int
+    folders: list[str]
     load: int | None
     schema: str
 
@@ -30,9 +31,9 @@ class _State:
 class VersionedTable:
     """One row for each `key`, stored as a full snapshot followed by numbered folders of changed rows.
 
-    A reader takes the newest version of each key. A folder counts only once its note is in `<path>/log`,
-    so a write that is cut short changes nothing. No committed file is ever rewritten or deleted. One job at
-    a time may write.
+    A reader takes the newest version of each key. A folder counts only once a note in `<path>/log` lists
+    it, so a write that is cut short changes nothing. No data file is ever rewritten or deleted. One job at a
+    time may write.
 
     `partition` is an integer with few values that the key decides, such as its month. Snapshots get a
     folder for each, and a merge or a read of some partitions opens only those.
@@ -52,7 +53,7 @@ class VersionedTable:
         """Store the first version of the table. One that is there already is never replaced."""
         if self.exists():
             raise SettingsError(f"There is a table at {self._path} already")
-        self._write_snapshot(rows, _State(0, 0, None, rows.schema.json()))
+        self._write_snapshot(rows, _State(0, [], None, rows.schema.json()))
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The current rows, or only those of some partitions."""
@@ -92,7 +93,7 @@ class VersionedTable:
         concern = F.struct(*scope or self._key)
         concerned = broadcast_if_small(materialize(changes.select(concern.alias("_key")).distinct()))
         snapshot, deltas = self._scan(state, touched)
-        versions = snapshot.withColumns({_VERSION: F.lit(state.snapshot), _REMOVED: F.lit(False)}).unionByName(deltas)
+        versions = snapshot.withColumns({_VERSION: F.lit(0), _REMOVED: F.lit(False)}).unionByName(deltas)
         stored = self._newest(versions.join(concerned, concern == F.col("_key"), "semi"))
         stored = materialize(stored) if scope else stored
         merged = combine(stored.unionByName(changes, allowMissingColumns=True)).select(stored.columns)
@@ -111,8 +112,8 @@ class VersionedTable:
     def compact(self) -> None:
         """Write the current rows as a new snapshot. The folders with lower numbers are never read again."""
         state = self._state()
-        if state.version > state.snapshot:
-            self._write_snapshot(self.read(), replace(state, version=state.version + 1, snapshot=state.version + 1))
+        if len(state.folders) > 1:
+            self._write_snapshot(self.read(), replace(state, version=state.version + 1, folders=[]))
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         newest = versions.groupBy(*self._key).agg(F.max_by(F.struct(*versions.columns), _VERSION).alias("_row"))
@@ -128,8 +129,8 @@ class VersionedTable:
     def _scan(self, state: _State, partitions: Collection[int] | None) -> tuple[DataFrame, DataFrame]:
         """The rows of the snapshot, and those of all later versions."""
         schema = StructType.fromJson(json.loads(state.schema)).add(_PART, "integer")
-        snapshot = self._spark.read.schema(schema).parquet(self._folder(state.snapshot))
-        later = map(self._folder, range(state.snapshot + 1, state.version + 1))
+        first, *later = (files.join(self._path, "data", name) for name in state.folders)
+        snapshot = self._spark.read.schema(schema).parquet(first)
         deltas = self._spark.read.schema(schema.add(_VERSION, "integer").add(_REMOVED, "boolean")).parquet(*later)
         wanted = F.lit(True) if partitions is None else is_among(_PART, partitions)
         return snapshot.where(wanted).drop(_PART), deltas.where(wanted).drop(_PART)
@@ -137,18 +138,17 @@ class VersionedTable:
     def _write_snapshot(self, rows: DataFrame, state: _State) -> None:
         laid_out = rows.withColumn(_PART, self._partition)
         laid_out = laid_out.hint("rebalance", _PART) if self._is_partitioned else laid_out
-        writer = laid_out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(_PART)
-        writer.parquet(self._folder(state.version))
-        self._commit(state)
+        self._commit(laid_out.write.partitionBy(_PART), state)
 
     def _write_delta(self, rows: DataFrame, before: _State) -> None:
         state = replace(before, version=before.version + 1)
-        marked = rows.withColumns({_PART: self._partition, _VERSION: F.lit(state.version)})
-        marked.write.mode("overwrite").parquet(self._folder(state.version))
-        self._commit(state)
+        self._commit(rows.withColumns({_PART: self._partition, _VERSION: F.lit(state.version)}).write, state)
 
-    def _commit(self, state: _State) -> None:
-        files.write_text(self._spark, files.join(self._path, "log", str(state.version)), json.dumps(asdict(state)))
+    def _commit(self, writer: DataFrameWriter, state: _State) -> None:
+        name = f"{state.version}-{uuid.uuid4().hex}"
+        writer.parquet(files.join(self._path, "data", name))
+        note = json.dumps(asdict(replace(state, folders=[*state.folders, name])))
+        files.write_text(self._spark, files.join(self._path, "log", str(state.version)), note)
 
     def _last_commit(self) -> _State | None:
         log = files.join(self._path, "log")
@@ -164,6 +164,3 @@ class VersionedTable:
         if state := self._last_commit():
             return state
         raise MissingInputError(f"No table has been stored at {self._path} yet")
-
-    def _folder(self, version: int) -> str:
-        return files.join(self._path, "data", str(version))

@@ -60,6 +60,7 @@ def test_expiry_removes_from_the_stored_table_once(facts):
     oldest = datetime(2021, 2, 28, 8)
     assert rows_of(facts.expire()) == [("1", date(2021, 2, 28), 3, 2, oldest)]
     assert facts.read().count() == 3
+    facts.compact()
     assert rows_of(facts.expire()) == [("1", date(2021, 2, 28), 3, 0, oldest)]
 
 

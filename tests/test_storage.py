@@ -96,7 +96,7 @@ def test_compaction_keeps_the_rows_and_the_loads(spark, table):
     table.compact()
     table.merge(changes, summed, load=0)
     assert_same_rows(table.read(), [(1, 6), (11, 5)])
-    assert all("/data/3/" in file for file in table.read().inputFiles())
+    assert all("/data/3-" in file for file in table.read().inputFiles())
 
 
 def test_a_stop_in_the_middle_of_a_commit_loses_nothing(spark, table, monkeypatch):

@@ -98,5 +98,6 @@ def test_a_late_visit_joins_two_episodes(spark, tmp_path):
     first, middle, last = ({"inspection_date": day} for day in ("2024-01-01", "2024-03-01 23:00:00", "2024-04-30"))
     pq.write_table(update_table(first, last), inbox / "monday.parquet")
     assert job.catch_up(feed).count() == 2
+    job.compact()
     pq.write_table(update_table(middle, first), inbox / "tuesday.parquet")
     assert rows_of(job.catch_up(feed)) == [("1", datetime(2024, 1, 1), datetime(2024, 4, 30), 3)]
