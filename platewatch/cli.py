@@ -73,7 +73,7 @@ def _refuse_bronze_as_source(lake: Lake, source: str | None) -> None:
 
 
 def _resume(arguments: argparse.Namespace) -> None:
-    resume(Lake(build_session(), arguments.lake))
+    resume(Lake(build_session(), arguments.lake), arguments.audit)
 
 
 def _publish(arguments: argparse.Namespace) -> None:
@@ -122,7 +122,8 @@ def _parser() -> argparse.ArgumentParser:
     stage_names = ["ingest", *[stage.name for stage in (*STAGES_AFTER_INGEST, AUDIT_STAGE)]]
     running.add_argument("--only", choices=stage_names, help="run just this stage")
     running.add_argument("--strict-scores", action="store_true", help="fail on a score with a fraction")
-    running.add_argument("--no-audit", dest="audit", action="store_false", help="leave out the audit stage")
+    for subparser in (running, resuming):
+        subparser.add_argument("--no-audit", dest="audit", action="store_false", help="leave out the audit stage")
     running.add_argument("--publish-to", help="folder or URI to publish the layers to that this run built")
     publishing.add_argument("--to", required=True, help="folder or URI to publish to")
     publishing.add_argument("--layer", choices=LAYERS, action="append", help="publish just this layer; may be repeated")

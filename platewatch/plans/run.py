@@ -67,7 +67,7 @@ def build_from_raw(lake: Lake, raw: DataFrame) -> None:
     build_gold(lake)
 
 
-def unfinished_stages(lake: Lake) -> tuple[Stage, ...]:
+def unfinished_stages(lake: Lake, audit: bool = False) -> tuple[Stage, ...]:
     """The stages that must still run for everything to follow from the stored Bronze table.
 
     They start at the first one with an output that is absent, half written or not newer than the
@@ -75,14 +75,15 @@ def unfinished_stages(lake: Lake) -> tuple[Stage, ...]:
     """
     lake.require("raw")
     previous_end = lake.finished_at("raw")
-    for index, stage in enumerate(STAGES_AFTER_INGEST):
+    stages = (*STAGES_AFTER_INGEST, AUDIT_STAGE) if audit else STAGES_AFTER_INGEST
+    for index, stage in enumerate(stages):
         ends = [lake.finished_at(table) for table in stage.outputs]
         if None in ends or min(ends) <= previous_end:
-            return STAGES_AFTER_INGEST[index:]
+            return stages[index:]
         previous_end = max(ends)
     return ()
 
 
-def resume(lake: Lake) -> dict[str, float]:
+def resume(lake: Lake, audit: bool = False) -> dict[str, float]:
     """Finish a stopped run from the stored layers, without ingesting again."""
-    return run_stages(lake, unfinished_stages(lake))
+    return run_stages(lake, unfinished_stages(lake, audit))

@@ -16,7 +16,8 @@ def in_file_order(scan: DataFrame) -> DataFrame:
 
     `row_seq` comes first and `SOURCE_FILE` last. Only the sizes of the splits are sorted, not the rows.
     """
-    split = F.struct("_metadata.file_path", "_metadata.file_block_start")
+    metadata = scan.metadataColumn("_metadata")
+    split = F.struct(metadata["file_path"].alias("file_path"), metadata["file_block_start"])
     row = F.struct("*").cast(vacate(scan, "row_seq").schema)
     rows = scan.select(row.alias("row"), split.alias("split"), F.monotonically_increasing_id().alias("place"))
     rows = materialize(rows)

@@ -186,7 +186,7 @@ def test_resume_replaces_stale_and_half_written_tables(spark, copied):
     assert main(["resume", "--lake", copied.root]) == 0
     assert copied.finished_at("raw") == landed
     assert rows_of(receipts.visit_totals(copied)) == [("QUEENS", 2024, 1, 1, 12, 0)]
-    assert run.unfinished_stages(copied) == ()
+    assert run.unfinished_stages(copied, audit=True) == ()
 
 
 def test_publishing_twice_equals_publishing_once(spark, built, tmp_path):
