@@ -49,7 +49,7 @@ def assign_shards(
 
     Each shard's total `size` is within a slack of the mean: `tolerance` times the mean, or the largest
     record if that is more. The rows of a `group` are neighbours, and are parted only if together they
-    exceed the slack. No task sorts more than `rows_per_task` rows, however large a group is.
+    exceed the slack. Ranges are sorted apart, and none has more than `rows_per_task` rows, whatever the groups.
 
     A size that is null or below 1 counts as 1. Null is a group and an id like any other. Rows that tie in
     both each get a place of their own, in the order of the input. With fewer records than shards some
