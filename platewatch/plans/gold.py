@@ -30,6 +30,7 @@ from platewatch.schema import (
 )
 from platewatch.session import run_together
 from platewatch.sources.tables import read_citations
+from platewatch.storage.workspace import materialize
 from platewatch.storage.writers import Written, write_parquet
 
 # The Silver columns that the fact table is made from.
@@ -118,8 +119,8 @@ class StarSchema:
 
     @cached_property
     def busy_restaurants(self) -> DataFrame:
-        """The permits to split in a join by restaurant, found from that one column."""
-        return hot_keys(self.rows, ["camis"])
+        """The permits to split in a join by restaurant, found in one scan of that column."""
+        return materialize(hot_keys(self.rows, ["camis"]))
 
 
 def build_gold(lake: Lake, tables: tuple[str, ...] = GOLD_TABLES) -> list[Written]:

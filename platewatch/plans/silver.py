@@ -14,7 +14,6 @@ from platewatch.plans.cleaning import clean, score_outcome
 from platewatch.plans.lake import Lake
 from platewatch.schema import BOROUGHS, CLEANED_TYPES, COMPUTED_COLUMNS, DATA_COLUMNS, REQUIRED_COLUMNS, origin_columns
 from platewatch.sources import csv_exports
-from platewatch.storage.workspace import materialize
 from platewatch.storage.writers import Written, write_parquet
 
 
@@ -43,11 +42,10 @@ def build_silver_from_exports(lake: Lake, exports: DataFrame, max_columns: int =
     Files that fail validation add nothing, and are listed in the quarantine with their reason. More
     than `max_columns` different names in the others are an error.
     """
-    verdicts = materialize(csv_exports.check_files(exports, REQUIRED_COLUMNS))
+    verdicts, records = csv_exports.check_and_read(exports, REQUIRED_COLUMNS)
     write_parquet(verdicts.where(F.col("status") != "ok"), lake.path("rejected_exports"))
     names = discover_names(verdicts.where(F.col("status") == "ok").select(F.explode("names"), "file_id"), max_columns)
-    raw = raw_table(csv_exports.accepted_rows(exports, REQUIRED_COLUMNS), sorted({*names, *DATA_COLUMNS}))
-    return build_silver(lake, raw)
+    return build_silver(lake, raw_table(records, sorted({*names, *DATA_COLUMNS})))
 
 
 def write_partitioned(silver: DataFrame, path: str) -> Written:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from platewatch.functions.text import normalize_header, null_if_missing
 from platewatch.operators.profiling import inferred_type
+from platewatch.storage.workspace import materialize
 
 LARGE_FILE_BYTES = 2**20
 
@@ -31,16 +32,7 @@ def check_files(exports: DataFrame, required: Sequence[str]) -> DataFrame:
     the header), 'empty', 'bad_names' (names that are empty or clash once normalised),
     'missing_columns' and 'ok'. Short records are allowed. A malformed file has no counts.
     """
-    status = F.col("status")
-    readable = status != "malformed"
-    return _judged(exports, required).select(
-        "file_id",
-        "status",
-        F.when(readable, F.greatest(F.size("lines") - 1, F.lit(0))).cast("bigint").alias("row_count"),
-        F.when(readable, F.size("names")).alias("column_count"),
-        F.when(status == "missing_columns", F.array_join(_absent(required), ",")).alias("missing_columns"),
-        "names",
-    )
+    return _verdicts(_judged(exports, required), required)
 
 
 def header_names(exports: DataFrame, dropped: Sequence[str]) -> DataFrame:
@@ -67,7 +59,7 @@ def header_names(exports: DataFrame, dropped: Sequence[str]) -> DataFrame:
 
 def column_types(exports: DataFrame, required: Sequence[str]) -> DataFrame:
     """For each column of each accepted file, the type that all its values fit, and how many it has."""
-    cells = _accepted_records(exports, required).select("file_id", F.inline(F.arrays_zip("names", "fields")))
+    cells = _accepted_records(_judged(exports, required)).select("file_id", F.inline(F.arrays_zip("names", "fields")))
     values = cells.withColumn("value", null_if_missing(F.col("fields")))
     return values.groupBy("file_id", F.col("names").alias("column_name")).agg(
         inferred_type(F.col("value")).alias("inferred_type"),
@@ -76,13 +68,15 @@ def column_types(exports: DataFrame, required: Sequence[str]) -> DataFrame:
     )
 
 
-def accepted_rows(exports: DataFrame, required: Sequence[str]) -> DataFrame:
-    """The records of the accepted files as `file_id`, `record_no` (from 1) and a `record` map.
+def check_and_read(exports: DataFrame, required: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """`check_files`, and the records of the accepted files, from cutting up and judging each file once.
 
-    The map's keys are the normalised names. A field that a short record lacks is null.
+    The records have `file_id`, `record_no` (from 1) and a `record` map whose keys are the normalised names.
+    A field that a short record lacks is null.
     """
-    record = F.map_from_entries(F.arrays_zip("names", "fields"))
-    return _accepted_records(exports, required).select("file_id", "record_no", record.alias("record"))
+    judged = materialize(_judged(exports, required))
+    record = F.map_from_entries(F.arrays_zip("names", "fields")).alias("record")
+    return materialize(_verdicts(judged, required)), _accepted_records(judged).select("file_id", "record_no", record)
 
 
 def field_count(record: Column) -> Column:
@@ -95,26 +89,39 @@ def ends_in_quotes(line: Column) -> Column:
     return line.rlike(rf'\A\ufeff?+(?:{_FIELD},)*+"(?:[^"]++|"")*+\z')
 
 
-def _accepted_records(exports: DataFrame, required: Sequence[str]) -> DataFrame:
+def _verdicts(judged: DataFrame, required: Sequence[str]) -> DataFrame:
+    status = F.col("status")
+    readable = status != "malformed"
+    return judged.select(
+        "file_id",
+        "status",
+        F.when(readable, F.greatest(F.size("lines") - 1, F.lit(0))).cast("bigint").alias("row_count"),
+        F.when(readable, F.size("names")).alias("column_count"),
+        F.when(status == "missing_columns", F.array_join(_absent(required), ",")).alias("missing_columns"),
+        "names",
+    )
+
+
+def _accepted_records(judged: DataFrame) -> DataFrame:
     """Each accepted record's `fields` and `names`. Those of a large file are first dealt out to many tasks."""
-    is_large = F.octet_length("content") > LARGE_FILE_BYTES
-    small, large = (_accepted_lines(exports.where(wanted), required) for wanted in (~is_large, is_large))
+    small, large = (_accepted_lines(judged.where(wanted)) for wanted in ("NOT is_large", "is_large"))
     lines = small.union(large.repartition("file_id", "record_no"))
     return lines.withColumn("fields", _fields(F.col("line")))
 
 
-def _accepted_lines(exports: DataFrame, required: Sequence[str]) -> DataFrame:
+def _accepted_lines(judged: DataFrame) -> DataFrame:
     # A filter on the status would be pushed below the projections, and parse each file again there.
     accepted = F.when(F.col("status") == "ok", F.col("lines"))
     numbered = F.posexplode(accepted).alias("record_no", "line")
-    return _judged(exports, required).select("file_id", "names", numbered).where(F.col("record_no") > 0)
+    return judged.select("file_id", "names", numbered).where(F.col("record_no") > 0)
 
 
 def _judged(exports: DataFrame, required: Sequence[str]) -> DataFrame:
     """Each file's `lines` (the text of each record, header first), its `header`, `names` and `status`."""
     lines = F.regexp_extract_all(F.coalesce("content", F.lit("")), F.lit(_NEXT_RECORD), 1)
+    is_large = F.zeroifnull(F.octet_length("content")) > LARGE_FILE_BYTES
     parsed = (
-        exports.select("file_id", lines.alias("lines"))
+        exports.select("file_id", is_large.alias("is_large"), lines.alias("lines"))
         .withColumn("header", F.coalesce(_fields(F.get("lines", 0)), F.array().cast("array<string>")))
         .withColumn("names", F.transform("header", normalize_header))
     )

@@ -10,7 +10,7 @@ from platewatch.functions.text import MISSING_TOKENS
 from platewatch.plans.queries import exports_to_silver
 from platewatch.plans.silver import build_silver_from_exports
 from platewatch.schema import COMPUTED_COLUMNS, DATA_COLUMNS
-from platewatch.sources.csv_exports import accepted_rows, check_files
+from platewatch.sources.csv_exports import check_and_read, check_files
 from platewatch.sources.queries import export_header_names, export_infer_types, export_validate
 from tests import brute_force
 from tests.builders import export_table
@@ -74,7 +74,7 @@ def test_every_short_text_is_cut_as_the_csv_module_cuts_it(spark):
         check_files(exports, ["camis"]).select("file_id", "status"), [(e.file_id, e.status) for e in expected]
     )
     assert_same_rows(
-        accepted_rows(exports, []).select("file_id", "record_no", "record.x", "record.y"),
+        check_and_read(exports, [])[1].select("file_id", "record_no", "record.x", "record.y"),
         [
             (e.file_id, number, *(record + [None])[:2])
             for e in expected
@@ -86,13 +86,13 @@ def test_every_short_text_is_cut_as_the_csv_module_cuts_it(spark):
 
 def test_text_after_a_closing_quote_and_a_lone_carriage_return_are_kept(spark):
     exports = spark.createDataFrame(export_table('x,y\n"a,"b,c\rd'))
-    assert rows_of(accepted_rows(exports, []).select("record.x", "record.y")) == [("a,b", "c\rd")]
+    assert rows_of(check_and_read(exports, [])[1].select("record.x", "record.y")) == [("a,b", "c\rd")]
 
 
 def test_a_large_file_is_read_whole_by_many_tasks(strained):
     value = 'x",\n' * 300_000
     exports = strained.createDataFrame(export_table('x\n"' + value.replace('"', '""') + '"' + "\nshort" * 100))
-    rows = accepted_rows(exports, []).select("record_no", "record.x", F.spark_partition_id())
+    rows = check_and_read(exports, [])[1].select("record_no", "record.x", F.spark_partition_id())
     _, values, tasks = zip(*sorted(rows_of(rows)))
     assert list(values) == [value] + ["short"] * 100 and len(set(tasks)) > 1
 
