@@ -11,6 +11,7 @@ import re
 import string
 from collections.abc import Callable
 from dataclasses import dataclass
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -27,6 +28,7 @@ from platewatch.llm.ragged import bounds, from_binary, pick, sums, to_binary
 _END = 2**31 - 1
 _NO_RANK, _STALE_RANK = 2**32 - 1, 2**32 - 2
 _CHUNKS_PER_BLOCK = 20_000
+_NO_MODEL = {"type": "BPE", "vocab": {}, "merges": []}
 
 # Unicode white space, which the split patterns of tokenizers take in runs.
 _SPACES = [*range(0x9, 0xE), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
@@ -186,17 +188,19 @@ class BytePairEncoder:
 
 def load_encoder(path: str) -> BytePairEncoder:
     """Read a byte-level BPE vocabulary in the JSON format of `tokenizers`. Executors need not see the file."""
-    tokenizer = Tokenizer.from_file(path)
-    described = json.loads(tokenizer.to_str())
+    described = json.loads(Path(path).read_bytes())
     model, added = described["model"], described["added_tokens"]
     steps = _steps(described["normalizer"], "normalizers") + _steps(described["pre_tokenizer"], "pretokenizers")
     options = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")]
     options += [token[name] for token in added for name in ("single_word", "lstrip", "rstrip", "normalized")]
-    if model["type"] != "BPE" or not steps or steps[-1]["type"] != "ByteLevel" or any(options):
+    if "merges" not in model or not steps or steps[-1]["type"] != "ByteLevel" or any(options):
         raise SettingsError(f"{path} is not a plain byte-level BPE vocabulary.")
 
+    # The library is needed for its split rules alone, so it is spared the vocabulary.
+    tokenizer = Tokenizer.from_str(json.dumps(described | {"model": _NO_MODEL, "added_tokens": []}))
     ids = model["vocab"]
-    triples = np.array([(ids[a], ids[b], ids[a + b]) for a, b in model["merges"]], np.int32).reshape(-1, 3)
+    pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
+    triples = np.fromiter(((ids[a], ids[b], ids[a + b]) for a, b in pairs), (np.int32, 3))
     left, right, results = np.ascontiguousarray(triples.T)
     ranks, made_at = np.arange(len(results)), np.full(max(ids.values()) + 1, -1)
     np.maximum.at(made_at, results, ranks)
@@ -208,7 +212,7 @@ def load_encoder(path: str) -> BytePairEncoder:
     return BytePairEncoder(
         Merges(pd.Index(_pair_key(left, right)), results),
         byte_ids=np.array([ids[letter] for letter in letters], np.int32),
-        last_byte_ids=np.array([ids[letter + (model["end_of_word_suffix"] or "")] for letter in letters], np.int32),
+        last_byte_ids=np.array([ids[letter + (model.get("end_of_word_suffix") or "")] for letter in letters], np.int32),
         special_ids={token["content"]: token["id"] for token in added},
         normalizer=tokenizer.normalizer,
         pre_tokenizer=tokenizer.pre_tokenizer,
