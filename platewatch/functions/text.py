@@ -39,6 +39,7 @@ MISSING_TOKENS = (
 # A length check spares longer values, such as free text, the lookup among the tokens.
 LONGEST_MISSING_TOKEN = max(map(len, MISSING_TOKENS))
 
+_CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
 _NAME_GAP = f"[{PADDING}]+"
 _NAME_NOISE = "[^a-z0-9_]"
 
@@ -77,11 +78,11 @@ def match_key(text: Column) -> Column:
 
 
 def title_case(text: Column) -> Column:
-    """Capitalise each run of letters, so that 'not-critical' gives 'Not-Critical'.
+    """Title-case each run of cased letters, so that 'not-critical' gives 'Not-Critical' and 'ßa' gives 'Ssa'.
 
     `initcap` starts a word only after a space, so text with other separators is cut into runs first.
     """
-    runs = F.regexp_extract_all(text, F.lit(r"\p{L}+|\P{L}+"), 0)
+    runs = F.regexp_extract_all(text, F.lit(f"[{_CASED}]+|[^{_CASED}]+"), 0)
     by_runs = F.array_join(F.transform(runs, lambda run: F.initcap(run)), "")
     return F.when(text.rlike(r"^[A-Za-z ]*+\z"), F.initcap(text)).otherwise(by_runs)
 

@@ -38,7 +38,8 @@ SELECT p.* REPLACE (
     CASE WHEN s.cuisine_description NOT IN ('', 'NAN', 'None', 'nan') THEN s.cuisine_description END
         AS cuisine_description,
     CASE WHEN s.critical_flag = '' THEN '' ELSE array_to_string(
-        [upper(run[1]) || lower(run[2:]) FOR run IN regexp_extract_all(s.critical_flag, '\pL+|\PL+')], ''
+        [upper(run[1]) || lower(run[2:])
+         FOR run IN regexp_extract_all(s.critical_flag, '[\p{Lu}\p{Ll}\p{Lt}]+|[^\p{Lu}\p{Ll}\p{Lt}]+')], ''
     ) END AS critical_flag,
     scores.whole AS score,
     CASE WHEN d.inspection_date::DATE <> DATE '1900-01-01' THEN d.inspection_date END AS inspection_date,

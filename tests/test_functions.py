@@ -120,3 +120,8 @@ def test_calendar_ignores_the_time_zone(apply):
 def test_digest_tells_apart_nulls_and_borders(spark):
     rows = frame(spark, a=["ab", "a", None, "", "null", "ab", 'a","b'], b=["", "b", "ab", "ab", "ab", None, None])
     assert rows.select(row_digest(["a", "b"])).distinct().count() == 7
+
+
+def test_title_case_follows_the_full_unicode_rules(apply):
+    flags = ["ßa", "ǆ", "aǅ", "中a", "aאb", "ﬁN", "ΟΔΟΣ", "ΑΣ", "aİ", "e\u0301a", "ªB", "o'NEIL\tx", "ŉa", "ⅷa"]
+    assert apply(text.title_case, flags) == [flag.title() for flag in flags]
