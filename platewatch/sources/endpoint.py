@@ -6,8 +6,9 @@ import math
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -15,7 +16,7 @@ from platewatch.errors import DownloadError, SettingsError
 from platewatch.operators.records import records_to_table
 from platewatch.sources.json_pages import page_records
 from platewatch.sources.paging import LOG_SCHEMA, Endpoint, Pager
-from platewatch.sources.request_log import HTTP_OK, MAX_ATTEMPTS
+from platewatch.sources.request_log import HTTP_OK, MAX_ATTEMPTS, OUTCOME_COLUMNS, with_outcomes
 from platewatch.storage import files
 from platewatch.storage.workspace import new_folder
 
@@ -28,6 +29,29 @@ DEFAULT_CONNECTIONS = 8
 RECORDS_PER_LOG_FILE = 50_000
 
 
+class Progress(NamedTuple):
+    """One request of a running download: a row of `Pulls.progress`, with the `cause` of a failure in words."""
+
+    pull_id: int
+    page_offset: int
+    attempt: int
+    http_status: int | None
+    outcome: str
+    wait_seconds: int
+    page_records: int | None
+    records_so_far: int
+    cause: str | None
+
+
+def log_progress(step: Progress) -> None:
+    """Write a request to the program's log, as a warning if it failed."""
+    state = f"Offset {step.page_offset}, attempt {step.attempt}: {step.outcome}, {step.records_so_far} records so far"
+    if step.cause:
+        logger.warning("%s; waited %d s after %s", state, step.wait_seconds, step.cause)
+    else:
+        logger.info("%s", state)
+
+
 @dataclass(frozen=True)
 class PagedDownload:
     """The settings of a download. They are checked when it is made, before any request.
@@ -36,6 +60,7 @@ class PagedDownload:
     wave, each of `connections` tasks takes every n-th page, `pages_per_task` of them, and stops at the
     first one that is not full. That bounds the load on the endpoint and wastes at most one page for
     each task. Every wave is stored, so losing an executor repeats one task's requests and no more.
+    After each wave, `report` is told of its requests in order, up to the one that ends the download.
     """
 
     endpoint: Endpoint
@@ -43,6 +68,7 @@ class PagedDownload:
     connections: int = DEFAULT_CONNECTIONS
     pages_per_task: int = 64
     wait: Callable[[float], None] = time.sleep
+    report: Callable[[Progress], None] = log_progress
 
     def __post_init__(self) -> None:
         for name in ("page_size", "connections", "pages_per_task"):
@@ -55,15 +81,16 @@ class PagedDownload:
 
         Raises `DownloadError` if a page before that fails four times or has an unreadable body.
         """
-        folder = new_folder(spark, "download")
+        folder, records = new_folder(spark, "download"), 0
         for wave in itertools.count():
-            end_offset = _end_offset(self._fetch_wave(spark, wave, folder))
-            if end_offset is not None:
-                logger.info("The download ended with page %d", end_offset // self.page_size + 1)
-                log = spark.read.parquet(folder).where(F.col("page_offset") <= end_offset)
-                return log.select(F.lit(pull_id).cast("bigint").alias("pull_id"), *LOG_SCHEMA.names)
-            pages = (wave + 1) * self.connections * self.pages_per_task
-            logger.info("Downloaded %d records in %d pages so far", pages * self.page_size, pages)
+            for request in _outcomes(self._fetch_wave(spark, wave, folder)):
+                records += request.page_records or 0
+                step = Progress(pull_id, records_so_far=records, **request.asDict())
+                self.report(step)
+                _refuse_lost_page(step)
+                if step.outcome == "last_page":
+                    log = spark.read.parquet(folder).where(F.col("page_offset") <= step.page_offset)
+                    return log.select(F.lit(pull_id).cast("bigint").alias("pull_id"), *LOG_SCHEMA.names)
 
     def table(self, spark: SparkSession, keys: Sequence[str]) -> DataFrame:
         """Download the table: each record's `page_offset`, `position`, `attempts` and values of `keys`."""
@@ -83,17 +110,17 @@ class PagedDownload:
         return spark.read.schema(schema).parquet(path)
 
 
-def _end_offset(requests: DataFrame) -> int | None:
-    """The offset of the first short page among the requests, or None if all pages are full."""
-    is_last_try = (F.col("http_status") == HTTP_OK) | (F.col("attempt") == MAX_ATTEMPTS)
-    not_full = requests.where(is_last_try & (F.zeroifnull("records") < F.col("page_limit")))
-    failure = F.when(F.isnull("http_status"), F.concat_ws(": ", F.lit("a network failure"), "body")).alias("failure")
-    end = not_full.select("page_offset", "http_status", "records", failure).orderBy("page_offset").first()
-    if end is None:
-        return None
-    if end.http_status != HTTP_OK:
-        cause = end.failure or f"status {end.http_status}"
-        raise DownloadError(f"The page at offset {end.page_offset} failed {MAX_ATTEMPTS} times, last with {cause}")
-    if end.records is None:
-        raise DownloadError(f"The page at offset {end.page_offset} is not a JSON array of objects")
-    return end.page_offset
+def _outcomes(wave: DataFrame) -> list[Row]:
+    """What came of a wave's requests, in order and without their pages. The settings bound their number."""
+    status = F.col("http_status")
+    cause = F.when(status.isNull(), F.concat_ws(": ", F.lit("a network failure"), "body"))
+    cause = cause.when(status != HTTP_OK, F.concat(F.lit("status "), status)).alias("cause")
+    return sorted(with_outcomes(wave).select("page_offset", "attempt", *OUTCOME_COLUMNS, cause).collect())
+
+
+def _refuse_lost_page(step: Progress) -> None:
+    page = f"The page at offset {step.page_offset}"
+    if step.cause and step.attempt == MAX_ATTEMPTS:
+        raise DownloadError(f"{page} failed {MAX_ATTEMPTS} times, last with {step.cause}")
+    if step.outcome == "bad_page":
+        raise DownloadError(f"{page} is not a JSON array of objects")

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 
 from platewatch.sources.json_pages import parse_page
-from platewatch.sources.request_log import HTTP_OK, MAX_ATTEMPTS
+from platewatch.sources.request_log import HTTP_OK, MAX_ATTEMPTS, RETRY_SECONDS
 
 # This module travels with each job, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -89,7 +89,7 @@ class Pager:
     def _attempts(self, offset: int) -> Iterator[dict]:
         for attempt in range(1, MAX_ATTEMPTS + 1):
             if attempt > 1:
-                self.wait(2 ** (attempt - 1))
+                self.wait(RETRY_SECONDS[attempt - 2])
             status, body = self.endpoint.request(self.page_size, offset)
             records = parse_page(body) if status == HTTP_OK else None
             yield {

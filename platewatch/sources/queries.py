@@ -13,6 +13,11 @@ def api_pull_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return Pulls(read_request_log(spark, data_dir), REQUIRED_COLUMNS, census_only=True).status()
 
 
+def download_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each download request by request: the records so far, the cause of each failure and the wait after it."""
+    return Pulls(read_request_log(spark, data_dir), REQUIRED_COLUMNS, census_only=True).progress()
+
+
 def api_record_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys of the downloaded records: how often each occurs, and with what kinds of value."""
     return Pulls(read_request_log(spark, data_dir), REQUIRED_COLUMNS, census_only=True).key_usage()

@@ -14,13 +14,35 @@ from pyspark.sql import functions as F
 from platewatch.errors import SettingsError
 from platewatch.functions.aggregates import sum_or_zero
 from platewatch.operators.joins import broadcast_if_small, lookup_join
+from platewatch.operators.ordered import running, total
 from platewatch.sources.json_pages import decode_page
 from platewatch.storage.workspace import materialize, new_folder
 
-MAX_ATTEMPTS = 4
+RETRY_SECONDS = (2, 4, 8)
+MAX_ATTEMPTS = len(RETRY_SECONDS) + 1
 HTTP_OK = 200
 REQUEST_KEY = ("pull_id", "page_offset", "attempt")
 VALUE_KINDS = ("string", "null", "nested", "other")
+OUTCOME_COLUMNS = ("http_status", "outcome", "wait_seconds", "page_records")
+
+
+def with_outcomes(requests: DataFrame) -> DataFrame:
+    """Add each request's `outcome`, the `wait_seconds` before its retry and the `page_records` that it brought.
+
+    The outcome is 'network_error', 'http_error', 'bad_page', 'last_page' or 'page'. The requests need
+    the number of `records` in their body, which is null where that is unreadable.
+    """
+    status, records, attempt = F.col("http_status"), F.col("records"), F.col("attempt")
+    outcome = (
+        F.when(status.isNull(), "network_error")
+        .when(status != HTTP_OK, "http_error")
+        .when(records.isNull() | (F.col("page_limit") < 1), "bad_page")
+        .when(records < F.col("page_limit"), "last_page")
+        .otherwise("page")
+    )
+    wait = F.when(~status.eqNullSafe(HTTP_OK), F.get(F.lit(list(RETRY_SECONDS)), attempt - 1))
+    brought = F.when(outcome.isin("page", "last_page"), records.cast("bigint"))
+    return requests.withColumns({"outcome": outcome, "wait_seconds": F.zeroifnull(wait), "page_records": brought})
 
 
 class Pulls:
@@ -45,6 +67,20 @@ class Pulls:
         """
         return self._verdicts.drop("end_offset")
 
+    def progress(self) -> DataFrame:
+        """Each pull request by request, as in `with_outcomes` and with its `records_so_far`, whatever its status.
+
+        Attempts after a page's answer and pages after the pull's end are left out, and repeated rows count once.
+        """
+        ends = self._verdicts.select("pull_id", "end_offset")
+        pages = self._pages.select("pull_id", "page_offset", F.coalesce("attempt", F.lit(MAX_ATTEMPTS)).alias("tries"))
+        walked = lookup_join(pages, ends, ["pull_id"], spread_by=["page_offset"])
+        walked = walked.where("end_offset IS NULL OR page_offset <= end_offset")
+        requests = self._requests.select(*REQUEST_KEY, "page_limit", "http_status", "census.records")
+        counted = requests.join(walked, ["pull_id", "page_offset"]).where("attempt BETWEEN 1 AND tries")
+        outcomes = with_outcomes(counted.dropDuplicates(REQUEST_KEY)).select(*REQUEST_KEY, *OUTCOME_COLUMNS)
+        return running(outcomes, ["pull_id"], ["page_offset", "attempt"], records_so_far=total(F.col("page_records")))
+
     def accepted_pages(self) -> DataFrame:
         """The pages of the pulls that are 'ok', up to their short page, each with its census."""
         ends = self._verdicts.where(F.col("status") == "ok").select("pull_id", "end_offset")
@@ -77,15 +113,15 @@ class Pulls:
 
     @cached_property
     def _requests(self) -> DataFrame:
-        """The stored log, with a unique `log_row` and the answers decoded. Failed requests have no attempt."""
+        """The stored log, with a unique `log_row` and the answers decoded."""
         spark = self._log.sparkSession
         is_answer = (F.col("http_status") == HTTP_OK) & F.col("attempt").between(1, MAX_ATTEMPTS)
         page = decode_page(F.when(is_answer, F.col("body")), with_content=not self._census_only)
         requests = self._log.select(
-            "pull_id",
-            "page_offset",
-            F.when(is_answer, F.col("attempt")).alias("attempt"),
+            *REQUEST_KEY,
             "page_limit",
+            "http_status",
+            is_answer.alias("is_answer"),
             page["census"].alias("census"),
             page["content"].alias("content"),
         ).withColumn("log_row", F.monotonically_increasing_id())
@@ -97,7 +133,8 @@ class Pulls:
     @cached_property
     def _pages(self) -> DataFrame:
         """One row for each page asked for: its first answer, and why the pull would end there, if so."""
-        pages = self._requests.groupBy("pull_id", "page_offset").agg(
+        answers = self._requests.withColumn("attempt", F.when(F.col("is_answer"), F.col("attempt")))
+        pages = answers.groupBy("pull_id", "page_offset").agg(
             F.min_by("log_row", "attempt").alias("log_row"),
             F.min("attempt").alias("attempt"),
             F.min_by("page_limit", "attempt").alias("page_limit"),
