@@ -5,11 +5,14 @@ from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from platewatch.operators.profiling import null_share
-from platewatch.plans.lake import AUDIT_TABLES, Lake
+from platewatch.operators.columns import fill_absent
+from platewatch.operators.profiling import measure, null_share
+from platewatch.operators.records import union_batches
+from platewatch.plans.lake import AUDIT_TABLES, GOLD_TABLES, Lake
 from platewatch.quality import audit, keys
-from platewatch.schema import content_columns
+from platewatch.schema import DATA_COLUMNS, VISIT_KEY, content_columns, origin_columns
 from platewatch.session import run_together
 from platewatch.storage.writers import Written, write_parquet
 
@@ -19,15 +22,15 @@ logger = logging.getLogger(__name__)
 def build_audit(lake: Lake, tables: Sequence[str] = AUDIT_TABLES) -> list[Written]:
     """Replace the audit tables, side by side, from the stored layers. Broken Gold keys are an error.
 
-    The lineage's `run_id` names the ingest from which the layers were built, so a repeated audit keeps it.
+    So is an absent layer, which names the stage to run first. The layers themselves are only read.
     """
-    lake.require("fact_inspections")
-    raw, silver = lake.read("raw"), lake.read("silver")
+    lake.require("raw", "silver", *GOLD_TABLES)
+    raw, silver = lake.read("raw"), _whole_silver(lake)
     jobs: dict[str, Callable[[], DataFrame]] = {
         "cleaning_audit": partial(audit.cleaning_audit, raw),
         "null_share": partial(null_share, silver, content_columns(silver.columns)),
         "excluded_rows": partial(audit.excluded_rows, raw),
-        "visit_lineage": partial(audit.visit_lineage, raw, run_id=f"ingest-{lake.finished_at('raw')}"),
+        "visit_lineage": partial(audit.visit_lineage, raw, run_id=run_id(lake)),
         "key_checks": partial(keys.check_keys, lake),
     }
 
@@ -38,3 +41,47 @@ def build_audit(lake: Lake, tables: Sequence[str] = AUDIT_TABLES) -> list[Writte
     if "cleaning_audit" in tables:
         logger.info("Cleaning: %s", dict(lake.read("cleaning_audit").collect()))
     return written
+
+
+def audit_run(lake: Lake) -> DataFrame:
+    """Write the audit tables of a stored run, and sum them up as `section`, `item`, `value` and `run_id`.
+
+    'cleaning' counts the effect of each rule, 'nulls' the nulls of each Silver column, 'excluded' the Bronze
+    rows left out for each reason, 'keys' the unmatched rows of each lookup between Gold tables, and 'lineage'
+    the rows and visits that are traced. An item with nothing to count has the value 0.
+    """
+    build_audit(lake)
+    by_reason = {reason: F.count_if(F.col("reason") == reason) for reason in audit.EXCLUSION_REASONS}
+    sections = {
+        "cleaning": lake.read("cleaning_audit"),
+        "nulls": _null_counts(lake),
+        "excluded": measure(lake.read("excluded_rows"), by_reason),
+        "keys": lake.read("key_checks").select("check_name", "unmatched"),
+        "lineage": _traced(lake.read("visit_lineage")),
+    }
+    summary = union_batches(
+        counts.toDF("item", "value").select(F.lit(name).alias("section"), "*") for name, counts in sections.items()
+    )
+    return summary.withColumn("run_id", F.lit(run_id(lake)))
+
+
+def run_id(lake: Lake) -> str:
+    """The name of the ingest from which the layers were built, so a repeated audit keeps it."""
+    return f"ingest-{lake.finished_at('raw')}"
+
+
+def _whole_silver(lake: Lake) -> DataFrame:
+    """A known column that the source never sent counts as null."""
+    return fill_absent(lake.read("silver"), DATA_COLUMNS)
+
+
+def _null_counts(lake: Lake) -> DataFrame:
+    names = F.explode(F.lit(content_columns(_whole_silver(lake).columns))).alias("column_name")
+    counts = lake.spark.range(1).select(names).join(lake.read("null_share"), "column_name", "left")
+    return counts.select("column_name", F.zeroifnull("null_count"))
+
+
+def _traced(lineage: DataFrame) -> DataFrame:
+    origin = origin_columns(lineage.columns)
+    known_by = {"bronze_rows": origin, "silver_rows": [f"silver_{name}" for name in origin], "visits": VISIT_KEY}
+    return measure(lineage, {item: F.count_distinct(*key) for item, key in known_by.items()})

@@ -15,6 +15,9 @@ from platewatch.plans.cleaning import clean, stated_borough
 from platewatch.schema import COMPUTED_COLUMNS, DATA_COLUMNS, VISIT_KEY, content_columns, origin_columns
 from platewatch.storage.workspace import materialize
 
+# Why a row may not count in the fact table. The first that applies is its reason.
+EXCLUSION_REASONS = ("duplicate", "placeholder_date", "missing_date", "bad_date", "no_camis", "no_type")
+
 # The columns in which cleaning can make a null.
 _NULLABLE_BY_RULE = ("inspection_date", "grade_date", "record_date", "score", "cuisine_description", "dba", "zipcode")
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from platewatch.operators import profiling, sketches
 from platewatch.operators.columns import null_missing_values
-from platewatch.plans.audit import build_audit
+from platewatch.plans.audit import audit_run, build_audit
+from platewatch.plans.bronze import land_downloads
 from platewatch.plans.cleaning import clean
 from platewatch.plans.gold import StarSchema, build_gold
 from platewatch.plans.lake import Lake
@@ -14,7 +15,7 @@ from platewatch.plans.run import build_from_raw
 from platewatch.plans.silver import build_silver
 from platewatch.quality import audit, consistency, keys
 from platewatch.schema import DATA_COLUMNS, VISIT_FIELDS, VISIT_KEY, content_columns
-from platewatch.sources.tables import read_citations, read_updates
+from platewatch.sources.tables import read_citations, read_request_log, read_updates
 from platewatch.storage.writers import write_csv, write_parquet
 
 CATEGORY_COLUMNS = (
@@ -75,6 +76,15 @@ def visit_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read("visit_lineage")
 
 
+def lake_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the three layers from the logged downloads, audit them, and return the counts of the audit."""
+    lake = Lake.fresh(spark)
+    land_downloads(lake, read_request_log(spark, data_dir))
+    build_silver(lake)
+    build_gold(lake)
+    return audit_run(lake)
+
+
 def visit_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visits whose rows disagree on the action, score, grade or grade date."""
     return consistency.visit_conflicts(StarSchema.of_snapshot(spark, data_dir).silver(*VISIT_KEY, *VISIT_FIELDS))
