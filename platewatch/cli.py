@@ -64,7 +64,9 @@ def _ingest(arguments: argparse.Namespace) -> Callable[[Lake], object]:
         return lambda lake: bronze.land_files(lake, lake.spark.read.parquet(arguments.parquet))
     if arguments.csv:
         return lambda lake: bronze.land_table(lake, read_csv_checked(lake.spark, arguments.csv))
-    raise SettingsError("Ingesting needs one of --endpoint, --request-log, --parquet and --csv")
+    if arguments.csv_folder:
+        return partial(bronze.land_csv_folder, folder=arguments.csv_folder)
+    raise SettingsError("Ingesting needs one of --endpoint, --request-log, --parquet, --csv and --csv-folder")
 
 
 def _refuse_bronze_as_source(lake: Lake, source: str | None) -> None:
@@ -116,7 +118,8 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--endpoint", help="URL of a JSON endpoint that takes $limit and $offset")
     source.add_argument("--request-log", help="Parquet log of paged downloads made earlier")
     source.add_argument("--parquet", help="Parquet table of raw citations")
-    source.add_argument("--csv", help="CSV file or folder of raw citations")
+    source.add_argument("--csv", help="CSV file or folder of raw citations, with one header; a damaged file stops all")
+    source.add_argument("--csv-folder", help="CSV downloads with differing headers; damaged files are quarantined")
     running.add_argument("--page-size", type=int, default=DEFAULT_PAGE_SIZE, help="records in one request")
     running.add_argument("--connections", type=int, default=DEFAULT_CONNECTIONS, help="requests at one time")
     stage_names = ["ingest", *[stage.name for stage in (*STAGES_AFTER_INGEST, AUDIT_STAGE)]]

@@ -5,15 +5,17 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewatch.errors import DataError
+from platewatch.errors import DataError, SettingsError
 from platewatch.functions.rows import column
 from platewatch.functions.text import normalize_name
 from platewatch.operators.columns import vacate, validate_table
 from platewatch.operators.records import MAX_COLUMNS, discover_names, records_to_table
 from platewatch.plans.lake import Lake
-from platewatch.schema import COMPUTED_COLUMNS, DATA_COLUMNS, ORIGINS, REQUIRED_COLUMNS
+from platewatch.schema import COMPUTED_COLUMNS, DATA_COLUMNS, ORIGINS, REQUIRED_COLUMNS, origin_columns
+from platewatch.sources.csv_folder import read_csv_folder
 from platewatch.sources.file_order import SOURCE_FILE, in_file_order
 from platewatch.sources.request_log import Pulls
+from platewatch.storage import files
 from platewatch.storage.writers import Written, write_csv, write_parquet
 
 logger = logging.getLogger(__name__)
@@ -30,6 +32,10 @@ def land_table(lake: Lake, raw: DataFrame) -> Written:
         raw = raw.select(*origin, *[column(name) for name in raw.columns if name not in origin])
     else:
         raw = vacate(raw, "row_seq").select(F.monotonically_increasing_id().alias("row_seq"), "*")
+    if origin_columns(raw.columns) != (origin or ["row_seq"]):
+        # The source's first columns would pass for more bookkeeping, so one of them moves to the end.
+        first, second, *others = map(column, raw.columns)
+        raw = raw.select(first, *others, second)
     return write_csv(raw, lake.path("raw"))
 
 
@@ -38,6 +44,27 @@ def land_files(lake: Lake, scan: DataFrame) -> Written:
     return land_table(lake, scan if _own_origin(scan) else in_file_order(scan).drop(SOURCE_FILE))
 
 
+def land_csv_folder(lake: Lake, folder: str, id_pattern: str | None = None, max_columns: int = MAX_COLUMNS) -> Written:
+    """Replace Bronze with the records of a folder's sound CSV files, in file order and matched by column name.
+
+    Bronze gets every column that any of them has. The other files land nothing, and go to the quarantine by
+    path with their reason. If none passes, the old Bronze is kept. `id_pattern` is as in `read_csv_folder`.
+    """
+    spark, bronze = lake.spark, lake.path("raw")
+    if files.lies_within(spark, folder, bronze) or files.lies_within(spark, bronze, folder):
+        raise SettingsError(f"Ingesting would overwrite its own source at {folder}")
+    verdicts, records = read_csv_folder(spark, folder, REQUIRED_COLUMNS, id_pattern)
+    passes = F.col("status") == "ok"
+    reasons = verdicts.where(~passes).select("path", "file_id", "status", "missing_columns")
+    rejected = write_parquet(reasons, lake.path("rejected_files"))
+    if rejected.rows:
+        logger.warning("%d files were rejected; each is listed with its reason in %s", rejected.rows, rejected.path)
+    names = discover_names(verdicts.where(passes).select(F.explode("names"), "path"), max_columns)
+    if not names:
+        raise DataError(f"No file passed validation, so Bronze was left as it is. See {rejected.path}")
+    return write_csv(raw_table(records, names), bronze)
+
+
 def land_downloads(lake: Lake, request_log: DataFrame, max_columns: int = MAX_COLUMNS) -> Written:
     """Replace Bronze with the records of the pulls that ended properly and have the required keys.
 

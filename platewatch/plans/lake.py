@@ -1,7 +1,7 @@
 """The folder in which the pipeline keeps its tables. Stages hand over data only through it."""
 
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,6 +34,7 @@ TABLES = {
     "visit_lineage": TableSpec("gold", "parquet", "audit"),
     "excluded_rows": TableSpec("quarantine", "parquet", "audit"),
     "rejected_pulls": TableSpec("quarantine", "parquet", "ingest"),
+    "rejected_files": TableSpec("quarantine", "parquet", "ingest"),
     "rejected_exports": TableSpec("quarantine", "parquet", "silver"),
 }
 
@@ -50,7 +51,7 @@ class Lake:
             raise SettingsError("The lake needs a root folder")
 
     @classmethod
-    def fresh(cls, spark: SparkSession) -> "Lake":
+    def fresh(cls, spark: SparkSession) -> Self:
         """An empty lake in the shared work folder, for a job that was given no place of its own."""
         return cls(spark, new_folder(spark, "lake"))
 

@@ -41,13 +41,14 @@ COMPUTED_COLUMNS = (
     "computed_region_92fq_4b7q",
 )
 
-# Bookkeeping that says where a row came from: a landed table, a paged download or a CSV export. It gives
-# the rows an order, which settles every "first value" and every tie, and it is never compared when
-# looking for copies. The ingest puts one of these sets in front of the columns of the source.
+# Bookkeeping that says where a row came from: a landed table, a paged download, a CSV export or a folder of
+# them. It gives the rows an order, which settles every "first value" and every tie, and it is never compared
+# when looking for copies. The ingest puts one of these sets in front of the columns of the source.
 TABLE_ORIGIN = {"row_seq": "bigint"}
 DOWNLOAD_ORIGIN = {"pull_id": "bigint", "page_offset": "bigint", "position": "int"}
 EXPORT_ORIGIN = {"file_id": "bigint", "record_no": "int"}
-ORIGINS = (TABLE_ORIGIN, DOWNLOAD_ORIGIN, EXPORT_ORIGIN)
+FOLDER_ORIGIN = TABLE_ORIGIN | EXPORT_ORIGIN
+ORIGINS = (FOLDER_ORIGIN, TABLE_ORIGIN, DOWNLOAD_ORIGIN, EXPORT_ORIGIN)
 
 # The columns that cleaning gives a type. All others stay text.
 CLEANED_TYPES = {

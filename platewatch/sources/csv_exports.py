@@ -28,8 +28,8 @@ _UNCLOSED = ""
 def check_files(exports: DataFrame, required: Sequence[str]) -> DataFrame:
     """One row for each file: its `status`, `row_count`, `column_count`, `missing_columns` and `names`.
 
-    The status is the first that applies of 'malformed' (an unclosed quote, or a record longer than
-    the header), 'empty', 'bad_names' (names that are empty or clash once normalised),
+    The status is the first that applies of 'malformed' (an unclosed quote, a record longer than the
+    header, or bytes that are not UTF-8), 'empty', 'bad_names' (names that are empty or clash once normalised),
     'missing_columns' and 'ok'. Short records are allowed. A malformed file has no counts.
     """
     return _verdicts(_judged(exports, required), required)
@@ -120,15 +120,16 @@ def _judged(exports: DataFrame, required: Sequence[str]) -> DataFrame:
     """Each file's `lines` (the text of each record, header first), its `header`, `names` and `status`."""
     lines = F.regexp_extract_all(F.coalesce("content", F.lit("")), F.lit(_NEXT_RECORD), 1)
     is_large = F.zeroifnull(F.octet_length("content")) > LARGE_FILE_BYTES
+    is_garbled = ~F.is_valid_utf8("content")
     parsed = (
-        exports.select("file_id", is_large.alias("is_large"), lines.alias("lines"))
+        exports.select("file_id", is_large.alias("is_large"), is_garbled.alias("is_garbled"), lines.alias("lines"))
         .withColumn("header", F.coalesce(_fields(F.get("lines", 0)), F.array().cast("array<string>")))
         .withColumn("names", F.transform("header", normalize_header))
     )
     too_long = F.exists("lines", lambda line: field_count(line) > F.size("header"))
     bad_names = F.array_contains("names", "") | (F.size(F.array_distinct("names")) < F.size("names"))
     status = (
-        F.when(F.array_contains("lines", _UNCLOSED) | too_long, "malformed")
+        F.when(F.array_contains("lines", _UNCLOSED) | too_long | F.col("is_garbled"), "malformed")
         .when(F.size("lines") < 2, "empty")
         .when(bad_names, "bad_names")
         .when(F.size(_absent(required)) > 0, "missing_columns")
