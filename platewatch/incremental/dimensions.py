@@ -1,4 +1,4 @@
-"""The stored restaurant and cuisine dimensions."""
+"""The stored restaurant, cuisine and date dimensions."""
 
 from collections.abc import Callable, Iterator
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from platewatch.functions.rows import row_digest
 from platewatch.incremental.stored import Stored
+from platewatch.operators.dimensions import date_dimension
 from platewatch.operators.ordered import number_rows
 from platewatch.plans.cleaning import clean
 from platewatch.schema import RESTAURANT_ATTRIBUTES
@@ -69,6 +70,24 @@ class StoredCuisines(Stored):
         return self._table.read()
 
 
+class StoredDates(Stored):
+    """The date dimension, which only ever grows."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = VersionedTable(spark, path, ["inspection_date"])
+
+    def create(self, dim_date: DataFrame) -> None:
+        self._table.create(dim_date)
+
+    def add_new(self, updates: DataFrame) -> None:
+        """Add the unknown inspection times of raw updates."""
+        observed = date_dimension(clean(updates.select("inspection_date")), "inspection_date")
+        self._table.put(observed.join(self.read(), "inspection_date", "anti"))
+
+    def read(self) -> DataFrame:
+        return self._table.read()
+
+
 def _dated_values(raw: DataFrame, sequence: str, from_snapshot: bool) -> DataFrame:
     """Each restaurant's newest values, each with its recency. On a tie the snapshot, then the first row, wins."""
     recency = F.struct("record_date", F.lit(from_snapshot).alias("snapshot"), F.bitwise_not(sequence).alias("not_seq"))

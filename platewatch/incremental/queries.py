@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from platewatch.incremental import changes, loads
 from platewatch.incremental.dimensions import StoredCuisines, StoredRestaurants
 from platewatch.incremental.facts import StoredFacts
+from platewatch.incremental.gold import MaintainedLake
 from platewatch.incremental.silver import GrowingSilver
 from platewatch.incremental.trend import StoredTrend
 from platewatch.plans import bronze
 from platewatch.plans.cleaning import clean
 from platewatch.plans.gold import StarSchema
+from platewatch.plans.publish import Target, publish
+from platewatch.plans.reports import build_reports
 from platewatch.schema import REQUIRED_COLUMNS
 from platewatch.sources.request_log import Pulls
 from platewatch.sources.tables import read_citations, read_request_log, read_updates
@@ -63,6 +66,18 @@ def monthly_trend_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return trend.read()
 
 
+def daily_gold_refresh(spark: SparkSession, data_dir: str, publish_to: str | None = None) -> DataFrame:
+    """Bring Gold and the reports up to date from the daily batches, publish Gold, and show how rankings moved."""
+    target = Target(spark, new_folder(spark, "published") if publish_to is None else publish_to)
+    lake = MaintainedLake.fresh(spark)
+    lake.create(read_citations(spark, data_dir))
+    for load in loads.by_arrival(read_updates(spark, data_dir)):
+        lake.merge(load)
+    build_reports(lake)
+    publish(lake, target, ["gold"])
+    return lake.movements()
+
+
 def rolling_window_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the updated fact table to three years for each restaurant, and say what was removed."""
     facts = _snapshot_facts(spark, data_dir)

@@ -8,6 +8,9 @@ class Stored:
 
     _table: VersionedTable
 
+    def exists(self) -> bool:
+        return self._table.exists()
+
     def compact(self) -> None:
         """Fold all loads so far into one snapshot, which makes reading cheaper."""
         self._table.compact()
