@@ -17,6 +17,10 @@ _VACANT = np.uint64(2**64 - 1)
 _MAX_WAVE = 512
 _VISITED_BYTES = 2**25
 
+# Several expansions share one sort of the beam, and vectors are gathered in lots that stay in the processor's cache.
+_EXPANSIONS_PER_STEP = 4
+_CACHED_VALUES = 2**16
+
 
 @dataclass(frozen=True)
 class Graph:
@@ -73,32 +77,45 @@ class Graph:
                 self._link_back(links, wave)
 
     def _walk(self, links: np.ndarray, queries: np.ndarray, entries: np.ndarray, width: int) -> np.ndarray:
-        """Best-first search in one layer: expand the nearest unexpanded node until the beam has none."""
+        """Best-first search in one layer: expand the nearest few unexpanded nodes until the beam has none."""
         walkers = np.arange(len(queries))
         beams, finished = np.full((len(queries), width), _VACANT), np.empty((len(queries), width), np.uint64)
         # Each walker's row starts with a place for `NO_NODE`, which counts as seen.
         unseen = np.ones((len(queries), len(self.vectors) + 1), bool)
         unseen[:, 0] = False
-        offered = entries
+        offers = [entries]
         while len(walkers):
-            cells = (offered + (walkers * unseen.shape[1] + 1)[:, None]).ravel()
-            fresh = np.flatnonzero(unseen.take(cells))
-            unseen.put(cells[fresh], False)
-            nodes = offered.take(fresh)
-            cosines = (self.vectors.take(offered, axis=0) @ queries[walkers][:, :, None]).take(fresh)
-            distances = np.abs(1 - cosines).view(np.uint32).astype(np.uint64)
-            arrivals = np.full(offered.shape, _VACANT)
-            arrivals.put(fresh, distances << 32 | nodes.astype(np.uint64) << 1)
-            beams = np.sort(np.hstack([beams, arrivals]), axis=1)[:, :width]
-
-            nearest_open = (beams & _EXPANDED).argmin(axis=1)
-            done = beams[np.arange(len(beams)), nearest_open] & _EXPANDED == 1
-            finished[walkers[done]] = beams[done]
-            walkers, beams, nearest_open = walkers[~done], beams[~done], nearest_open[~done]
-            offered = links[_nodes_of(beams[np.arange(len(beams)), nearest_open])]
-            beams[np.arange(len(beams)), nearest_open] |= _EXPANDED
+            arrivals = [self._arrivals(offered, walkers, queries, unseen) for offered in offers]
+            beams = np.sort(np.hstack([beams, *arrivals]), axis=1)[:, :width]
+            is_open = beams & _EXPANDED == 0
+            goes_on = is_open.any(axis=1)
+            finished[walkers[~goes_on]] = beams[~goes_on]
+            walkers, beams, is_open = walkers[goes_on], beams[goes_on], is_open[goes_on]
+
+            # A beam that runs out of open nodes expands its first again, which offers nothing new.
+            rows, offers = np.arange(len(walkers)), []
+            for _ in range(min(width, _EXPANSIONS_PER_STEP)):
+                nearest = is_open.argmax(axis=1)
+                is_open[rows, nearest] = False
+                beams[rows, nearest] |= _EXPANDED
+                offers.append(links.take(_nodes_of(beams[rows, nearest]), axis=0))
         return _nodes_of(finished)
 
+    def _arrivals(self, offered: np.ndarray, walkers: np.ndarray, points: np.ndarray, unseen: np.ndarray) -> np.ndarray:
+        """Beam entries for the offered nodes that each walker sees for the first time. Only those are measured."""
+        cells = (offered + (walkers * unseen.shape[1] + 1)[:, None]).ravel()
+        fresh = np.flatnonzero(unseen.take(cells))
+        unseen.reshape(-1)[cells.take(fresh)] = False
+        nodes, seekers = offered.take(fresh), walkers.take(fresh // offered.shape[1])
+        cosines, at_once = np.empty(len(fresh), np.float32), max(1, _CACHED_VALUES // points.shape[1])
+        for first in range(0, len(fresh), at_once):
+            part = slice(first, first + at_once)
+            cosines[part] = np.vecdot(self.vectors.take(nodes[part], axis=0), points.take(seekers[part], axis=0))
+        distances = np.abs(1 - cosines).view(np.uint32).astype(np.uint64)
+        arrivals = np.full(offered.size, _VACANT)
+        arrivals[fresh] = distances << 32 | nodes.astype(np.uint64) << 1
+        return arrivals.reshape(offered.shape)
+
     def _choose(self, nodes: np.ndarray, candidates: np.ndarray, places: int) -> np.ndarray:
         """Going outwards, keep a candidate unless one already kept is nearer to it than the node is.
 
