@@ -13,15 +13,19 @@ MAX_SHARDS = 10_000
 # 10,000th of the rows.
 MAX_HOT_KEYS = 10_000
 
+# The session setting for how large a measured table may be to be broadcast, and its default.
+BROADCAST_BYTES_SETTING = "spark.platewatch.maxBroadcastBytes"
 MAX_BROADCAST_BYTES = 32 * 2**20
 
 
-def is_small(stored: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+def is_small(stored: DataFrame, max_bytes: int | None = None) -> bool:
     """Measure a stored table. Its rows as JSON, plus a fixed overhead for each, stand in for its size in memory."""
+    if max_bytes is None:
+        max_bytes = int(stored.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(MAX_BROADCAST_BYTES)))
     return (stored.select(F.sum(F.octet_length(F.to_json(F.struct("*"))) + 32)).first()[0] or 0) <= max_bytes
 
 
-def broadcast_if_small(stored: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+def broadcast_if_small(stored: DataFrame, max_bytes: int | None = None) -> DataFrame:
     """Mark a stored table for broadcast only if it is measured to be small. Else it joins by shuffle."""
     return F.broadcast(stored) if is_small(stored, max_bytes) else stored
 

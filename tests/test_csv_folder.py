@@ -7,9 +7,10 @@ import pytest
 
 from platewatch.cli import main
 from platewatch.errors import DataError, SettingsError
+from platewatch.operators.joins import BROADCAST_BYTES_SETTING, MAX_BROADCAST_BYTES
 from platewatch.plans.bronze import land_csv_folder, land_table
 from platewatch.plans.silver import build_silver
-from platewatch.sources import csv_folder
+from platewatch.session import session_settings
 from tests.builders import PLAIN_CITATION, citations, frame
 from tests.compare import assert_same_rows, rows_of
 
@@ -25,16 +26,17 @@ def folder_of(tmp_path: Path, texts: dict[str, str | bytes]) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize("few_files", [True, False])
-def test_columns_are_matched_by_name_and_values_stay_as_they_are(lake, tmp_path, monkeypatch, few_files):
-    monkeypatch.setattr(csv_folder, "is_small", lambda table: few_files)
+@pytest.mark.parametrize("broadcast_bytes", [MAX_BROADCAST_BYTES, 0])
+def test_columns_are_matched_by_name_and_values_stay_as_they_are(spark, lake, tmp_path, broadcast_bytes):
+    reordered = '\ufeffDBA,Grade,SCORE,Inspection Date,boro,"camis",Row Seq'
     texts = {
-        "b": '\ufeffDBA,Grade,SCORE,Inspection Date,boro,"camis",Row Seq\r\n\r\n" a\r\n""b"" ",N/A,012,,,007,x\r\nShort',
+        "b": f'{reordered}\r\n\r\n" a\r\n""b"" ",N/A,012,,,007,x\r\nShort',
         "a 100%": SOUND + SOUND.splitlines()[1],
         "ab": f"{HEADER}\n1,,,,,,too long\n",
         "c": f"{HEADER},:@computed_region_f5dn_yrer\n9,,,,,back\\,41\n",
     }
-    assert land_csv_folder(lake, folder_of(tmp_path, texts)).rows == 5
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: str(broadcast_bytes)}):
+        assert land_csv_folder(lake, folder_of(tmp_path, texts)).rows == 5
     columns = "row_seq file_id record_no camis dba score grade row_seq_2 computed_region_f5dn_yrer".split()
     expected = [
         (1, 1, 1, "1", "Alpha", "10", "A", None, None),
