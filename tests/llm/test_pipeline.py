@@ -4,11 +4,14 @@ from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
+from platewatch.operators.joins import BROADCAST_BYTES_SETTING
+from platewatch.session import session_settings
 from tests.brute_force import read_rows
-from tests.compare import rows_of
-from tests.llm.corpus import documents, edited, with_clashing_columns
+from tests.compare import assert_same_rows, plan_of, rows_of
+from tests.llm.corpus import ODD_ROWS, documents, edited, prose, with_clashing_columns
 
 
 def test_planted_cases_go_and_clean_documents_stay(spark, sample_dir, tmp_path):
@@ -42,6 +45,18 @@ def test_planted_cases_go_and_clean_documents_stay(spark, sample_dir, tmp_path):
     assert Counter(key for (key,) in rows_of(docs.where("piece = 0").select("doc_id"))) == ids["mixing"]
 
 
+@pytest.mark.parametrize("name", ["exact_dedup", "near_dedup", "mixing"])
+def test_a_stage_keeps_the_same_rows_when_its_lists_are_too_large_to_broadcast(strained, tiny_dir, name):
+    text, stage = prose("crowd", 300), dict(corpus_pipeline.STAGES)[name]
+    crowd = [(key, text if key % 2 else edited(text, key, 1), "aa", "forum") for key in range(10, 50)]
+    docs = with_clashing_columns(documents(strained, [*ODD_ROWS, *crowd, *crowd[-1:] * 20]))
+    broadcast = stage(strained, docs, tiny_dir)
+    with session_settings(strained, {BROADCAST_BYTES_SETTING: "0"}):
+        shuffled = stage(strained, docs, tiny_dir)
+    assert plan_of(shuffled).count("SortMergeJoin") > plan_of(broadcast).count("SortMergeJoin")
+    assert_same_rows(shuffled, rows_of(broadcast))
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tiny_dir, tmp_path):
     for table in ("documents.parquet", "labels.parquet"):
         pq.write_table(pq.read_table(Path(tiny_dir, table))[:0], tmp_path / table)
