@@ -44,7 +44,7 @@ def read_csv_folder(
 def _with_empty_files(verdicts: DataFrame, scan: DataFrame) -> DataFrame:
     """Spark lists a file without bytes but never opens it, so such files are taken from the scan's listing."""
     listing = scan.sparkSession.createDataFrame(pa.table({"path": pa.array(scan.inputFiles(), pa.string())}))
-    every_file = listing.select(_canonical("path").alias("path")).join(verdicts, "path", "left")
+    every_file = listing.select(_canonical("path").alias("path")).join(verdicts, "path", "full")
     return every_file.fillna({"status": "empty"})
 
 
