@@ -8,9 +8,11 @@ from functools import partial
 
 from platewatch.catalog import all_queries
 from platewatch.errors import PlatewatchError, SettingsError
+from platewatch.incremental.gold import MaintainedLake
 from platewatch.plans import bronze
 from platewatch.plans.lake import TABLES, Lake
 from platewatch.plans.publish import LAYERS, PUBLISHED_TABLES, Target, publish
+from platewatch.plans.reports import build_reports
 from platewatch.plans.run import AUDIT_STAGE, STAGES_AFTER_INGEST, all_stages, resume, run_stages
 from platewatch.plans.silver import build_silver
 from platewatch.session import build_session
@@ -78,6 +80,19 @@ def _resume(arguments: argparse.Namespace) -> None:
     resume(Lake(build_session(), arguments.lake), arguments.audit)
 
 
+def _refresh(arguments: argparse.Namespace) -> None:
+    lake = MaintainedLake(build_session(), arguments.lake)
+    target = None if arguments.publish_to is None else Target(lake.spark, arguments.publish_to)
+    if arguments.snapshot:
+        lake.create(lake.spark.read.parquet(arguments.snapshot))
+    lake.finish_load()
+    if arguments.updates:
+        lake.merge(lake.spark.read.parquet(arguments.updates))
+    build_reports(lake)
+    if target:
+        publish(lake, target, ["gold"])
+
+
 def _publish(arguments: argparse.Namespace) -> None:
     lake = Lake(build_session(), arguments.lake)
     publish(lake, _target(lake, arguments.to, arguments), arguments.layer or LAYERS)
@@ -111,7 +126,8 @@ def _parser() -> argparse.ArgumentParser:
     running = command("run", _run, "ingest, profile, build Silver, Gold and the reports, and audit them")
     resuming = command("resume", _resume, "finish a stopped run without ingesting again")
     publishing = command("publish", _publish, "copy Bronze, Silver and Gold to another storage")
-    for subparser in (running, resuming, publishing):
+    refreshing = command("refresh", _refresh, "merge daily batches into a maintained Gold, and redo its reports")
+    for subparser in (running, resuming, publishing, refreshing):
         subparser.add_argument("--lake", required=True, help="folder or URI that holds the layers")
 
     source = running.add_mutually_exclusive_group()
@@ -133,6 +149,10 @@ def _parser() -> argparse.ArgumentParser:
     for subparser, layer in itertools.product((running, publishing), LAYERS):
         subparser.add_argument(f"--{layer}-location", default=layer, help="its folder in the target, or a URI")
 
+    refreshing.add_argument("--snapshot", help="Parquet table of raw citations to create the lake from, once")
+    refreshing.add_argument("--updates", help="Parquet table of whole daily batches")
+    refreshing.add_argument("--publish-to", help="folder or URI to publish Gold to")
+
     querying = command("query", _query, "run one query over a folder of raw tables")
     querying.add_argument("name")
     querying.add_argument("--data", required=True, help="folder or URI of the raw tables")

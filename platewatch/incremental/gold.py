@@ -9,12 +9,14 @@ from platewatch.errors import MissingInputError, SettingsError
 from platewatch.incremental.dimensions import StoredCuisines, StoredDates, StoredRestaurants
 from platewatch.incremental.facts import StoredFacts
 from platewatch.incremental.stored import Stored
+from platewatch.operators.columns import require_columns
 from platewatch.operators.partitioning import spread
 from platewatch.plans.cleaning import clean
 from platewatch.plans.gold import StarSchema
 from platewatch.plans.lake import Lake
 from platewatch.plans.receipts import report_lines
 from platewatch.plans.reports import build_reports
+from platewatch.schema import DATA_COLUMNS
 from platewatch.session import run_together
 from platewatch.storage import files
 from platewatch.storage.writers import write_parquet
@@ -36,8 +38,8 @@ class MaintainedLake(Lake):
     """
 
     def create(self, citations: DataFrame) -> None:
-        """Store Gold and the reports of the raw snapshot. Tables that are there already are never replaced."""
-        if any(table.exists() for table in self._gold().values()):
+        """Store Gold and the reports of the raw snapshot. Gold that is there, whole or not, is never replaced."""
+        if any(files.exists(self.spark, self.path(table)) for table in _MAINTAINED):
             raise SettingsError(f"There are Gold tables in {self.root} already")
         star = StarSchema(clean(citations))
         facts, restaurants, cuisines, dates = self._gold().values()
@@ -54,8 +56,10 @@ class MaintainedLake(Lake):
     def merge(self, updates: DataFrame) -> None:
         """Merge whole batches of raw updates into all four tables, after any load that was stopped.
 
-        Batches may come late, and one that comes again changes nothing.
+        Batches may come late, and one that comes again changes nothing. A load that lacks a column is refused
+        before it is opened, since it could never be finished.
         """
+        require_columns(updates, ("update_seq", "batch_date", *DATA_COLUMNS), "The load")
         self.finish_load()
         self.require(*_MAINTAINED)
         name = uuid.uuid4().hex

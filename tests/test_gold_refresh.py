@@ -4,7 +4,8 @@ from datetime import date, datetime
 
 import pytest
 
-from platewatch.errors import MissingInputError, SettingsError
+from platewatch.cli import main
+from platewatch.errors import DataError, MissingInputError, SettingsError
 from platewatch.incremental.dimensions import StoredRestaurants
 from platewatch.incremental.gold import MaintainedLake
 from platewatch.plans.cleaning import clean
@@ -63,6 +64,8 @@ def test_a_stopped_load_blocks_the_reports_until_the_next_merge_finishes_it(spar
         build_reports(reopened)
     assert rows_of(reopened.movements()) == [("borough_summary", 1, "QUEENS", 16.0, 2, 1, 16.0, 2)]
     reopened.merge(updates(spark, CORRECTION))
+    with pytest.raises(DataError, match="lacks required columns: score"):
+        reopened.merge(updates(spark, {}).drop("score"))
     build_reports(reopened)
     assert_same_rows(reopened.movements(), MOVEMENTS)
     with pytest.raises(SettingsError, match="already"):
@@ -72,3 +75,14 @@ def test_a_stopped_load_blocks_the_reports_until_the_next_merge_finishes_it(spar
 def test_nothing_is_merged_before_the_tables_are_created(spark, tmp_path):
     with pytest.raises(MissingInputError, match="Create it first"):
         MaintainedLake(spark, str(tmp_path)).merge(updates(spark, {}))
+
+
+def test_the_command_creates_takes_an_empty_day_merges_and_publishes(spark, tmp_path):
+    day = updates(spark, MOVE, CORRECTION)
+    for name, rows in {"snapshot": citations(spark, *SNAPSHOT), "quiet": day.limit(0), "busy": day}.items():
+        rows.write.parquet(str(tmp_path / name))
+    refresh = ["refresh", "--lake", f"{tmp_path}/lake", "--updates"]
+    assert main([*refresh, f"{tmp_path}/quiet", "--snapshot", f"{tmp_path}/snapshot"]) == 0
+    assert main([*refresh, f"{tmp_path}/busy", "--publish-to", f"{tmp_path}/out"]) == 0
+    assert_same_rows(MaintainedLake(spark, f"{tmp_path}/lake").movements(), MOVEMENTS)
+    assert Target(spark, f"{tmp_path}/out").read("fact_inspections").count() == 3
