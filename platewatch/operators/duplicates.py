@@ -6,7 +6,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewatch.functions.rows import as_one, quoted, row_digest
+from platewatch.functions.rows import as_one, column, quoted, row_digest
+from platewatch.operators.sieve import sieve
+from platewatch.storage.workspace import materialize_columns
+
+_HASH = "row hash"
 
 
 def drop_copies(df: DataFrame, order: Sequence[str], keep: Sequence[str] | None = None) -> DataFrame:
@@ -23,3 +27,20 @@ def drop_copies(df: DataFrame, order: Sequence[str], keep: Sequence[str] | None
     firsts = df.groupBy(*identity).agg(F.min(as_one(order)).alias(order[0]))
     place = quoted(order[0]) if len(order) == 1 else f"{quoted(order[0])}.*"
     return firsts.selectExpr(place, *map(quoted, kept))
+
+
+def drop_wide_copies(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """`drop_copies` for wide rows that are wanted whole. It computes `df` at once, into the shared folder.
+
+    A row whose hash no other row has cannot be a copy, so it skips the shuffle and keeps its neighbours.
+    The others are compared in full: the hash decides only the work, and never the result.
+    """
+    compared = [column(name) for name in df.columns if name not in order]
+    return _drop_hashed_copies(materialize_columns(df.withColumn(_HASH, F.xxhash64(F.struct(*compared)))), order)
+
+
+def _drop_hashed_copies(rows: DataFrame, order: Sequence[str], keep: Sequence[str] | None = None) -> DataFrame:
+    repeated = rows.groupBy(_HASH).count().where(F.col("count") > 1)
+    doubtful, single = sieve(rows, repeated, _HASH)
+    firsts = drop_copies(doubtful.drop(_HASH), order, keep)
+    return firsts.union(single.select(*map(column, firsts.columns)))

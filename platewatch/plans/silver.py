@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from platewatch.errors import DataError
 from platewatch.operators.columns import normalize_names
-from platewatch.operators.duplicates import drop_copies
+from platewatch.operators.duplicates import drop_wide_copies
 from platewatch.operators.records import MAX_COLUMNS, discover_names
 from platewatch.plans.bronze import raw_table
 from platewatch.plans.cleaning import clean, score_outcome
@@ -20,7 +20,7 @@ from platewatch.storage.writers import Written, write_parquet
 def silver_rows(raw: DataFrame) -> DataFrame:
     """Clean the raw rows, then keep the first of those that have become equal."""
     cleaned = clean(raw)
-    return drop_copies(cleaned, origin_columns(cleaned.columns))
+    return drop_wide_copies(cleaned, origin_columns(cleaned.columns))
 
 
 def build_silver(lake: Lake, raw: DataFrame | None = None, strict_scores: bool = False) -> Written:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from platewatch.errors import SettingsError
 from platewatch.session import is_local
 from platewatch.storage import files
+from platewatch.storage.writers import PARQUET_COMPRESSION
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -34,3 +35,11 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once into the shared folder, for a result that is read again or must not change."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def materialize_columns(df: DataFrame) -> DataFrame:
+    """`materialize` for many wide rows. As Parquet they are far smaller, and a scan reads only its columns."""
+    spark = df.sparkSession
+    folder = new_folder(spark, "columns")
+    df.write.options(**PARQUET_COMPRESSION).option("parquet.block.size", 16 * 2**20).parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)

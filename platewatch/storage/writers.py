@@ -26,6 +26,11 @@ CSV_DIALECT = {
 # A CSV file with line breaks inside values is read by one task, so no file may grow large.
 ROWS_PER_CSV_FILE = 250_000
 
+# Plain CSV is over ten times the size of the same rows in Parquet. As such a file cannot be split anyway,
+# gzip costs no parallelism. Higher levels are much slower and save little more.
+CSV_COMPRESSION = {"compression": "gzip", "zlib.compress.level": "FOUR"}
+PARQUET_COMPRESSION = {"compression": "zstd"}
+
 
 @dataclass(frozen=True)
 class Written:
@@ -42,12 +47,12 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     Rebalancing gathers each folder's rows into few files, and still splits a folder that is large.
     """
     laid_out = df.hint("rebalance", *partition_by) if partition_by else df
-    return _replace(laid_out, path, "parquet", {"partitionOverwriteMode": "static"}, partition_by)
+    return _replace(laid_out, path, "parquet", PARQUET_COMPRESSION | {"partitionOverwriteMode": "static"}, partition_by)
 
 
 def write_csv(df: DataFrame, path: str) -> Written:
-    """Replace a CSV table of any size. Values are written unchanged, and each file has a header."""
-    return _replace(df, path, "csv", CSV_DIALECT | {"maxRecordsPerFile": ROWS_PER_CSV_FILE})
+    """Replace a CSV table of any size. Values are written unchanged, and each file is gzipped and has a header."""
+    return _replace(df, path, "csv", CSV_DIALECT | CSV_COMPRESSION | {"maxRecordsPerFile": ROWS_PER_CSV_FILE})
 
 
 def write_report(report: DataFrame, path: str, order: str) -> Written:
