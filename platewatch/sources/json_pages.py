@@ -9,7 +9,7 @@ import json
 import re
 import sys
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain
 
 import pyarrow as pa
@@ -26,6 +26,10 @@ _RECORDS = pa.list_(pa.map_(pa.string(), pa.string()))
 _KEY_USE = pa.struct({"key": pa.string(), "kind": pa.string(), "uses": pa.int32()})
 _PAGE = pa.struct({"census": pa.struct({"records": pa.int32(), "keys": pa.list_(_KEY_USE)}), "content": _RECORDS})
 
+# Decoded pages are sent back once they come from this much text, or are this many.
+SLICE_BYTES = 2**20
+SLICE_PAGES = 256
+
 _SURROGATE_ESCAPE = re.compile(r"\\u[dD][89a-fA-F]")
 
 # A number is decoded to the bytes of its spelling, which keeps it whole and apart from a string.
@@ -39,7 +43,7 @@ def page_records(body: Column, keys: Sequence[str] | None = None) -> Column:
     those are converted and sent back.
     """
 
-    def decode(bodies: pa.Array) -> pa.Array:
+    def decode(bodies: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return _convert_pages(bodies, lambda page: _records(page, keys), _RECORDS)
 
     return F.arrow_udf(decode, _RECORDS_TYPE)(body)
@@ -52,7 +56,7 @@ def decode_page(body: Column, with_content: bool) -> Column:
     each `kind` of value: 'string', 'null', 'nested' (objects and arrays) or 'other' (numbers and booleans).
     """
 
-    def decode(bodies: pa.Array) -> pa.Array:
+    def decode(bodies: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return _convert_pages(bodies, lambda page: (_census(page), _records(page) if with_content else None), _PAGE)
 
     return F.arrow_udf(decode, f"struct<census:{_CENSUS_TYPE},content:{_RECORDS_TYPE}>")(body)
@@ -114,8 +118,18 @@ def _census(page: list[dict]) -> tuple[int, list[tuple[str, str, int]]]:
     return len(page), [(key, _KIND_OF_TYPE[kind], count) for (key, kind), count in uses.items()]
 
 
-def _convert_pages(bodies: pa.Array, convert: Callable[[list[dict]], object], kind: pa.DataType) -> pa.Array:
-    """Each page goes to Arrow at once, so that only one is held as Python objects."""
-    pages = (parse_page(body.as_py()) for body in bodies)
-    converted = [pa.array([None if page is None else convert(page)], kind) for page in pages]
-    return pa.chunked_array(converted, kind).combine_chunks()
+def _convert_pages(
+    batches: Iterable[pa.Array], convert: Callable[[list[dict]], object], kind: pa.DataType
+) -> Iterator[pa.Array]:
+    """Only one page is held as Python objects and one slice in Arrow, however large the batches are."""
+    converted, size = [], 0
+    for body in chain.from_iterable(batches):
+        text = body.as_py()
+        page = parse_page(text)
+        converted.append(pa.array([None if page is None else convert(page)], kind))
+        size += len(text or "")
+        if size >= SLICE_BYTES or len(converted) == SLICE_PAGES:
+            yield pa.concat_arrays(converted)
+            converted, size = [], 0
+    if converted:
+        yield pa.concat_arrays(converted)

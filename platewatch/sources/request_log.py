@@ -15,7 +15,8 @@ from platewatch.errors import SettingsError
 from platewatch.functions.aggregates import sum_or_zero
 from platewatch.operators.joins import broadcast_if_small, lookup_join
 from platewatch.operators.ordered import running, total
-from platewatch.sources.json_pages import decode_page
+from platewatch.session import session_settings
+from platewatch.sources.json_pages import SLICE_BYTES, decode_page
 from platewatch.storage.workspace import materialize, new_folder
 
 RETRY_SECONDS = (2, 4, 8)
@@ -126,8 +127,9 @@ class Pulls:
             page["content"].alias("content"),
         ).withColumn("log_row", F.monotonically_increasing_id())
         folder = new_folder(spark, "pages")
-        # A row holds a whole page, so Parquet must measure its buffer from the first row on.
-        requests.write.option("parquet.page.size.row.check.min", 1).parquet(folder)
+        # A row holds a whole page, so batches are cut by size and Parquet measures its buffer from the first row on.
+        with session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES)}):
+            requests.write.option("parquet.page.size.row.check.min", 1).parquet(folder)
         return spark.read.schema(requests.schema).parquet(folder)
 
     @cached_property

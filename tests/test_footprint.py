@@ -4,12 +4,15 @@ import csv
 import gzip
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from platewatch.catalog import all_queries
 from platewatch.operators import duplicates, sieve
 from platewatch.plans.lake import Lake
+from platewatch.sources import json_pages, request_log
 from tests import builders
 from tests.compare import assert_same_rows
 
@@ -75,3 +78,31 @@ def test_equal_hashes_and_a_full_bitmap_lose_no_row(strained, monkeypatch, words
     copies = [(1, "x", None), (None, None, "x"), *[(n + 1, str(n), "y") for n in range(300)]]
     rows = builders.frame(strained, **dict(zip(["place", "a.b", "c"], zip(*copies, *kept))))
     assert_same_rows(duplicates.drop_wide_copies(rows, ["place"]), kept)
+
+
+def test_a_large_batch_of_pages_is_returned_in_slices():
+    large = '[{"note": "' + "x" * 2**19 + '"}]'
+    slices = list(json_pages._convert_pages([pa.array([large] * 4 + ["[]"] * 300 + [None])], len, pa.int32()))
+    assert list(map(len, slices)) == [2, 2, 256, 45]
+    assert pa.concat_arrays(slices).to_pylist() == [1] * 4 + [0] * 300 + [None]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "medallion_full_run",
+    ],
+)
+def test_pages_reach_python_in_small_batches(spark, data_dir, monkeypatch, name):
+    page = [builders.PLAIN_CITATION | {"score": "30", "violation_description": "x" * 200_000}]
+    log = builders.table("api_responses", [builders.response(pull, 0, page) for pull in range(30)])
+    pq.write_table(log, f"{data_dir}/api_responses.parquet")
+
+    @F.arrow_udf("string")
+    def weighed(bodies: pa.Array) -> pa.Array:
+        if bodies.nbytes > 2 * 2**20:
+            raise ValueError(f"A batch of {bodies.nbytes} bytes")
+        return bodies
+
+    monkeypatch.setattr(request_log, "decode_page", lambda body, **how: json_pages.decode_page(weighed(body), **how))
+    assert not QUERIES[name](spark, data_dir).isEmpty()
