@@ -91,6 +91,7 @@ def test_a_large_batch_of_pages_is_returned_in_slices():
     "name",
     [
         "medallion_full_run",
+        "download_visit_diff",
     ],
 )
 def test_pages_reach_python_in_small_batches(spark, data_dir, monkeypatch, name):
