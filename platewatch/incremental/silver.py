@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from platewatch.functions.rows import row_digest
 from platewatch.incremental.layout import by_month
-from platewatch.operators.duplicates import drop_copies
+from platewatch.operators.duplicates import drop_wide_copies
 from platewatch.plans.cleaning import clean
 from platewatch.schema import DATA_COLUMNS
 from platewatch.storage.partitioned import GrowingTable
 
+# A smaller load is gathered by month, which is cheap at that size and keeps it from leaving many tiny files.
+BULK_ROWS = 500_000
+
 
 class GrowingSilver:
     """Distinct cleaned rows. Nothing is changed or deleted, so a corrected row stands beside the old.
@@ -21,14 +24,15 @@ class GrowingSilver:
     def __init__(self, spark: SparkSession, path: str):
         self._table = GrowingTable(spark, path, by_month())
 
-    def add(self, distinct_rows: DataFrame) -> None:
+    def add(self, distinct_rows: DataFrame, bulk: bool = False) -> None:
         """Store those of the cleaned rows that are new. Columns other than the data columns ride along."""
-        self._table.append_new(distinct_rows.withColumn("digest", row_digest(DATA_COLUMNS)), "digest")
+        self._table.append_new(distinct_rows.withColumn("digest", row_digest(DATA_COLUMNS)), "digest", bulk)
 
     def add_raw(self, raw: DataFrame, origin: str, sequence: str) -> None:
         """Clean and add raw rows, noting their `origin` and, as `source_seq`, their `sequence` column."""
         cleaned = clean(raw.select(F.col(sequence).alias("source_seq"), *DATA_COLUMNS))
-        self.add(drop_copies(cleaned, ["source_seq"]).select(F.lit(origin).alias("origin"), "*"))
+        distinct_rows = drop_wide_copies(cleaned, ["source_seq"]).select(F.lit(origin).alias("origin"), "*")
+        self.add(distinct_rows, bulk=raw.count() >= BULK_ROWS)
 
     def read(self) -> DataFrame:
         return self._table.read().drop("digest")

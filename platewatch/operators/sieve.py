@@ -25,3 +25,11 @@ def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, Data
     bitmap = F.broadcast(materialize(wanted.groupBy(word.alias(_WORD)).agg(F.bit_or(bit).alias(_BITS))))
     is_set = (word == column(_WORD)) & (column(_BITS).bitwiseAND(bit) != 0)
     return rows.join(bitmap, is_set, "semi"), rows.join(bitmap, is_set, "anti")
+
+
+def without_keys(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """An anti join for stored, wide rows of which few have a match. Most of the rest stay where they are."""
+    likely, _ = sieve(others.select(key), rows, key)
+    shared = materialize(likely.join(rows, key, "semi"))
+    doubtful, unmatched = sieve(rows, shared, key)
+    return unmatched.unionByName(doubtful.join(shared, key, "anti"))

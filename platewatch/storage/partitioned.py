@@ -7,11 +7,19 @@ from pyspark.sql.types import StructType
 
 from platewatch.errors import MissingInputError
 from platewatch.functions.rows import is_among
+from platewatch.operators.sieve import without_keys
+from platewatch.session import session_settings
 from platewatch.storage import files
-from platewatch.storage.workspace import materialize
+from platewatch.storage.workspace import materialize, materialize_columns
+from platewatch.storage.writers import PARQUET_COMPRESSION
 
 _PART = "part"
 
+# In a bulk load a task keeps a file open for each partition, so each gets small buffers. With more
+# partitions than this, Spark sorts the rest of the task's rows instead.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "200"}
+_SMALL_BUFFERS = {"parquet.block.size": 4 * 2**20, "parquet.page.size": 2**16, "parquet.dictionary.page.size": 2**15}
+
 
 class GrowingTable:
     """Plain Parquet in `<path>/data`, with one folder for each value of an integer `partition`.
@@ -30,23 +38,29 @@ class GrowingTable:
     def read(self) -> DataFrame:
         return self._scan().drop(_PART)
 
-    def append_new(self, rows: DataFrame, key: str) -> None:
+    def append_new(self, rows: DataFrame, key: str, bulk: bool = False) -> None:
         """Append the rows whose `key` is not stored yet. A repeat adds only what a stop left out.
 
-        Nothing is rewritten, and only the key column of the touched partitions is read.
+        Nothing is rewritten, and only the key column of the touched partitions is read. With `bulk`
+        the rows are written by the tasks that hold them: a file for each task and partition, but no shuffle.
         """
         if not files.read_text(self._spark, self._schema_file):
-            self._write(rows, "overwrite")
+            self._write(rows, "overwrite", bulk)
             files.write_text(self._spark, self._schema_file, rows.schema.json())
             return
-        rows = materialize(rows)
+        rows = materialize_columns(rows) if bulk else materialize(rows)
         touched = [row[0] for row in rows.select(self._partition).distinct().collect()]
-        self._write(rows.join(self._scan().where(is_among(_PART, touched)).select(key), key, "anti"), "append")
+        stored = self._scan().where(is_among(_PART, touched)).select(key)
+        self._write(without_keys(rows, stored, key) if bulk else rows.join(stored, key, "anti"), "append", bulk)
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
+    def _write(self, rows: DataFrame, mode: str, bulk: bool) -> None:
         """Rebalancing gathers each partition's rows into few tasks, and splits a partition that is large."""
-        laid_out = rows.withColumn(_PART, self._partition).hint("rebalance", _PART)
-        laid_out.write.mode(mode).partitionBy(_PART).parquet(self._data)
+        rows = rows.withColumn(_PART, self._partition)
+        if bulk:
+            with session_settings(self._spark, _OPEN_FILES):
+                rows.write.options(**_SMALL_BUFFERS).parquet(self._data, mode, _PART, **PARQUET_COMPRESSION)
+        else:
+            rows.hint("rebalance", _PART).write.parquet(self._data, mode, _PART, **PARQUET_COMPRESSION)
 
     def _scan(self) -> DataFrame:
         described = files.read_text(self._spark, self._schema_file)

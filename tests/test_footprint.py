@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from platewatch.catalog import all_queries
+from platewatch.incremental import silver as growing
 from platewatch.operators import duplicates, sieve
 from platewatch.plans.lake import Lake
 from platewatch.sources import json_pages, request_log
@@ -107,3 +108,17 @@ def test_pages_reach_python_in_small_batches(spark, data_dir, monkeypatch, name)
 
     monkeypatch.setattr(request_log, "decode_page", lambda body, **how: json_pages.decode_page(weighed(body), **how))
     assert not QUERIES[name](spark, data_dir).isEmpty()
+
+
+@pytest.mark.parametrize("words", [1, sieve.SIEVE_WORDS])
+def test_a_bulk_load_is_written_in_place_and_only_once(spark, tmp_path, monkeypatch, words):
+    monkeypatch.setattr(sieve, "SIEVE_WORDS", words)
+    monkeypatch.setattr(growing, "BULK_ROWS", 1)
+    silver = growing.GrowingSilver(spark, str(tmp_path))
+    silver.add_raw(builders.citations(spark, *ROWS).repartition(2), "base", "row_seq")
+    assert len(list((tmp_path / "data" / "part=202401").glob("*.parquet"))) > 1
+    load = builders.updates(spark, {"camis": "new"}, {"camis": "new"}, {"inspection_date": None}, *ROWS)
+    for _ in range(2):
+        silver.add_raw(load, "update", "update_seq")
+    expected = [("base", number) for number in range(1, 41)] + [("update", 1), ("update", 3)]
+    assert_same_rows(silver.read().select("origin", "source_seq"), expected)
