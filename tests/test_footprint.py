@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from platewatch.catalog import all_queries
 from platewatch.incremental import silver as growing
 from platewatch.operators import duplicates, sieve
+from platewatch.plans.bronze import land_table
 from platewatch.plans.lake import Lake
+from platewatch.plans.run import resume
 from platewatch.sources import json_pages, request_log
 from tests import builders
 from tests.compare import assert_same_rows
@@ -123,3 +125,9 @@ def test_a_bulk_load_is_written_in_place_and_only_once(spark, tmp_path, monkeypa
         silver.add_raw(load, "update", "update_seq")
     expected = [("base", number) for number in range(1, 41)] + [("update", 1), ("update", 3)]
     assert_same_rows(silver.read().select("origin", "source_seq"), expected)
+
+
+def test_a_resumed_run_shuffles_only_possible_copies_whole(spark, lake, compared_rows):
+    land_table(lake, builders.citations(spark, *ROWS))
+    resume(lake)
+    assert (compared_rows, lake.read("silver").count()) == ([2], 40)
