@@ -69,6 +69,7 @@ def test_bronze_is_small_and_other_tools_can_read_it(spark, lake, data_dir, monk
         "visit_lineage",
         "snapshot_full_run",
         "silver_build",
+        "silver_partitioned_slice",
     ],
 )
 def test_only_possible_copies_are_shuffled_whole(spark, data_dir, compared_rows, name):
