@@ -70,6 +70,7 @@ def test_bronze_is_small_and_other_tools_can_read_it(spark, lake, data_dir, monk
         "snapshot_full_run",
         "silver_build",
         "silver_partitioned_slice",
+        "expose_reports",
     ],
 )
 def test_only_possible_copies_are_shuffled_whole(spark, data_dir, compared_rows, name):
