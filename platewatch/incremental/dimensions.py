@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from platewatch.functions.rows import row_digest
 from platewatch.incremental.stored import Stored
-from platewatch.operators.dimensions import date_dimension
+from platewatch.operators.dimensions import date_dimension, drop_restatements
 from platewatch.operators.ordered import number_rows
 from platewatch.plans.cleaning import clean
 from platewatch.schema import RESTAURANT_ATTRIBUTES
@@ -91,7 +91,8 @@ class StoredDates(Stored):
 def _dated_values(raw: DataFrame, sequence: str, from_snapshot: bool) -> DataFrame:
     """Each restaurant's newest values, each with its recency. On a tie the snapshot, then the first row, wins."""
     recency = F.struct("record_date", F.lit(from_snapshot).alias("snapshot"), F.bitwise_not(sequence).alias("not_seq"))
-    rows = clean(raw).dropna(subset="camis").withColumn("recency", recency)
+    rows = drop_restatements(clean(raw), ["camis", *RESTAURANT_ATTRIBUTES], "record_date", [sequence])
+    rows = rows.dropna(subset="camis").withColumn("recency", recency)
     return rows.groupBy("camis").agg(*_newest(lambda name: f"if({name} IS NULL, NULL, recency)"))
 
 

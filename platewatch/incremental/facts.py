@@ -9,14 +9,23 @@ from platewatch.functions.dates import day_of
 from platewatch.functions.rows import named
 from platewatch.incremental.layout import by_month
 from platewatch.incremental.stored import Stored
-from platewatch.operators.duplicates import drop_copies
+from platewatch.operators.duplicates import drop_copies, drop_rare_copies
 from platewatch.operators.joins import hot_among, lookup_join
 from platewatch.plans.cleaning import clean
-from platewatch.plans.gold import FACT_INPUTS, violation_counts, visit_fields
-from platewatch.schema import DATA_COLUMNS, VISIT_KEY, VISIT_ORDER
+from platewatch.plans.gold import FACT_INPUTS, StarSchema, violation_counts, visit_fields
+from platewatch.schema import DATA_COLUMNS, VISIT_KEY, VISIT_ORDER, origin_columns
 from platewatch.storage.versioned import VersionedTable
 from platewatch.storage.workspace import materialize
 
+# Few rows agree in these without being copies. The address tells apart the sites of a blanket permit.
+_TELLING_COLUMNS = ("camis", "inspection_date", "violation_code", "building")
+
+
+def first_visits(star: StarSchema) -> DataFrame:
+    """The fact table of a stored snapshot. Only rows that may be copies are cleaned and compared in full."""
+    rows = drop_rare_copies(star.rows, origin_columns(star.rows.columns), FACT_INPUTS, _TELLING_COLUMNS)
+    return StarSchema(rows, has_copies=False).fact_inspections
+
 
 def visit_versions(updates: DataFrame) -> DataFrame:
     """Raw updates as fact rows, one for each visit and `batch_date`. A batch sends a visit whole."""

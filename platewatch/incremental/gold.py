@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from platewatch.errors import MissingInputError, SettingsError
 from platewatch.incremental.dimensions import StoredCuisines, StoredDates, StoredRestaurants
-from platewatch.incremental.facts import StoredFacts
+from platewatch.incremental.facts import StoredFacts, first_visits
 from platewatch.incremental.stored import Stored
 from platewatch.operators.columns import require_columns
 from platewatch.operators.partitioning import spread
@@ -45,7 +45,7 @@ class MaintainedLake(Lake):
         facts, restaurants, cuisines, dates = self._gold().values()
         run_together(
             self.spark,
-            lambda: facts.create(star.fact_inspections),
+            lambda: facts.create(first_visits(star)),
             lambda: restaurants.create(citations),
             lambda: cuisines.create(star.dim_cuisine),
             lambda: dates.create(star.dim_date),

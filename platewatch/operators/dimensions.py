@@ -1,6 +1,7 @@
 """The three kinds of dimension in a star schema."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,27 @@ def recency(recorded: str, order: Sequence[str]) -> Column:
     return F.struct(column(recorded), *reversed_order)
 
 
+def drop_restatements(df: DataFrame, columns: Sequence[str], recorded: str, order: Sequence[str]) -> DataFrame:
+    """The named columns, less rows that only repeat the `columns` of a row with a higher `recency`.
+
+    Such rows decide nothing in a dimension. To pick text by a struct, each task sorts all its rows. Here
+    the time and the last `order` column are packed into one decimal, so a task holds only its distinct rows.
+    """
+    if not order or dict(df.dtypes)[recorded] != "timestamp_ntz":
+        return df.select(*map(column, [*columns, recorded, *order]))
+    *leading, last = order
+    radix, offset = F.lit(Decimal(10**20)), F.lit(Decimal(2**63))
+    seconds = (column(recorded) - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")).cast("decimal(18,6)")
+    # Nulls rank lowest in both parts.
+    moment = F.coalesce((seconds * 10**6).cast("decimal(18,0)"), F.lit(Decimal(1 - 10**18)))
+    place = F.coalesce(offset - column(last), F.lit(0))
+    newest = df.groupBy(*map(column, [*columns, *leading])).agg(
+        F.max(column(recorded)).alias(recorded), F.pmod(F.max(moment * radix + place), radix).alias(last)
+    )
+    unpacked = F.when(column(last) > 0, offset - column(last)).cast(df.schema[last].dataType)
+    return newest.select(*map(column, [*columns, recorded, *leading]), unpacked.alias(last))
+
+
 def entity_dimension(df: DataFrame, key: str, attributes: Sequence[str], newest: Column) -> DataFrame:
     """One row for each non-null key, with each attribute's non-null value of the highest `newest`.
 

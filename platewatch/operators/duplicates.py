@@ -39,6 +39,14 @@ def drop_wide_copies(df: DataFrame, order: Sequence[str]) -> DataFrame:
     return _drop_hashed_copies(materialize_columns(df.withColumn(_HASH, F.xxhash64(F.struct(*compared)))), order)
 
 
+def drop_rare_copies(scan: DataFrame, order: Sequence[str], keep: Sequence[str], telling: Sequence[str]) -> DataFrame:
+    """`drop_copies` for stored rows of which most differ in the `telling` columns, none of them in `order`.
+
+    Those columns are read at once. The ones outside `keep` are computed only for rows that may be copies.
+    """
+    return _drop_hashed_copies(scan.withColumn(_HASH, F.xxhash64(*map(column, telling))), order, keep)
+
+
 def _drop_hashed_copies(rows: DataFrame, order: Sequence[str], keep: Sequence[str] | None = None) -> DataFrame:
     repeated = rows.groupBy(_HASH).count().where(F.col("count") > 1)
     doubtful, single = sieve(rows, repeated, _HASH)

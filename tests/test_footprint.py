@@ -2,6 +2,7 @@
 
 import csv
 import gzip
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -11,7 +12,9 @@ from pyspark.sql import functions as F
 
 from platewatch.catalog import all_queries
 from platewatch.incremental import silver as growing
+from platewatch.incremental.gold import MaintainedLake
 from platewatch.operators import duplicates, sieve
+from platewatch.operators.dimensions import drop_restatements
 from platewatch.plans.bronze import land_table
 from platewatch.plans.lake import Lake
 from platewatch.plans.run import resume
@@ -138,3 +141,22 @@ def test_a_resumed_run_shuffles_only_possible_copies_whole(spark, lake, compared
     land_table(lake, builders.citations(spark, *ROWS))
     resume(lake)
     assert (compared_rows, lake.read("silver").count()) == ([2], 40)
+
+
+def test_the_first_visits_compare_only_possible_copies(spark, tmp_path, compared_rows):
+    lake = MaintainedLake(spark, str(tmp_path))
+    cited = [row | {"violation_code": "07A"} for row in [*ROWS, ROWS[0] | {"phone": "0000000000"}]]
+    lake.create(builders.citations(spark, *cited))
+    assert compared_rows == [3]
+    expected = [("0", 2), *[(str(number), 1) for number in range(1, 40)]]
+    assert_same_rows(lake.read("fact_inspections").select("camis", "violation_count"), expected)
+
+
+def test_the_most_recent_restatement_stays(strained):
+    skipped_day, next_day = datetime(2011, 12, 30, 12), datetime(2011, 12, 31, 1)
+    kept = [("a", datetime.min, 2**63 - 1), ("b", datetime.max, -(2**63)), ("c", next_day, 9), ("d", None, 5)]
+    kept += [("e", datetime.max, None), (None, None, None)]
+    older = [("a", None, -(2**63)), ("b", datetime.max, 0), ("c", skipped_day, 1), ("d", None, None)]
+    older += [("e", datetime.max.replace(microsecond=999_998), 1)]
+    rows = builders.frame(strained, **dict(zip(["name", "seen", "place"], zip(*older, *kept))))
+    assert_same_rows(drop_restatements(rows, ["name"], "seen", ["place"]), kept)
