@@ -107,6 +107,7 @@ def test_a_large_batch_of_pages_is_returned_in_slices():
         "download_visit_diff",
         "api_record_keys",
         "lake_audit",
+        "bronze_ingest",
     ],
 )
 def test_pages_reach_python_in_small_batches(spark, data_dir, monkeypatch, name):
