@@ -12,7 +12,7 @@ from platewatch.plans.gold import StarSchema, build_gold
 from platewatch.plans.lake import Lake
 from platewatch.plans.reports import monthly_trend
 from platewatch.plans.run import build_from_raw
-from platewatch.plans.silver import build_silver
+from platewatch.plans.silver import build_silver, silver_rows
 from platewatch.quality import audit, consistency, keys
 from platewatch.schema import DATA_COLUMNS, VISIT_FIELDS, VISIT_KEY, content_columns
 from platewatch.sources.tables import read_citations, read_request_log, read_updates
@@ -32,7 +32,7 @@ MANY_VALUED_COLUMNS = ("camis", "dba", "phone", "street", "zipcode", "violation_
 
 def silver_null_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many nulls each Silver column has after cleaning."""
-    return profiling.null_share(StarSchema.of_snapshot(spark, data_dir).silver(*DATA_COLUMNS), DATA_COLUMNS)
+    return profiling.null_share(silver_rows(read_citations(spark, data_dir)), DATA_COLUMNS)
 
 
 def value_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:

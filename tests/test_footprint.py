@@ -76,6 +76,7 @@ def test_bronze_is_small_and_other_tools_can_read_it(spark, lake, data_dir, monk
         "expose_reports",
         "gold_key_checks",
         "gold_star_schema",
+        "silver_null_share",
     ],
 )
 def test_only_possible_copies_are_shuffled_whole(spark, data_dir, compared_rows, name):
