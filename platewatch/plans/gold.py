@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from platewatch.functions.aggregates import any_present, count_equal, first_present
 from platewatch.functions.rows import as_one, column, named
 from platewatch.operators.columns import available, fill_absent
-from platewatch.operators.dimensions import date_dimension, entity_dimension, lookup_dimension, recency
+from platewatch.operators.dimensions import (
+    date_dimension,
+    drop_restatements,
+    entity_dimension,
+    lookup_dimension,
+    recency,
+)
 from platewatch.operators.duplicates import drop_copies
 from platewatch.operators.joins import hot_keys, lookup_join
 from platewatch.plans.cleaning import clean
@@ -105,7 +111,8 @@ class StarSchema:
     @cached_property
     def dim_restaurant(self) -> DataFrame:
         """One row for each restaurant, with the last recorded value of each attribute that Silver has."""
-        return entity_dimension(self.rows, "camis", self._attributes, recency("record_date", self._origin))
+        rows = drop_restatements(self.rows, ["camis", *self._attributes], "record_date", self._origin)
+        return entity_dimension(rows, "camis", self._attributes, recency("record_date", self._origin))
 
     @cached_property
     def dim_cuisine(self) -> DataFrame:

@@ -16,11 +16,13 @@ from platewatch.incremental.gold import MaintainedLake
 from platewatch.operators import duplicates, sieve
 from platewatch.operators.dimensions import drop_restatements
 from platewatch.plans.bronze import land_table
+from platewatch.plans.cleaning import clean
+from platewatch.plans.gold import StarSchema
 from platewatch.plans.lake import Lake
 from platewatch.plans.run import resume
 from platewatch.sources import json_pages, request_log
 from tests import builders
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, plan_of
 
 QUERIES = all_queries()
 
@@ -163,3 +165,10 @@ def test_the_most_recent_restatement_stays(strained):
     older += [("e", datetime.max.replace(microsecond=999_998), 1)]
     rows = builders.frame(strained, **dict(zip(["name", "seen", "place"], zip(*older, *kept))))
     assert_same_rows(drop_restatements(rows, ["name"], "seen", ["place"]), kept)
+
+
+def test_restaurants_are_picked_without_sorting_every_row(spark):
+    restaurants = StarSchema(clean(builders.citations(spark, *ROWS))).dim_restaurant
+    first_stage = plan_of(restaurants, "simple").rpartition("Exchange")[2]
+    assert "HashAggregate" in first_stage and "Sort" not in first_stage
+    assert restaurants.count() == 40
