@@ -55,6 +55,7 @@ def compared_rows(monkeypatch) -> list[int]:
     "name",
     [
         "publish_layers",
+        "bronze_profile",
     ],
 )
 def test_bronze_is_small_and_other_tools_can_read_it(spark, lake, data_dir, monkeypatch, name):
