@@ -56,6 +56,7 @@ def compared_rows(monkeypatch) -> list[int]:
     [
         "publish_layers",
         "bronze_profile",
+        "bronze_csv_round_trip",
     ],
 )
 def test_bronze_is_small_and_other_tools_can_read_it(spark, lake, data_dir, monkeypatch, name):
