@@ -57,6 +57,7 @@ def compared_rows(monkeypatch) -> list[int]:
         "publish_layers",
         "bronze_profile",
         "bronze_csv_round_trip",
+        "bronze_typed_scan",
     ],
 )
 def test_bronze_is_small_and_other_tools_can_read_it(spark, lake, data_dir, monkeypatch, name):
