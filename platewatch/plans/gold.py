@@ -111,6 +111,11 @@ class StarSchema:
     @cached_property
     def dim_restaurant(self) -> DataFrame:
         """One row for each restaurant, with the last recorded value of each attribute that Silver has."""
+        return entity_dimension(self.rows, "camis", self._attributes, recency("record_date", self._origin))
+
+    @cached_property
+    def whole_dim_restaurant(self) -> DataFrame:
+        """`dim_restaurant` in less memory. It always reads every attribute, so it is for those who want them all."""
         rows = drop_restatements(self.rows, ["camis", *self._attributes], "record_date", self._origin)
         return entity_dimension(rows, "camis", self._attributes, recency("record_date", self._origin))
 
@@ -135,6 +140,7 @@ def build_gold(lake: Lake, tables: tuple[str, ...] = GOLD_TABLES) -> list[Writte
     star = StarSchema(lake.read("silver"), has_copies=False)
 
     def write(table: str) -> Written:
-        return write_parquet(getattr(star, table), lake.path(table))
+        rows = star.whole_dim_restaurant if table == "dim_restaurant" else getattr(star, table)
+        return write_parquet(rows, lake.path(table))
 
     return run_together(lake.spark, *[partial(write, table) for table in tables])

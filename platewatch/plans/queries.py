@@ -107,7 +107,7 @@ def fact_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_restaurant(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each restaurant, with the latest known value of each attribute."""
-    return StarSchema.of_snapshot(spark, data_dir).dim_restaurant
+    return StarSchema.of_snapshot(spark, data_dir).whole_dim_restaurant
 
 
 def dim_cuisine(spark: SparkSession, data_dir: str) -> DataFrame:

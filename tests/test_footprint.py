@@ -171,7 +171,7 @@ def test_the_most_recent_restatement_stays(strained):
 
 
 def test_restaurants_are_picked_without_sorting_every_row(spark):
-    restaurants = StarSchema(clean(builders.citations(spark, *ROWS))).dim_restaurant
+    restaurants = StarSchema(clean(builders.citations(spark, *ROWS))).whole_dim_restaurant
     first_stage = plan_of(restaurants, "simple").rpartition("Exchange")[2]
     assert "HashAggregate" in first_stage and "Sort" not in first_stage
     assert restaurants.count() == 40
