@@ -47,8 +47,21 @@ def drop_rare_copies(scan: DataFrame, order: Sequence[str], keep: Sequence[str],
     return _drop_hashed_copies(scan.withColumn(_HASH, F.xxhash64(*map(column, telling))), order, keep)
 
 
+def part_possible_copies(scan: DataFrame, identity: str) -> tuple[DataFrame, DataFrame]:
+    """Part stored rows into those that may share their `identity` with another row, and those that do not.
+
+    Only a hash of eight bytes is shuffled. The first part needs an exact check.
+    """
+    return _part_by_hash(scan.withColumn(_HASH, F.xxhash64(column(identity))))
+
+
 def _drop_hashed_copies(rows: DataFrame, order: Sequence[str], keep: Sequence[str] | None = None) -> DataFrame:
+    doubtful, single = _part_by_hash(rows)
+    firsts = drop_copies(doubtful, order, keep)
+    return firsts.union(single.select(*map(column, firsts.columns)))
+
+
+def _part_by_hash(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     repeated = rows.groupBy(_HASH).count().where(F.col("count") > 1)
     doubtful, single = sieve(rows, repeated, _HASH)
-    firsts = drop_copies(doubtful.drop(_HASH), order, keep)
-    return firsts.union(single.select(*map(column, firsts.columns)))
+    return doubtful.drop(_HASH), single.drop(_HASH)

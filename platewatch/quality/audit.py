@@ -8,12 +8,12 @@ from platewatch.functions.dates import is_placeholder, parse_timestamp
 from platewatch.functions.rows import column, named, row_digest
 from platewatch.functions.text import null_if_missing
 from platewatch.operators.columns import fill_absent, normalize_names, vacate
-from platewatch.operators.duplicates import drop_copies
+from platewatch.operators.duplicates import drop_copies, part_possible_copies
 from platewatch.operators.joins import broadcast_if_small, hot_among, lookup_join
 from platewatch.operators.profiling import measure
 from platewatch.plans.cleaning import clean, stated_borough
 from platewatch.schema import COMPUTED_COLUMNS, DATA_COLUMNS, VISIT_KEY, content_columns, origin_columns
-from platewatch.storage.workspace import materialize
+from platewatch.storage.workspace import materialize, materialize_columns
 
 # Why a row may not count in the fact table. The first that applies is its reason.
 EXCLUSION_REASONS = ("duplicate", "placeholder_date", "missing_date", "bad_date", "no_camis", "no_type")
@@ -92,15 +92,18 @@ def excluded_rows(raw: DataFrame) -> DataFrame:
 def visit_lineage(scan: DataFrame, run_id: str) -> DataFrame:
     """For each raw row that belongs to a visit: its origin, that of its Silver row, the visit, its file and the run.
 
-    `scan` must read files, since the file's name comes from Spark's metadata column.
+    `scan` must read files, since the file's name comes from Spark's metadata column. A row without a copy
+    is its own Silver row, so only possible copies are shuffled.
     """
     origin = origin_columns(scan.columns)
     cleaned = _with_identity(scan, source_file=scan.metadataColumn("_metadata")["file_path"])
-    rows = materialize(cleaned.dropna(subset=VISIT_KEY).select(*origin, *VISIT_KEY, "identity", "source_file"))
-    groups = rows.groupBy("identity").agg(F.min(F.struct(*origin)).alias("first"), F.count("*").alias("copies"))
+    rows = materialize_columns(cleaned.dropna(subset=VISIT_KEY).select(*origin, *VISIT_KEY, "identity", "source_file"))
+    doubtful, single = part_possible_copies(rows, "identity")
+    groups = doubtful.groupBy("identity").agg(F.min(F.struct(*origin)).alias("first"), F.count("*").alias("copies"))
     repeated = materialize(groups.where(F.col("copies") > 1))
     hot = hot_among(repeated, ["identity"], "copies")
-    return lookup_join(rows, repeated, ["identity"], spread_by=origin, hot=hot).select(
+    matched = lookup_join(doubtful, repeated, ["identity"], spread_by=origin, hot=hot)
+    return matched.unionByName(single, allowMissingColumns=True).select(
         *origin,
         *[F.coalesce(f"first.{name}", name).alias(f"silver_{name}") for name in origin],
         *VISIT_KEY,
