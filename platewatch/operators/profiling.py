@@ -32,16 +32,21 @@ def infer_types(df: DataFrame) -> dict[str, str]:
 
 
 def distinct_row_count(df: DataFrame, numeric: Collection[str] = ()) -> int:
-    """The number of different rows; nulls are equal. The `numeric` text columns compare by value."""
+    """The number of different rows; nulls are equal. The `numeric` text columns compare by value.
+
+    One digest for each row is shuffled, however many columns there are.
+    """
     texts = [name for name in df.columns if name not in numeric]
     # One expression over an array, since one for each column makes a method too long for the JVM to compile.
     numbers = F.array(*map(column, numeric)).cast("array<string>")
     rows = df.select(
-        row_digest(texts).alias("digest"),
-        F.array_join(F.transform(numbers, long_digits), ",", "").alias("digits"),
-        F.transform(numbers, lambda number: strip(number).cast("double")).alias("doubles"),
+        *map(column, texts),
+        F.array_join(F.transform(numbers, long_digits), ",", ""),
+        # Adding zero gives -0.0 the spelling of 0.0.
+        F.transform(numbers, lambda number: strip(number).cast("double") + 0.0),
     )
-    return rows.selectExpr("digest", "digits", *[f"doubles[{i}]" for i in range(len(numeric))]).distinct().count()
+    places = [str(place) for place in range(len(rows.columns))]
+    return rows.toDF(*places).select(row_digest(places).alias("digest")).distinct().count()
 
 
 def null_share(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platewatch.operators.profiling import distinct_row_count
 from platewatch.quality.audit import visit_lineage
 from platewatch.storage.writers import write_csv, write_parquet
 from tests import builders
@@ -47,3 +48,18 @@ def test_lineage_shuffles_only_a_hash_of_rows_without_a_copy(spark, lake):
     assert 0 < shuffled_bytes(spark, lambda: write_parquet(visit_lineage(lake.read("raw"), "run"), path)) < 20 * ROWS
     expected = [(number, number % ROWS) for number in range(ROWS + 3)]
     assert_same_rows(lake.read("visit_lineage").select("row_seq", "silver_row_seq"), expected)
+
+
+def test_counting_distinct_rows_shuffles_one_digest_for_each(spark):
+    numbers = [F.hash("id", F.lit(place)).cast("string").alias(f"n{place}") for place in range(12)]
+    rows, counts = spark.range(ROWS).select(*numbers), []
+    assert 0 < shuffled_bytes(spark, lambda: counts.append(distinct_row_count(rows, rows.columns))) < 50 * ROWS
+    assert counts == [ROWS]
+
+
+def test_the_digest_of_a_row_compares_numbers_by_value(spark):
+    long = "12345678901234567890"
+    different = [("0", "7"), ("7", "0"), ("7", None), (None, "7"), (None, None), (long, "7"), (long[:-1] + "1", "7")]
+    respelled = [("-0.0", " 07"), ("0.7e1", None), (None, None), (long + ".0", "+7")]
+    rows = builders.frame(spark, **dict(zip(["a.b", "0"], zip(*different, *respelled))))
+    assert distinct_row_count(rows, rows.columns) == len(different)
