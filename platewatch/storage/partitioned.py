@@ -11,15 +11,10 @@ from platewatch.operators.sieve import without_keys
 from platewatch.session import session_settings
 from platewatch.storage import files
 from platewatch.storage.workspace import materialize, materialize_columns
-from platewatch.storage.writers import PARQUET_COMPRESSION
+from platewatch.storage.writers import OPEN_FILES, PARQUET_COMPRESSION, SMALL_BUFFERS
 
 _PART = "part"
 
-# In a bulk load a task keeps a file open for each partition, so each gets small buffers. With more
-# partitions than this, Spark sorts the rest of the task's rows instead.
-_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "200"}
-_SMALL_BUFFERS = {"parquet.block.size": 4 * 2**20, "parquet.page.size": 2**16, "parquet.dictionary.page.size": 2**15}
-
 
 class GrowingTable:
     """Plain Parquet in `<path>/data`, with one folder for each value of an integer `partition`.
@@ -57,8 +52,8 @@ class GrowingTable:
         """Rebalancing gathers each partition's rows into few tasks, and splits a partition that is large."""
         rows = rows.withColumn(_PART, self._partition)
         if bulk:
-            with session_settings(self._spark, _OPEN_FILES):
-                rows.write.options(**_SMALL_BUFFERS).parquet(self._data, mode, _PART, **PARQUET_COMPRESSION)
+            with session_settings(self._spark, OPEN_FILES):
+                rows.write.options(**SMALL_BUFFERS).parquet(self._data, mode, _PART, **PARQUET_COMPRESSION)
         else:
             rows.hint("rebalance", _PART).write.parquet(self._data, mode, _PART, **PARQUET_COMPRESSION)
 

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from platewatch.session import session_settings
 from platewatch.storage import files
 
 logger = logging.getLogger(__name__)
@@ -31,6 +32,11 @@ ROWS_PER_CSV_FILE = 250_000
 CSV_COMPRESSION = {"compression": "gzip", "zlib.compress.level": "FOUR"}
 PARQUET_COMPRESSION = {"compression": "zstd"}
 
+# Without a shuffle a task keeps a file open for each partition, so each gets small buffers. With more
+# partitions than this, Spark sorts the rest of the task's rows instead.
+OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "200"}
+SMALL_BUFFERS = {"parquet.block.size": 4 * 2**20, "parquet.page.size": 2**16, "parquet.dictionary.page.size": 2**15}
+
 
 @dataclass(frozen=True)
 class Written:
@@ -44,10 +50,14 @@ class Written:
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Written:
     """Replace a Parquet table, optionally with one folder for each value of some columns.
 
-    Rebalancing gathers each folder's rows into few files, and still splits a folder that is large.
+    Rows are written by the tasks that hold them, so a folder has a file for each such task. A shuffle that
+    gathered them would take several times the disk of the table itself.
     """
-    laid_out = df.hint("rebalance", *partition_by) if partition_by else df
-    return _replace(laid_out, path, "parquet", PARQUET_COMPRESSION | {"partitionOverwriteMode": "static"}, partition_by)
+    options = PARQUET_COMPRESSION | {"partitionOverwriteMode": "static"}
+    if not partition_by:
+        return _replace(df, path, "parquet", options)
+    with session_settings(df.sparkSession, OPEN_FILES):
+        return _replace(df, path, "parquet", options | SMALL_BUFFERS, partition_by)
 
 
 def write_csv(df: DataFrame, path: str) -> Written:

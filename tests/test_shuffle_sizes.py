@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewatch.operators.profiling import distinct_row_count
+from platewatch.plans import silver
+from platewatch.plans.cleaning import clean
 from platewatch.quality.audit import visit_lineage
 from platewatch.storage.writers import write_csv, write_parquet
 from tests import builders
@@ -63,3 +65,12 @@ def test_the_digest_of_a_row_compares_numbers_by_value(spark):
     respelled = [("-0.0", " 07"), ("0.7e1", None), (None, None), (long + ".0", "+7")]
     rows = builders.frame(spark, **dict(zip(["a.b", "0"], zip(*different, *respelled))))
     assert distinct_row_count(rows, rows.columns) == len(different)
+
+
+def test_silver_is_divided_into_folders_without_a_shuffle(spark, tmp_path):
+    boro = F.when(F.col("row_seq") % 2 == 0, "QUEENS").otherwise("BRONX")
+    rows = clean(distinct_citations(spark).withColumn("boro", boro))
+    assert shuffled_bytes(spark, lambda: silver.write_partitioned(rows, str(tmp_path))) == 0
+    assert sorted(folder.name for folder in tmp_path.glob("*=2024/*")) == ["borough=BRONX", "borough=QUEENS"]
+    assert spark.read.parquet(str(tmp_path)).count() == ROWS
+    assert silver.read_slice(spark, str(tmp_path), 2024, ["QUEENS"]).count() == ROWS // 2
