@@ -1,6 +1,13 @@
 """Even out work that the layout of the input would leave to a few tasks."""
 
-from pyspark.sql import DataFrame
+from contextlib import AbstractContextManager, nullcontext
+
+from pyspark.sql import DataFrame, SparkSession
+
+from platewatch.session import session_settings
+from platewatch.storage import files, writers
+
+_MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 
 
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
@@ -10,3 +17,14 @@ def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() < cores else scan
+
+
+def small_splits(spark: SparkSession, path: str) -> AbstractContextManager[None]:
+    """For the length of a block, scan the Parquet table at `path` with about one row group for each task.
+
+    It is for tasks that sort or hold all that they read: a split of Spark's usual size has millions of
+    rows, which they would spill to disk. Splits that are small already stay as they are.
+    """
+    usual = int(spark.conf.get(_MIN_SPLITS_SETTING, None) or spark.sparkContext.defaultParallelism)
+    wanted = files.size_in_bytes(spark, path) // writers.ROW_GROUP_BYTES + 1
+    return session_settings(spark, {_MIN_SPLITS_SETTING: str(wanted)}) if wanted > usual else nullcontext()

@@ -21,6 +21,7 @@ from platewatch.operators.dimensions import (
 )
 from platewatch.operators.duplicates import drop_copies
 from platewatch.operators.joins import hot_keys, lookup_join
+from platewatch.operators.partitioning import small_splits
 from platewatch.plans.cleaning import clean
 from platewatch.plans.lake import GOLD_TABLES, Lake
 from platewatch.schema import (
@@ -143,4 +144,5 @@ def build_gold(lake: Lake, tables: tuple[str, ...] = GOLD_TABLES) -> list[Writte
         rows = star.whole_dim_restaurant if table == "dim_restaurant" else getattr(star, table)
         return write_parquet(rows, lake.path(table))
 
-    return run_together(lake.spark, *[partial(write, table) for table in tables])
+    with small_splits(lake.spark, lake.path("silver")):
+        return run_together(lake.spark, *[partial(write, table) for table in tables])

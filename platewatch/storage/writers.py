@@ -32,6 +32,9 @@ ROWS_PER_CSV_FILE = 250_000
 CSV_COMPRESSION = {"compression": "gzip", "zlib.compress.level": "FOUR"}
 PARQUET_COMPRESSION = {"compression": "zstd"}
 
+# A row group is the least that a task can read, and its rows take many times this size in memory.
+ROW_GROUP_BYTES = 16 * 2**20
+
 # Without a shuffle a task keeps a file open for each partition, so each gets small buffers. With more
 # partitions than this, Spark sorts the rest of the task's rows instead.
 OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "200"}
@@ -53,7 +56,7 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     Rows are written by the tasks that hold them, so a folder has a file for each such task. A shuffle that
     gathered them would take several times the disk of the table itself.
     """
-    options = PARQUET_COMPRESSION | {"partitionOverwriteMode": "static"}
+    options = PARQUET_COMPRESSION | {"parquet.block.size": ROW_GROUP_BYTES, "partitionOverwriteMode": "static"}
     if not partition_by:
         return _replace(df, path, "parquet", options)
     with session_settings(df.sparkSession, OPEN_FILES):

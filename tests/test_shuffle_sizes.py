@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 from platewatch.operators.profiling import distinct_row_count
 from platewatch.plans import silver
 from platewatch.plans.cleaning import clean
+from platewatch.plans.gold import build_gold
 from platewatch.quality.audit import visit_lineage
+from platewatch.session import session_settings
+from platewatch.storage import writers
 from platewatch.storage.writers import write_csv, write_parquet
 from tests import builders
 from tests.compare import assert_same_rows
@@ -74,3 +77,14 @@ def test_silver_is_divided_into_folders_without_a_shuffle(spark, tmp_path):
     assert sorted(folder.name for folder in tmp_path.glob("*=2024/*")) == ["borough=BRONX", "borough=QUEENS"]
     assert spark.read.parquet(str(tmp_path)).count() == ROWS
     assert silver.read_slice(spark, str(tmp_path), 2024, ["QUEENS"]).count() == ROWS // 2
+
+
+def test_gold_reads_a_large_silver_file_in_small_splits(spark, lake, monkeypatch):
+    monkeypatch.setattr(writers, "ROW_GROUP_BYTES", 2**15, raising=False)
+    write_parquet(clean(distinct_citations(spark)).coalesce(1), lake.path("silver"))
+    with session_settings(spark, {"spark.sql.files.openCostInBytes": "1"}):
+        stages = stages_of(spark, lambda: build_gold(lake, tables=("fact_inspections", "dim_restaurant")))
+    scans = [stage for stage in stages if stage.inputRecords() == ROWS]
+    assert len(scans) == 2 and all(scan.numTasks() > 5 for scan in scans)
+    assert lake.read("fact_inspections").count() == lake.read("dim_restaurant").count() == ROWS
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
